@@ -41,7 +41,7 @@ def month_text(piece: Column) -> Column:
     fy = F.regexp_extract(s, FULL_DATE, 1)
     fm = F.lpad(F.regexp_extract(s, FULL_DATE, 3), 2, "0")
     fd = F.lpad(F.regexp_replace(F.regexp_extract(s, FULL_DATE, 4), " ", ""), 2, "0")
-    full_ok = (fy != "") & F.try_to_date(F.concat_ws("-", fy, fm, fd), F.lit("yyyy-MM-dd")).isNotNull()
+    full_ok = (fy != "") & F.try_to_date(F.concat_ws("-", fy, fm, fd), "yyyy-MM-dd").isNotNull()
     ymy = F.regexp_extract(s, YEAR_MONTH, 1)
     ymm = F.lpad(F.regexp_extract(s, YEAR_MONTH, 2), 2, "0")
     ky = F.regexp_extract(s, KOREAN_YEAR_MONTH, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialscope.schema import SCHEMAS
 
@@ -49,3 +50,18 @@ def fetch_log(spark: SparkSession, root: str) -> DataFrame:
 
 def exports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "registry_exports")
+
+
+def with_stored_order(df: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_row``: each row's file and position in it, the table's stored order.
+
+    Taken from the Parquet scan's metadata, so the order does not depend on
+    how the scan is split over tasks. Call it directly on a table read.
+    """
+    return df.select("*", F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.row_index").alias("_row"))
+
+
+def scan_master_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """The master table with its stored-order columns."""
+    return with_stored_order(scan_master(spark, root))
