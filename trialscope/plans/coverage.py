@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialscope import rules
 from trialscope.functions import is_blank, ustrip
+from trialscope.functions.sqltext import numeric_key, utrim
 from trialscope.operators import coverage as C
 from trialscope.operators import screen
 from trialscope.session import new_work_dir
@@ -121,3 +122,66 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
             .select("row_count", F.lit(len(m.columns)).cast("int").alias("column_count"),
                     "filled_rows", "blank_cells",
                     F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns")))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_KEY = numeric_key("sn")
+_KEYS = f"(SELECT {_KEY} AS n FROM trial_master WHERE {_KEY} IS NOT NULL)"
+_GAPS = (f"(SELECT p + 1 AS gap_start, n - 1 AS gap_end, n - p - 1 AS missing_count FROM "
+         f"(SELECT n, lag(n) OVER (ORDER BY n) AS p FROM (SELECT DISTINCT n FROM {_KEYS})) WHERE n - p > 1)")
+_YEAR_GAPS = (f"(SELECT y AS year, p + 1 AS gap_start, n - 1 AS gap_end, n - p - 1 AS missing_count FROM "
+              f"(SELECT n, y, lag(n) OVER (PARTITION BY y ORDER BY n) AS p FROM "
+              f"(SELECT n, TRY_CAST(substr(n::VARCHAR, 1, 4) AS INTEGER) AS y FROM {_KEYS})) WHERE n - p > 1)")
+
+DISTINCT_KEYS_SQL = (f"SELECT DISTINCT {utrim('sn')} AS sn FROM trial_master "
+                     f"WHERE sn IS NOT NULL AND {utrim('sn')} <> ''")
+HIGH_WATER_MARK_SQL = (f"SELECT max(n) AS max_sn, CASE WHEN max(n) IS NOT NULL THEN greatest(0, max(n) - 10) END "
+                       f"AS since FROM {_KEYS}")
+ID_GAPS_SQL = f"SELECT * FROM {_GAPS}"
+LARGEST_GAPS_SQL = (f"SELECT * FROM (SELECT row_number() OVER (ORDER BY missing_count DESC, gap_start)::INTEGER "
+                    f"AS rank, gap_start, gap_end, missing_count FROM {_GAPS}) WHERE rank <= 10")
+GAP_SUMMARY_SQL = (f"SELECT (SELECT count(*) FROM {_KEYS}) AS key_count, (SELECT min(n) FROM {_KEYS}) AS min_key, "
+                   f"(SELECT max(n) FROM {_KEYS}) AS max_key, (SELECT count(*) FROM {_GAPS}) AS gap_count, "
+                   f"(SELECT coalesce(sum(missing_count), 0)::BIGINT FROM {_GAPS}) AS missing_total")
+MISSING_IDS_SQL = (f"SELECT unnest(generate_series(gap_start, gap_end)) AS sn_num, year FROM {_YEAR_GAPS}")
+LATEST_KEYS_SQL = (f"SELECT row_number() OVER (ORDER BY n)::INTEGER AS position, n AS sn_num FROM "
+                   f"(SELECT DISTINCT n FROM {_KEYS} ORDER BY n DESC LIMIT 10)")
+YEAR_COVERAGE_SQL = (
+    f"WITH k AS (SELECT n, TRY_CAST(substr(n::VARCHAR, 1, 4) AS INTEGER) AS year FROM {_KEYS}), "
+    f"y AS (SELECT year, count(*) AS key_count, min(n) AS min_key, max(n) AS max_key FROM k GROUP BY year), "
+    f"g AS (SELECT year, count(*) AS gap_count, list({{'gap_start': gap_start, 'gap_end': gap_end, "
+    f"'missing_count': missing_count}} ORDER BY gap_start) FILTER (WHERE pos <= 5) AS first_gaps FROM "
+    f"(SELECT *, row_number() OVER (PARTITION BY year ORDER BY gap_start) AS pos FROM {_YEAR_GAPS}) "
+    f"GROUP BY year) "
+    f"SELECT y.year, key_count, min_key, max_key, max_key - min_key + 1 AS expected, "
+    f"max_key - min_key + 1 - key_count AS missing, coalesce(gap_count, 0) AS gap_count, "
+    f"coalesce(first_gaps, []) AS first_gaps FROM y LEFT JOIN g USING (year)")
+DUPLICATE_MASTER_KEYS_SQL = (
+    f"SELECT k AS sn, count(*) AS copies, count(DISTINCT (k, status, title, sponsor, location, disease_group, "
+    f"disease, phase, period, start_month, end_month, sex, age, target, approved_on, modified_on, inquiry, "
+    f"site_1, site_2, site_3, site_4, site_5, views, registered_on)) AS distinct_rows FROM "
+    f"(SELECT *, {utrim('sn')} AS k FROM trial_master) WHERE k IS NOT NULL AND k <> '' GROUP BY k "
+    f"HAVING count(*) > 1")
+MONTHLY_START_COUNTS_SQL = (
+    f"SELECT m AS start_month, count(*) AS trials FROM (SELECT {utrim('start_month')} AS m FROM trial_master) "
+    f"WHERE regexp_full_match(m, '[0-9]{{4}}-(0[1-9]|1[0-2])') GROUP BY m")
+FETCH_OUTCOMES_SQL = (
+    "SELECT year, hits, misses, skips, sum(hits) OVER w AS cum_hits, sum(misses) OVER w AS cum_misses, "
+    "sum(skips) OVER w AS cum_skips FROM (SELECT TRY_CAST(substr(sn_num::VARCHAR, 1, 4) AS INTEGER) AS year, "
+    "count(*) FILTER (WHERE outcome = 'hit') AS hits, count(*) FILTER (WHERE outcome = 'miss') AS misses, "
+    "count(*) FILTER (WHERE outcome = 'skip') AS skips FROM (SELECT DISTINCT * FROM fetch_log) GROUP BY 1) "
+    "WINDOW w AS (ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+FETCH_CUTOFF_REPLAY_SQL = (
+    "WITH d AS (SELECT run_id, mode, sn_num, bool_or(outcome = 'hit') AS hit, bool_or(outcome = 'miss') AS miss "
+    "FROM (SELECT DISTINCT * FROM fetch_log) GROUP BY ALL), "
+    "s AS (SELECT *, CASE WHEN mode = 'full' THEN TRY_CAST(substr(sn_num::VARCHAR, 1, 4) AS INTEGER) ELSE 0 END "
+    "AS seg, CASE WHEN mode = 'daily' THEN 20 WHEN mode = 'full' THEN 10 END AS k, "
+    "(NOT hit AND miss)::INTEGER AS is_miss FROM d), "
+    "r AS (SELECT *, sum(is_miss) OVER w AS misses FROM s WINDOW w AS (PARTITION BY run_id, mode, seg ORDER BY "
+    "sn_num ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    "q AS (SELECT *, misses - coalesce(max(CASE WHEN hit THEN misses END) OVER (PARTITION BY run_id, mode, seg "
+    "ORDER BY sn_num ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run_len FROM r), "
+    "t AS (SELECT *, min(CASE WHEN k IS NOT NULL AND is_miss = 1 AND run_len >= k THEN sn_num END) OVER "
+    "(PARTITION BY run_id, mode, seg) AS stop FROM q) "
+    "SELECT run_id, sn_num, mode FROM t WHERE hit AND (stop IS NULL OR sn_num < stop)")
