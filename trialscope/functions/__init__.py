@@ -5,6 +5,7 @@ from trialscope.functions.text import (
     all_digits,
     as_text,
     collapse_ws,
+    contains_any,
     is_blank,
     round_exact_1,
     round_half_even_scaled,
@@ -17,6 +18,7 @@ __all__ = [
     "all_digits",
     "as_text",
     "collapse_ws",
+    "contains_any",
     "is_blank",
     "round_exact_1",
     "round_half_even_scaled",

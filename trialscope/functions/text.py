@@ -69,5 +69,17 @@ def round_half_even_scaled(c: Column, decimals: int = 1) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def contains_any(text: Column, words: list[str]) -> Column:
+    """True when ``text`` contains any of ``words`` (plain substrings, case as given).
+
+    One regular expression with the words as quoted alternatives, so the
+    text expression is evaluated once however many words there are.
+    """
+    if not words:
+        return F.lit(False)
+    pattern = "|".join(r"\Q" + w + r"\E" for w in words)
+    return F.coalesce(text.rlike(pattern), F.lit(False))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope import rules
-from trialscope.functions import WS_CLASS, as_text, round_exact_1, round_half_even_scaled, ustrip
+from trialscope.functions import WS_CLASS, as_text, contains_any, round_exact_1, round_half_even_scaled, ustrip
 
 # Default clock of the scoring jobs: the day the registry tables were cut.
 DEFAULT_AS_OF = dt.datetime(2025, 9, 15)
@@ -128,10 +128,7 @@ def pressure_expr() -> Column:
 
 
 def _any(text: Column, words: list[str]) -> Column:
-    out = F.lit(False)
-    for w in words:
-        out = out | text.contains(w)
-    return out
+    return contains_any(text, words)
 
 
 def difficulty_expr() -> Column:

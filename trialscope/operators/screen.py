@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope import rules
-from trialscope.functions import as_text, ustrip
+from trialscope.functions import as_text, contains_any, ustrip
 from trialscope.schema import MASTER_COLUMNS
 
 
 def _any_contains(text: Column, words: list[str]) -> Column:
-    out = F.lit(False)
-    for w in words:
-        out = out | text.contains(w)
-    return out
+    return contains_any(text, words)
 
 
 def active_trials(df: DataFrame) -> DataFrame:
@@ -33,18 +30,18 @@ def active_trials(df: DataFrame) -> DataFrame:
 
 def healthy_volunteer_expr() -> Column:
     text = F.lower(F.concat(ustrip(as_text("title")), F.lit(" "), ustrip(as_text("disease"))))
-    phase = F.upper(ustrip(as_text("phase")))
+    # Trimming cannot change whether a marker without outer spaces is contained.
+    phase = F.upper(as_text("phase"))
     return (_any_contains(text, [w.lower() for w in rules.HEALTHY_KEYWORDS])
             | _any_contains(phase, rules.HEALTHY_PHASE_MARKERS))
 
 
 def investigator_led_expr() -> Column:
-    phase = ustrip(as_text("phase"))
-    title = ustrip(as_text("title"))
-    sponsor = ustrip(as_text("sponsor"))
-    return (_any_contains(phase, rules.INVESTIGATOR_MARKERS)
-            | _any_contains(title, rules.INVESTIGATOR_MARKERS)
-            | _any_contains(sponsor, rules.INSTITUTION_SPONSOR_WORDS))
+    # Markers have no outer spaces, so containment in the raw text equals
+    # containment in the trimmed text.
+    return (_any_contains(as_text("phase"), rules.INVESTIGATOR_MARKERS)
+            | _any_contains(as_text("title"), rules.INVESTIGATOR_MARKERS)
+            | _any_contains(as_text("sponsor"), rules.INSTITUTION_SPONSOR_WORDS))
 
 
 PHASE2_PLUS_PATTERN = "(?i)(?:" + "|".join(re.escape(s) for s in rules.PHASE2_PLUS_SPELLINGS) + ")"
