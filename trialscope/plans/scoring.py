@@ -135,28 +135,38 @@ def category_score_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def selection_report(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N) -> DataFrame:
+    """One-row report on the shortlist.
+
+    The shortlist (at most ``n`` rows) is checkpointed once, so the report's
+    several aggregates read it instead of ranking the candidates again.
+    """
     master = _master(spark, root)
     cands = SL.candidates(master, AS_OF)
-    return SL.selection_report(master, cands, SL.diversified_top_n(cands, n), n)
+    short = SL.diversified_top_n(cands, n).checkpoint(eager=True)
+    return SL.selection_report(master, cands, short, n)
 
 
 def urgency_shortlist(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N,
                       out_dir: str | None = None) -> DataFrame:
     """Score every trial, publish the balanced shortlist as CSV and its report as JSON.
 
-    The shortlist (at most ``n`` rows) is written as a header CSV with a
-    byte-order mark, warnings joined by ";", and the selection report as
-    JSON with Unicode kept. Returns the shortlist rows.
+    The shortlist (at most ``n`` rows) is written once as a table; the CSV
+    (byte-order mark, warnings joined by ";") and the selection report (JSON
+    with Unicode kept) are made from that written table, so the scoring and
+    ranking run once. Returns the shortlist rows.
     """
     out = out_dir or new_work_dir(spark, "urgency_shortlist")
     master = _master(spark, root)
-    cands = SL.candidates(master, AS_OF).persist()
-    short = SL.diversified_top_n(cands, n).persist()
-    rows = short.select(F.col("rank").cast("int").alias("rank"), *SHORTLIST_COLUMNS[1:])
-    csv_rows = rows.orderBy("rank").withColumn("warnings", F.array_join("warnings", ";"))
+    cands = SL.candidates(master, AS_OF)
+    ranked = SL.diversified_top_n(cands, n).select(
+        F.col("rank").cast("int").alias("rank"), *SHORTLIST_COLUMNS[1:], "status")
+    short = spark.read.parquet(_store(ranked, f"{out}/shortlist"))
+    csv_rows = (short.orderBy("rank").select(*SHORTLIST_COLUMNS)
+                .withColumn("warnings", F.array_join("warnings", ";")))
     export_csv(csv_rows.coalesce(1), f"{out}/shortlist_csv", bom=True)
-    export_json(SL.selection_report(master, cands, short, n).coalesce(1), f"{out}/report_json")
-    return spark.read.parquet(_store(rows, f"{out}/shortlist"))
+    report = SL.selection_report(master, cands, short, n)
+    export_json(report.coalesce(1), f"{out}/report_json")
+    return short.select(*SHORTLIST_COLUMNS)
 
 
 def _store(df: DataFrame, path: str) -> str:
