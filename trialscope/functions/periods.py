@@ -21,7 +21,7 @@ reading and downstream screens depend on it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.text import WS_CLASS, ustrip
@@ -75,3 +75,23 @@ def end_month(period: Column) -> Column:
     pieces = period_pieces(period)
     return F.when(s.isNull() | (s == "") | (F.size(pieces) < 2), F.lit(None).cast("string")).otherwise(
         month_text(F.get(pieces, 1)))
+
+
+def with_months(df: DataFrame, period: str = "period", start: str = "start_month",
+                end: str = "end_month") -> DataFrame:
+    """Add start and end month columns parsed from ``period``.
+
+    The period is split once into a helper column of its first two pieces,
+    and both months are parsed from that column in a second projection, so
+    the split is not repeated for every rule that inspects a piece.
+    """
+    s = ustrip(F.col(period))
+    blank = s.isNull() | (s == "")
+    pieces = F.when(~blank, F.slice(F.split(s, PERIOD_SEPARATOR), 1, 2))
+    staged = df.withColumn("_pieces", pieces)
+    none = F.lit(None).cast("string")
+    return staged.withColumns({
+        start: F.when(F.col("_pieces").isNull(), none).otherwise(month_text(F.get(F.col("_pieces"), 0))),
+        end: F.when(F.col("_pieces").isNull() | (F.size("_pieces") < 2), none)
+        .otherwise(month_text(F.get(F.col("_pieces"), 1))),
+    }).drop("_pieces")

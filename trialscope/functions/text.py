@@ -24,9 +24,14 @@ def as_text(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(""))
 
 
+# The same characters as a plain string, for trimming without a regular expression.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+            "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def ustrip(c: Column | str) -> Column:
     """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trialscope import rules
 from trialscope.functions import WS_CLASS, as_text, is_blank, ustrip
-from trialscope.functions.periods import end_month, start_month
+from trialscope.functions.periods import with_months
 from trialscope.schema import MASTER_COLUMNS
 
 # Status prefix of a crawled title: optional bracket, status word, optional
@@ -52,8 +52,7 @@ def split_status_title(df: DataFrame) -> DataFrame:
 
 def split_period(df: DataFrame) -> DataFrame:
     """Add ``start_month`` and ``end_month`` parsed from ``period``."""
-    return df.withColumns({"start_month": start_month(F.col("period")),
-                           "end_month": end_month(F.col("period"))})
+    return with_months(df)
 
 
 def site_name(name: Column) -> Column:
@@ -77,24 +76,32 @@ def normalize_sites(df: DataFrame) -> DataFrame:
 
 
 def garbage_title_expr(title: Column, phrases: list[str] | None = None,
-                       replace_commas: bool = False) -> Column:
-    """True for a blank, navigation-like (2+ phrases) or over-long title."""
+                       replace_commas: bool = False, phrase_text: Column | None = None) -> Column:
+    """True for a blank, navigation-like (2+ phrases) or over-long title.
+
+    ``phrase_text`` is the text searched for phrases when it differs from
+    ``title`` only in ways that cannot change containment (for example the
+    raw title before its status prefix is cut: no phrase can overlap that
+    prefix), which spares re-evaluating the cleaned title per phrase.
+    """
     phrases = rules.GARBAGE_PHRASES if phrases is None else phrases
     t = title
     if replace_commas:
         t = F.regexp_replace(t, ",", " ")
     t = ustrip(t)
-    hits = sum((F.when(t.contains(p), 1).otherwise(0) for p in phrases), F.lit(0))
+    search = t if phrase_text is None else F.coalesce(phrase_text, F.lit(""))
+    hits = sum((F.when(search.contains(p), 1).otherwise(0) for p in phrases), F.lit(0))
     return (F.coalesce(t == "", F.lit(True)) | (hits >= 2)
             | F.coalesce(F.length(t) > rules.MAX_TITLE_CHARS, F.lit(False)))
 
 
 def flag_garbage_titles(df: DataFrame) -> DataFrame:
     """Flag rows whose status-stripped title is blank, navigation text or too long."""
-    return df.withColumn("garbage", garbage_title_expr(title_without_status(F.col("title"))))
+    return df.withColumn("garbage", garbage_title_expr(title_without_status(F.col("title")),
+                                                       phrase_text=F.col("title")))
 
 
-def dummy_row_expr(title_clean: Column) -> Column:
+def dummy_row_expr(title_clean: Column, raw_title: Column | None = None) -> Column:
     """A crawled row that holds no real trial.
 
     Garbage title, or sponsor, phase and approval date all blank. The third
@@ -103,13 +110,13 @@ def dummy_row_expr(title_clean: Column) -> Column:
     a placeholder even when unparsed.
     """
     core_blank = is_blank("sponsor") & is_blank("phase") & is_blank("approved_on")
-    return garbage_title_expr(title_clean) | core_blank
+    return garbage_title_expr(title_clean, phrase_text=raw_title) | core_blank
 
 
 def drop_dummy_rows(df: DataFrame) -> DataFrame:
     """Keep crawled rows that hold a trial, with the status-stripped title."""
-    return (df.withColumn("title", title_without_status(F.col("title")))
-            .filter(~dummy_row_expr(F.col("title"))))
+    return (df.filter(~dummy_row_expr(title_without_status(F.col("title")), F.col("title")))
+            .withColumn("title", title_without_status(F.col("title"))))
 
 
 def clean_trials(raw: DataFrame) -> DataFrame:
@@ -120,16 +127,17 @@ def clean_trials(raw: DataFrame) -> DataFrame:
     derived = {
         "status": status_from_title(F.col("title")),
         "title": title_without_status(F.col("title")),
-        "start_month": start_month(F.col("period")),
-        "end_month": end_month(F.col("period")),
         "sites": F.transform(F.col("sites"), lambda s: site_name(s["name"])),
     }
-    cols = [derived[c].alias(c) if c in derived else F.col(c) for c in CLEAN_COLUMNS]
+    cols = [derived[c].alias(c) if c in derived else F.col(c)
+            for c in CLEAN_COLUMNS if c not in ("start_month", "end_month")]
     # The crawl time stays as a trailing column so jobs can order snapshots;
     # clean_output drops it for the published table.
     if "fetched_at" in raw.columns:
         cols.append(F.col("fetched_at"))
-    return raw.select(*cols).filter(~dummy_row_expr(F.col("title")))
+    keep = ~dummy_row_expr(title_without_status(F.col("title")), F.col("title"))
+    with_period = with_months(raw.filter(keep).select(*cols))
+    return with_period.select(*CLEAN_COLUMNS, *(["fetched_at"] if "fetched_at" in raw.columns else []))
 
 
 def clean_output(clean: DataFrame) -> DataFrame:
@@ -142,7 +150,7 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     title = title_without_status(F.col("title"))
     return (raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~dummy_row_expr(title)).alias("rows_out"),
+        F.count_if(~dummy_row_expr(title, F.col("title"))).alias("rows_out"),
         F.max(F.size("sites")).alias("_max_sites"))
         .select(
             "rows_in", "rows_out",

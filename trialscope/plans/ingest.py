@@ -79,6 +79,17 @@ def new_trials(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- loading
 
 
+def clean_increment(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Clean the crawled rows once into the run's folder and read them back.
+
+    Every later step of a job (new keys, counts, views) reads this written
+    table, so the cleaning runs once and lineage stops here.
+    """
+    path = f"{work}/clean_increment"
+    CL.clean_trials(snapshots(spark, root)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _read_master(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(SCHEMAS["trial_master"]).parquet(*paths)
 
@@ -121,7 +132,7 @@ def initial_master_load(spark: SparkSession, root: str, work: str | None = None)
     work = work or new_work_dir(spark, "initial_master_load")
     append_to = f"{work}/master_appended"
     _ensure_folder(spark, append_to)
-    clean = CL.clean_trials(snapshots(spark, root))
+    clean = clean_increment(spark, root, work)
     appended, _ = load_new_trials(spark, clean, [table_path(root, "trial_master"), append_to], append_to)
     return appended
 
@@ -153,7 +164,7 @@ def daily_master_update(spark: SparkSession, root: str, work: str | None = None)
     append_to = f"{work}/master_appended"
     _ensure_folder(spark, append_to)
     paths = [table_path(root, "trial_master"), append_to]
-    clean = CL.clean_trials(snapshots(spark, root))
+    clean = clean_increment(spark, root, work)
     appended, report = load_new_trials(spark, clean, paths, append_to)
     publish_views(spark, _read_master(spark, paths), contacts(spark, root), f"{work}/views")
     export_json(spark.createDataFrame([report]).coalesce(1), f"{work}/report")
@@ -164,7 +175,7 @@ def refresh_master_years(spark: SparkSession, root: str, work: str | None = None
     """Replace master rows with each trial's freshest clean snapshot, as a new master version."""
     work = work or new_work_dir(spark, "refresh_master_years")
     master = scan_master_ordered(spark, root)
-    clean = CL.clean_trials(snapshots(spark, root))
+    clean = clean_increment(spark, root, work)
     path = snapshot_table(IN.upsert_refresh(master, clean), work, "trial_master")
     return spark.read.parquet(path)
 
@@ -186,7 +197,7 @@ def backfill_missing_trials(spark: SparkSession, root: str, work: str | None = N
     requested.write.mode("errorifexists").parquet(req_path)
     requested = spark.read.parquet(req_path)
     IN.reconcile_ids(requested, snapshots(spark, root)).write.mode("errorifexists").parquet(f"{work}/reconciled")
-    clean = CL.clean_trials(snapshots(spark, root))
+    clean = clean_increment(spark, root, work)
     path = snapshot_table(IN.backfill(master, clean, requested), work, "trial_master")
     return spark.read.parquet(path)
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,3 +52,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work folder for one job run."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    A large table already scans as many more splits than there are cores,
+    and then nothing changes. A table stored in few large row groups scans
+    as a handful of tasks; for work such as parsing pages in Python that
+    would leave most cores idle, so the rows are redistributed round-robin
+    first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
