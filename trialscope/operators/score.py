@@ -20,6 +20,7 @@ three percent per integrity warning, at most fifteen.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,14 +60,20 @@ def period_columns(period: Column) -> dict[str, Column]:
     return {"period_start": start, "period_end": end, "period_months": span}
 
 
+@cache
+def _period_of_column(name: str) -> tuple[tuple[str, Column], ...]:
+    return tuple(period_columns(F.col(name)).items())
+
+
 def period_bounds(df: DataFrame) -> DataFrame:
     """Add ``period_start``, ``period_end`` (DATE) and ``period_months`` (INT, -1 if unparsed)."""
-    return df.withColumns(period_columns(F.col("period")))
+    return df.withColumns(dict(_period_of_column("period")))
 
 
 # --------------------------------------------------------------- warnings
 
 
+@cache
 def warnings_expr(as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
     """Ordered integrity warnings; needs the ``period_bounds`` columns."""
     now = _ts(as_of)
@@ -100,6 +107,7 @@ def integrity_warnings(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Dat
 # -------------------------------------------------------------- components
 
 
+@cache
 def importance_expr() -> Column:
     """A: 15 recruiting, 10 approved; plus 15/10/5/3 for 3상/2상/1상/생동 (first found)."""
     status = _status()
@@ -113,12 +121,14 @@ def importance_expr() -> Column:
     return F.least(F.greatest(s_pts + p_pts, F.lit(0)), F.lit(rules.MAX_A)).cast("int")
 
 
+@cache
 def target_count_expr() -> Column:
     """The whole comma-free target as an integer, 0 unless it is sign and digits only."""
     t = ustrip(F.regexp_replace(as_text("target"), ",", ""))
     return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("double")).otherwise(F.lit(0.0))
 
 
+@cache
 def pressure_expr() -> Column:
     """B: 5 + clamp(target / months, 0, 10) / 10 * 20, months 24 when unparsed or <= 0."""
     months = F.col("period_months")
@@ -131,6 +141,7 @@ def _any(text: Column, words: list[str]) -> Column:
     return contains_any(text, words)
 
 
+@cache
 def difficulty_expr() -> Column:
     """C: disease base and bonus, +5 single sex, +5 narrow age span, capped at 25."""
     d = F.lower(as_text("disease"))
@@ -152,6 +163,7 @@ def difficulty_expr() -> Column:
     return F.least(F.greatest(total, F.lit(0)), F.lit(rules.MAX_C)).cast("int")
 
 
+@cache
 def approved_date_expr() -> Column:
     """``approved_on`` read as ``YYYY-M-D`` once trimmed; NULL if it does not parse."""
     t = ustrip(as_text("approved_on"))
@@ -167,6 +179,7 @@ def whole_months_between(earlier: Column, as_of: dt.datetime) -> Column:
     return k - F.when(over, 1).otherwise(0)
 
 
+@cache
 def timing_expr(as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
     """D: progress of recruiting trials, delay or imminence of approved ones."""
     now = _ts(as_of)
@@ -213,6 +226,7 @@ def score_timing(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame
 # ------------------------------------------------------------------ totals
 
 
+@cache
 def mode_expr(mode: str) -> Column:
     """The weight profile used: ``auto`` picks late_stage for approved trials, else speed."""
     if mode == "auto":
@@ -230,6 +244,12 @@ def _weighted(weights: tuple[float, float, float, float]) -> Column:
     return F.greatest(F.lit(0.0), F.least(F.lit(100.0), raw))
 
 
+@cache
+def total_for_mode_column(name: str = "mode") -> Column:
+    """``total_expr`` over the profile named in column ``name`` (built once per name)."""
+    return total_expr(F.col(name))
+
+
 def total_expr(mode_col: Column) -> Column:
     """Weighted 0-100 total under the profile named by ``mode_col``, one decimal.
 
@@ -242,6 +262,12 @@ def total_expr(mode_col: Column) -> Column:
     return round_exact_1(out)
 
 
+@cache
+def attenuated_for_columns(total: str = "total_score", warnings: str = "warnings") -> Column:
+    """``attenuated_expr`` over named columns (built once per pair of names)."""
+    return attenuated_expr(F.col(total), F.col(warnings))
+
+
 def attenuated_expr(total: Column, warnings: Column) -> Column:
     """Total lowered by 3% per warning, at most 15%, one decimal."""
     att = F.least(F.lit(0.15), F.lit(0.03) * F.size(warnings).cast("double"))
@@ -251,13 +277,13 @@ def attenuated_expr(total: Column, warnings: Column) -> Column:
 def weighted_score(df: DataFrame, mode: str = "auto") -> DataFrame:
     """Add ``mode`` and ``total_score``; needs A-D."""
     return (df.withColumn("mode", mode_expr(mode))
-            .withColumn("total_score", total_expr(F.col("mode"))))
+            .withColumn("total_score", total_for_mode_column("mode")))
 
 
 def attenuate_score(df: DataFrame) -> DataFrame:
     """Add ``total_score_adjusted``; needs ``total_score`` and ``warnings``."""
     return df.withColumn("total_score_adjusted",
-                         attenuated_expr(F.col("total_score"), F.col("warnings")))
+                         attenuated_for_columns("total_score", "warnings"))
 
 
 SCORE_COLUMNS = ["A", "B", "C", "D", "total_score", "total_score_adjusted", "warnings", "mode"]
@@ -282,14 +308,15 @@ def score_trials(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, mode: str =
         "mode": mode_expr(mode),
     }
     scored = base.withColumns(parts)
-    total = F.when(closed, F.lit(0.0)).otherwise(total_expr(F.col("mode")))
+    total = F.when(closed, F.lit(0.0)).otherwise(total_for_mode_column("mode"))
     scored = scored.withColumn("total_score", total)
-    adjusted = attenuated_expr(F.col("total_score"), F.col("warnings")) if adjust else F.col("total_score")
+    adjusted = attenuated_for_columns("total_score", "warnings") if adjust else F.col("total_score")
     scored = scored.withColumn("total_score_adjusted",
                                F.when(closed, F.lit(0.0)).otherwise(adjusted))
     return scored.drop("period_start", "period_end", "period_months")
 
 
+@cache
 def custom_score_expr(profile: str = rules.DEFAULT_PROFILE) -> Column:
     """Unattenuated ranking score: sum of (X / max) * w * 100, rounded to one decimal half-even."""
     wa, wb, wc, wd = rules.RANKING_PROFILES[profile]
@@ -317,6 +344,7 @@ def ranking_column(scored: DataFrame) -> str:
 # -------------------------------------------------------------- categories
 
 
+@cache
 def category_expr(precedence: str = "last") -> Column:
     """Disease category by keyword; the last matching category wins (``first`` reverses)."""
     d = F.lower(as_text("disease"))
@@ -334,6 +362,7 @@ def categorize_diseases(df: DataFrame, precedence: str = "last") -> DataFrame:
 # ------------------------------------------------------------------ filters
 
 
+@cache
 def warning_count_expr(exact: bool = False) -> Column:
     """Warning count; by default an empty list counts as one, as a joined-and-split list does."""
     n = F.size(F.col("warnings"))

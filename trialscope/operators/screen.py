@@ -8,6 +8,7 @@ status filter into the scan.
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ def active_trials(df: DataFrame) -> DataFrame:
     return df.filter(F.col("status").isin(*rules.ACTIVE_STATUSES))
 
 
+@cache
 def healthy_volunteer_expr() -> Column:
     text = F.lower(F.concat(ustrip(as_text("title")), F.lit(" "), ustrip(as_text("disease"))))
     # Trimming cannot change whether a marker without outer spaces is contained.
@@ -36,6 +38,7 @@ def healthy_volunteer_expr() -> Column:
             | _any_contains(phase, rules.HEALTHY_PHASE_MARKERS))
 
 
+@cache
 def investigator_led_expr() -> Column:
     # Markers have no outer spaces, so containment in the raw text equals
     # containment in the trimmed text.
@@ -47,11 +50,13 @@ def investigator_led_expr() -> Column:
 PHASE2_PLUS_PATTERN = "(?i)(?:" + "|".join(re.escape(s) for s in rules.PHASE2_PLUS_SPELLINGS) + ")"
 
 
+@cache
 def phase2_plus_expr() -> Column:
     phase = ustrip(as_text("phase"))
     return (phase != "") & phase.rlike(PHASE2_PLUS_PATTERN)
 
 
+@cache
 def domestic_target_expr() -> Column:
     """Digits of the first parenthesised all-digit group of ``target``, else 0."""
     found = F.regexp_extract(as_text("target"), r"\(([0-9]+)\)", 1)
@@ -66,6 +71,7 @@ def _month_parts(c: str) -> tuple[Column, Column, Column]:
     return F.coalesce(ok, F.lit(False)), y.try_cast("int"), m.try_cast("int")
 
 
+@cache
 def duration_months_expr() -> Column:
     """max(0, 12*dyear + dmonth) of start and end months; 0 unless both parse."""
     ok_s, ys, ms = _month_parts("start_month")
@@ -94,6 +100,7 @@ def study_duration(df: DataFrame) -> DataFrame:
     return df.withColumn("duration_months", duration_months_expr())
 
 
+@cache
 def premium_condition(min_domestic: int = rules.MIN_DOMESTIC,
                       min_months: int = rules.MIN_MONTHS) -> Column:
     """All five premium screens as one predicate over derived columns."""
