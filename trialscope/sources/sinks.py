@@ -61,3 +61,17 @@ def append_rows(df: DataFrame, path: str) -> None:
 def count_rows(df: DataFrame) -> int:
     """Row count of a frame, as one aggregated number."""
     return int(df.agg(F.count(F.lit(1))).collect()[0][0])
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_or_empty(spark, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema`` when nothing was written."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
