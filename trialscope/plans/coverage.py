@@ -10,6 +10,7 @@ from trialscope.functions import is_blank, ustrip
 from trialscope.functions.sqltext import numeric_key, utrim
 from trialscope.operators import coverage as C
 from trialscope.operators import screen
+from trialscope.plans import screening as screening_sql
 from trialscope.session import new_work_dir
 from trialscope.sources.sinks import export_json
 from trialscope.sources.tables import fetch_log, scan_master
@@ -185,3 +186,27 @@ FETCH_CUTOFF_REPLAY_SQL = (
     "t AS (SELECT *, min(CASE WHEN k IS NOT NULL AND is_miss = 1 AND run_len >= k THEN sn_num END) OVER "
     "(PARTITION BY run_id, mode, seg) AS stop FROM q) "
     "SELECT run_id, sn_num, mode FROM t WHERE hit AND (stop IS NULL OR sn_num < stop)")
+SPONSOR_ACTIVITY_SQL = (
+    f"SELECT {utrim('sponsor')} AS sponsor, count(*) AS trials, count(*) FILTER (WHERE status IN ('승인완료', "
+    f"'모집중')) AS active, count(*) FILTER (WHERE {screening_sql.PREMIUM_CONDITION_SQL}) AS premium "
+    f"FROM trial_master WHERE {utrim('sponsor')} <> '' GROUP BY 1")
+_LAYOUT = ["sn", "status", "title", "sponsor", "location", "disease_group", "disease", "phase", "period",
+           "start_month", "end_month", "sex", "age", "target", "approved_on", "modified_on", "inquiry",
+           "site_1", "site_2", "site_3", "site_4", "site_5", "views", "registered_on"]
+_BLANKS = " + ".join(f"(CASE WHEN coalesce({utrim(c)}, '') = '' THEN 1 ELSE 0 END)" for c in _LAYOUT)
+TABLE_PROFILE_SQL = (
+    f"SELECT count(*) AS row_count, {len(_LAYOUT)}::INTEGER AS column_count, "
+    f"count(*) FILTER (WHERE b < {len(_LAYOUT)}) AS filled_rows, coalesce(sum(b), 0)::BIGINT AS blank_cells, "
+    f"[]::VARCHAR[] AS missing_columns FROM (SELECT {_BLANKS} AS b FROM trial_master)")
+_URL = "regexp_replace('{base}' || n::VARCHAR, '([^:/])/{{2,}}', '\\1/', 'g')"
+PLAN_FETCH_FRONTIER_SQL = (
+    f"WITH h AS (SELECT greatest(0, max(n) - 10) AS since FROM {_KEYS}), "
+    "y AS (SELECT since, TRY_CAST(substr(since::VARCHAR, 1, 4) AS BIGINT) AS y FROM h WHERE since IS NOT NULL), "
+    "r AS (SELECT since + 1 AS lo, y * 100000 + 99999 AS hi FROM y UNION ALL "
+    "SELECT yr * 100000 + 1, yr * 100000 + 99999 FROM (SELECT unnest(generate_series(y + 1, 2025)) AS yr FROM y)) "
+    "SELECT n AS sn_num, " + _URL.format(base=rules.DETAIL_URL) + " AS url FROM "
+    "(SELECT unnest(generate_series(lo, hi)) AS n FROM r WHERE lo <= hi)")
+FULL_CRAWL_FRONTIER_SQL = (
+    "SELECT n AS sn_num, " + _URL.format(base=rules.DETAIL_URL) + " AS url FROM "
+    "(SELECT unnest(generate_series(y * 100000 + 1, y * 100000 + 99999)) AS n FROM (SELECT unnest([2021, 2022]) "
+    f"AS y)) WHERE n NOT IN (SELECT n FROM {_KEYS})")

@@ -14,10 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.functions import sn_as_int, ustrip
+from trialscope import rules
+from trialscope.functions import WS_CLASS, sn_as_int, ustrip
+from trialscope.functions.sqltext import MASTER_LIST, numeric_key, utrim
 from trialscope.functions.ordering import number_rows
 from trialscope.operators import clean as CL
 from trialscope.operators import ingest as IN
+from trialscope.plans import coverage, screening
 from trialscope.schema import MASTER_COLUMNS, SCHEMAS, VIEW_NAMES
 from trialscope.session import new_work_dir
 from trialscope.sources.sinks import append_rows, count_rows, export_csv, export_json, snapshot_table
@@ -254,3 +257,140 @@ def export_master_csv(spark: SparkSession, root: str, out_dir: str | None = None
     result = spark.read.parquet(f"{out}/numbered")
     export_csv(result.orderBy("position").select(*MASTER_COLUMNS), f"{out}/csv", bom=False)
     return result
+
+
+# ------------------------------------------------------------ reference SQL
+
+_SEP = f"{WS_CLASS}*[~\\-–]{WS_CLASS}*"
+_M = "(1[0-2]|0[1-9]|[1-9])"
+_DAY = "(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
+
+
+def _month_sql(piece: str) -> str:
+    s = utrim(piece)
+    full = "|".join(f"[0-9]{{4}}{sep}{_M}{sep}{_DAY}" for sep in ("-", "\\.", "/"))
+    y = f"substr({s}, 1, 4)"
+    m = f"regexp_extract({s}, '^[0-9]{{4}}[-./]([0-9]+)', 1)"
+    d = f"replace(regexp_extract({s}, '[-./]( ?[0-9]+)$', 1), ' ', '')"
+    kor = f"([0-9]{{4}}){WS_CLASS}*년{WS_CLASS}*([0-9]{{1,2}}){WS_CLASS}*월"
+    kor_y = f"([0-9]{{4}}){WS_CLASS}*년"
+    digits = f"regexp_replace({s}, '[^0-9]', '', 'g')"
+    return (f"(CASE WHEN {s} IS NULL OR {s} = '' THEN NULL "
+            f"WHEN regexp_full_match({s}, '{full}') AND TRY(make_date({y}::INTEGER, {m}::INTEGER, {d}::INTEGER)) "
+            f"IS NOT NULL THEN {y} || '-' || lpad({m}, 2, '0') "
+            f"WHEN regexp_full_match({s}, '[0-9]{{4}}[-./]{_M}') THEN {y} || '-' || lpad({m}, 2, '0') "
+            f"WHEN regexp_matches({s}, '{kor}') THEN regexp_extract({s}, '{kor}', 1) || '-' || "
+            f"lpad(regexp_extract({s}, '{kor}', 2), 2, '0') "
+            f"WHEN regexp_matches({s}, '{kor_y}') THEN regexp_extract({s}, '{kor_y}', 1) "
+            f"WHEN length({digits}) >= 6 THEN substr({digits}, 1, 4) || '-' || substr({digits}, 5, 2) "
+            f"WHEN length({digits}) = 4 THEN {digits} END)")
+
+
+_PIECES = f"string_split_regex({utrim('period')}, '{_SEP}')"
+_PBLANK = f"({utrim('period')} IS NULL OR {utrim('period')} = '')"
+_START = f"(CASE WHEN {_PBLANK} THEN NULL ELSE {_month_sql(_PIECES + '[1]')} END)"
+_END = f"(CASE WHEN {_PBLANK} OR len({_PIECES}) < 2 THEN NULL ELSE {_month_sql(_PIECES + '[2]')} END)"
+_PREFIX = CL.STATUS_PREFIX
+_STATUS = f"coalesce(regexp_extract({utrim('title')}, '{_PREFIX}', 1), '')"
+_TITLE = utrim(f"regexp_replace({utrim('title')}, '{_PREFIX}', '')")
+
+
+def _site_sql(name: str) -> str:
+    t = f"regexp_replace({utrim(name)}, '^[\"'' ]+|[\"'' ]+$', '', 'g')"
+    hosp = f"regexp_extract({t}, '([^\\n]+?병원)', 1)"
+    clinic = f"regexp_extract({t}, '([^\\n]+?의원)', 1)"
+    return (f"(CASE WHEN {t} IS NULL OR {t} = '' THEN {t} WHEN {hosp} <> '' THEN {utrim(hosp)} "
+            f"WHEN {clinic} <> '' THEN {utrim(clinic)} ELSE {utrim(f'split_part({t}, chr(44), 1)')} END)")
+
+
+def _garbage_sql(title: str, phrases: list[str]) -> str:
+    t = utrim(title)
+    hits = " + ".join(f"(CASE WHEN contains(coalesce({t}, ''), '{p}') THEN 1 ELSE 0 END)" for p in phrases)
+    return f"(coalesce({t} = '', true) OR ({hits}) >= 2 OR coalesce(length({t}) > 300, false))"
+
+
+def _blank_sql(c: str) -> str:
+    return f"coalesce({utrim(c)} = '', true)"
+
+
+_GARBAGE = _garbage_sql(_TITLE, rules.GARBAGE_PHRASES)
+_DUMMY = f"({_GARBAGE} OR ({_blank_sql('sponsor')} AND {_blank_sql('phase')} AND {_blank_sql('approved_on')}))"
+_CLEAN = (
+    f"SELECT sn, batch_id, {_STATUS} AS status, {_TITLE} AS title, sponsor, location, disease_group, disease, "
+    f"phase, period, {_START} AS start_month, {_END} AS end_month, sex, age, target, approved_on, modified_on, "
+    f"inquiry, list_transform(sites, lambda x: {_site_sql('x.name')}) AS sites, extras, fetched_at "
+    f"FROM trial_snapshots WHERE NOT {_DUMMY}")
+_LAID = (
+    f"SELECT coalesce({utrim('sn')}, '') AS sn, "
+    + ", ".join(f"coalesce({c}, '') AS {c}" for c in MASTER_COLUMNS[1:17])
+    + ", " + ", ".join(f"coalesce(sites[{i}], '') AS site_{i}" for i in range(1, 6))
+    + f", '' AS views, '' AS registered_on, fetched_at, batch_id FROM ({_CLEAN})")
+_MASTER_KEYS = f"SELECT DISTINCT {utrim('sn')} AS sn FROM trial_master WHERE {utrim('sn')} <> ''"
+_APPENDED = (
+    f"SELECT {MASTER_LIST} FROM (SELECT *, row_number() OVER (PARTITION BY sn ORDER BY fetched_at, batch_id, "
+    f"{MASTER_LIST}) AS _k FROM ({_LAID}) WHERE sn <> '' AND sn NOT IN ({_MASTER_KEYS})) WHERE _k = 1")
+
+SPLIT_PERIOD_SQL = (f"SELECT sn, batch_id, fetched_at, period, {_START} AS start_month, {_END} AS end_month "
+                    "FROM trial_snapshots")
+SPLIT_STATUS_TITLE_SQL = f"SELECT sn, batch_id, fetched_at, {_STATUS} AS status, {_TITLE} AS title FROM trial_snapshots"
+NORMALIZE_SITE_NAMES_SQL = (
+    f"SELECT sn, batch_id, fetched_at, site_no::INTEGER AS site_no, {_site_sql('site.name')} AS site_name FROM "
+    "(SELECT sn, batch_id, fetched_at, unnest(sites) AS site, unnest(generate_series(1, len(sites))) AS site_no "
+    "FROM trial_snapshots)")
+FLAG_GARBAGE_TITLES_SQL = f"SELECT sn, batch_id, fetched_at, {_GARBAGE} AS garbage FROM trial_snapshots"
+DROP_DUMMY_ROWS_SQL = f"SELECT sn, batch_id, fetched_at, {_TITLE} AS title FROM trial_snapshots WHERE NOT {_DUMMY}"
+CLEAN_TRIAL_SNAPSHOTS_SQL = f"SELECT * EXCLUDE (fetched_at) FROM ({_CLEAN})"
+CLEANING_REPORT_SQL = (
+    f"SELECT count(*) AS rows_in, count(*) FILTER (WHERE NOT {_DUMMY}) AS rows_out, "
+    f"count(*) FILTER (WHERE {_DUMMY}) AS dummy_rows_removed, least(coalesce(max(len(sites)), 0), 30)::INTEGER "
+    "AS max_sites, (2 * least(coalesce(max(len(sites)), 0), 30) + 1)::INTEGER AS site_columns_dropped "
+    "FROM trial_snapshots")
+CONFORM_MASTER_LAYOUT_SQL = f"SELECT {MASTER_LIST} FROM ({_LAID})"
+NEW_TRIALS_SQL = (f"SELECT * FROM trial_snapshots WHERE {utrim('sn')} <> '' AND {utrim('sn')} NOT IN "
+                  f"({_MASTER_KEYS})")
+INITIAL_MASTER_LOAD_SQL = _APPENDED
+DAILY_MASTER_UPDATE_SQL = _APPENDED
+STATUS_CHANGE_LOG_SQL = (
+    "SELECT sn, fetched_at, batch_id, previous_status, status FROM (SELECT *, lag(status) OVER w AS "
+    "previous_status, row_number() OVER w AS _k FROM (SELECT DISTINCT " + utrim("sn") + " AS sn, fetched_at, "
+    f"batch_id, status FROM (SELECT DISTINCT * FROM ({_CLEAN}))) WINDOW w AS (PARTITION BY sn ORDER BY "
+    "fetched_at, batch_id, status)) WHERE _k = 1 OR previous_status IS DISTINCT FROM status")
+
+_VIEW_ROWS = (
+    f"SELECT 'premium' AS view, {MASTER_LIST}, domestic_target, duration_months FROM ({screening.PREMIUM_TRIALS_SQL}) "
+    f"UNION ALL SELECT view, {MASTER_LIST}, NULL::BIGINT, NULL::INTEGER FROM ({screening.STATUS_VIEWS_SQL})")
+_KEPT_CONTACTS = (
+    f"SELECT view, k, contact_status FROM (SELECT view, {utrim('sn')} AS k, contact_status, row_number() OVER "
+    "(PARTITION BY view, " + utrim("sn") + " ORDER BY ordinal DESC) AS _r FROM lead_contacts) WHERE _r = 1")
+_CARRIED = (
+    f"SELECT v.*, CASE WHEN c.k IS NULL THEN '{rules.DEFAULT_CONTACT_STATUS}' ELSE coalesce(c.contact_status, '') "
+    f"END AS contact_status FROM ({_VIEW_ROWS}) v LEFT JOIN ({_KEPT_CONTACTS}) c ON v.view = c.view AND "
+    f"{utrim('v.sn')} = c.k")
+CARRY_CONTACT_STATUS_SQL = f"SELECT view, sn, contact_status FROM ({_CARRIED})"
+CONTACT_STATUS_SUMMARY_SQL = (f"SELECT view, contact_status, count(*) AS rows FROM ({_CARRIED}) "
+                              "GROUP BY view, contact_status")
+PUBLISH_LEAD_VIEWS_SQL = (f"SELECT view, contact_status, {MASTER_LIST}, domestic_target, duration_months "
+                          f"FROM ({_CARRIED})")
+_FETCHED_OK = (f"SELECT DISTINCT {numeric_key('sn')} AS sn_num FROM trial_snapshots WHERE NOT {_GARBAGE} "
+               f"AND {numeric_key('sn')} IS NOT NULL")
+RECONCILE_IDS_SQL = (f"SELECT m.sn_num, f.sn_num IS NOT NULL AS found FROM ({coverage.MISSING_IDS_SQL}) m "
+                     f"LEFT JOIN ({_FETCHED_OK}) f USING (sn_num)")
+
+REFERENCE_SQL = {
+    "split_period": (split_period, SPLIT_PERIOD_SQL),
+    "split_status_title": (split_status_title, SPLIT_STATUS_TITLE_SQL),
+    "normalize_site_names": (normalize_site_names, NORMALIZE_SITE_NAMES_SQL),
+    "flag_garbage_titles": (flag_garbage_titles, FLAG_GARBAGE_TITLES_SQL),
+    "drop_dummy_rows": (drop_dummy_rows, DROP_DUMMY_ROWS_SQL),
+    "clean_trial_snapshots": (clean_trial_snapshots, CLEAN_TRIAL_SNAPSHOTS_SQL),
+    "cleaning_report": (cleaning_report, CLEANING_REPORT_SQL),
+    "conform_master_layout": (conform_master_layout, CONFORM_MASTER_LAYOUT_SQL),
+    "new_trials": (new_trials, NEW_TRIALS_SQL),
+    "initial_master_load": (initial_master_load, INITIAL_MASTER_LOAD_SQL),
+    "daily_master_update": (daily_master_update, DAILY_MASTER_UPDATE_SQL),
+    "status_change_log": (status_change_log, STATUS_CHANGE_LOG_SQL),
+    "carry_contact_status": (carry_contact_status, CARRY_CONTACT_STATUS_SQL),
+    "contact_status_summary": (contact_status_summary, CONTACT_STATUS_SUMMARY_SQL),
+    "publish_lead_views": (publish_lead_views, PUBLISH_LEAD_VIEWS_SQL),
+    "reconcile_ids": (reconcile_ids, RECONCILE_IDS_SQL),
+}
