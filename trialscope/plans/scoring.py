@@ -335,6 +335,19 @@ TOP_UP_SELECTION_SQL = f"SELECT sn, disease_category, total_score_custom, source
 DIVERSIFIED_TOP_N_SQL = (
     "SELECT * FROM (SELECT row_number() OVER (ORDER BY " + _ORDER + ")::INTEGER AS rank, sn, disease_category, "
     f"total_score_custom, total_score_adjusted, A, B, C, D, warnings FROM ({_SELECTED})) WHERE rank <= {_N}")
+_SHORT = (f"SELECT * FROM (SELECT *, row_number() OVER (ORDER BY {_ORDER}) AS _rank FROM ({_SELECTED})) "
+          f"WHERE _rank <= {_N}")
+SELECTION_REPORT_SQL = (
+    f"SELECT (SELECT count(*) FROM trial_master) AS analysed, (SELECT count(*) FROM ({_CANDIDATES})) AS active, "
+    f"{_N}::INTEGER AS requested, count(*) AS selected, "
+    "coalesce(histogram(disease_category), MAP {}::MAP(VARCHAR, BIGINT)) AS categories, "
+    "coalesce(histogram(status), MAP {}::MAP(VARCHAR, BIGINT)) AS statuses, "
+    "{'mean': avg(total_score_custom), 'median': median(total_score_custom), 'min': min(total_score_custom), "
+    "'max': max(total_score_custom)} AS score, avg(A::DOUBLE) AS mean_A, avg(B::DOUBLE) AS mean_B, "
+    "avg(C::DOUBLE) AS mean_C, avg(D::DOUBLE) AS mean_D, "
+    "count(*) FILTER (WHERE greatest(len(warnings), 1) >= 1) AS with_warnings, "
+    "printf('%.2f', avg(greatest(len(warnings), 1)::DOUBLE))::DOUBLE AS mean_warnings, "
+    f"max(greatest(len(warnings), 1))::INTEGER AS max_warnings FROM ({_SHORT})")
 
 REFERENCE_SQL = {
     "period_bounds": (period_bounds, PERIOD_BOUNDS_SQL),
@@ -356,4 +369,5 @@ REFERENCE_SQL = {
     "top_per_category": (top_per_category, TOP_PER_CATEGORY_SQL),
     "top_up_selection": (top_up_selection, TOP_UP_SELECTION_SQL),
     "diversified_top_n": (diversified_top_n, DIVERSIFIED_TOP_N_SQL),
+    "selection_report": (selection_report, SELECTION_REPORT_SQL),
 }
