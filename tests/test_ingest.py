@@ -105,6 +105,6 @@ def test_export_order(spark, sf_small, tmp_path):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     nums = [int(r["sn"].strip()) for r in rows if r["sn"].strip().isdigit()]
     assert nums == sorted(nums)
-    text = spark.read.text(str(tmp_path / "export" / "csv")).collect()
-    assert not text[0][0].startswith("﻿") and text[0][0].startswith("sn,")
+    parts = sorted((tmp_path / "export" / "csv").glob("part-*.csv"))
+    assert parts[0].read_bytes().startswith(b"sn,status,title,")
     assert F is not None
