@@ -97,7 +97,9 @@ def gap_summary(master: DataFrame) -> DataFrame:
 
 
 def _year_gaps(master: DataFrame) -> DataFrame:
-    keys = numeric_keys(master).withColumn("year", key_year(F.col("sn_num")))
+    # Repeated keys make no gap, so distinct keys give the same gaps and bound
+    # each year's window partition by the 99,999 keys a year can hold.
+    keys = numeric_keys(master).distinct().withColumn("year", key_year(F.col("sn_num")))
     w = Window.partitionBy("year").orderBy("sn_num")
     return (keys.withColumn("prev", F.lag("sn_num").over(w))
             .filter(F.col("sn_num") - F.col("prev") > 1)
@@ -247,10 +249,12 @@ def miss_run_cutoff(log: DataFrame, daily_run: int = rules.DAILY_MISS_RUN,
     seen at the last hit, both running sums over one window, so the whole
     rule is a single shuffle by run (and year).
     """
-    per_id = (log.distinct()
-              .groupBy("run_id", "mode", "sn_num")
+    per_id = (log.groupBy("run_id", "mode", "sn_num")
               .agg(F.max(F.col("outcome") == "hit").alias("hit"),
                    F.max(F.col("outcome") == "miss").alias("miss")))
+    # Runs without a stop rule keep every hit; only the others need the ordered scan.
+    unbounded = per_id.filter(~F.col("mode").isin("daily", "full") & F.col("hit")).select("run_id", "sn_num", "mode")
+    per_id = per_id.filter(F.col("mode").isin("daily", "full"))
     per_id = per_id.withColumn("seg", F.when(F.col("mode") == "full", key_year(F.col("sn_num")))
                                .otherwise(F.lit(0)))
     k = (F.when(F.col("mode") == "daily", F.lit(daily_run))
@@ -264,6 +268,7 @@ def miss_run_cutoff(log: DataFrame, daily_run: int = rules.DAILY_MISS_RUN,
     runs = runs.withColumn("at_hit", F.max(F.when(F.col("hit"), F.col("misses"))).over(w))
     runs = runs.withColumn("run_len", F.col("misses") - F.coalesce(F.col("at_hit"), F.lit(0)))
     stop = F.min(F.when(k.isNotNull() & (is_miss == 1) & (F.col("run_len") >= k), F.col("sn_num"))).over(whole)
-    return (runs.withColumn("stop", stop)
-            .filter(F.col("hit") & (F.col("stop").isNull() | (F.col("sn_num") < F.col("stop"))))
-            .select("run_id", "sn_num", "mode"))
+    stopped = (runs.withColumn("stop", stop)
+               .filter(F.col("hit") & (F.col("stop").isNull() | (F.col("sn_num") < F.col("stop"))))
+               .select("run_id", "sn_num", "mode"))
+    return stopped.unionByName(unbounded)

@@ -81,10 +81,10 @@ def master_rows_for_load(clean: DataFrame) -> DataFrame:
 
 def rows_to_append(clean: DataFrame, master: DataFrame) -> DataFrame:
     """Master rows to append: one per new key, the first fetched clean row of it."""
-    laid = master_rows_for_load(clean)
-    keys = trimmed_keys(master)
-    fresh = laid.join(keys, "sn", "left_anti")
-    return first_fetched_per_key(fresh).select(*MASTER_COLUMNS)
+    # Pick one row per key first: the aggregation reduces repeated keys map-side,
+    # so the anti join sees one row per key however often a trial was fetched.
+    firsts = first_fetched_per_key(master_rows_for_load(clean))
+    return firsts.join(trimmed_keys(master), "sn", "left_anti").select(*MASTER_COLUMNS)
 
 
 def first_stored_per_key(master: DataFrame) -> DataFrame:
@@ -137,9 +137,9 @@ def reconcile_ids(requested: DataFrame, fetched: DataFrame) -> DataFrame:
 def backfill(master: DataFrame, clean: DataFrame, requested: DataFrame) -> DataFrame:
     """Master plus the first fetched clean row of each requested key; existing rows always win."""
     current = first_stored_per_key(master)
-    laid = master_rows_for_load(clean).withColumn("sn_num", sn_as_int(F.col("sn")))
-    wanted = laid.join(requested, "sn_num", "left_semi").drop("sn_num")
-    found = first_fetched_per_key(wanted).select(*MASTER_COLUMNS)
+    firsts = first_fetched_per_key(master_rows_for_load(clean)).select(*MASTER_COLUMNS)
+    found = (firsts.withColumn("sn_num", sn_as_int(F.col("sn")))
+             .join(requested, "sn_num", "left_semi").drop("sn_num"))
     found = found.join(current.select("sn"), "sn", "left_anti")
     return _nulls_as_empty(current.unionByName(found))
 
@@ -241,17 +241,27 @@ def stale_master_status(master: DataFrame, clean: DataFrame) -> DataFrame:
 def status_changes(clean: DataFrame) -> DataFrame:
     """First snapshot of each trial and every later one whose status changed.
 
-    The window is partitioned by trial key, so a partition holds one trial's
-    snapshots, a handful however large the table grows.
+    Order per trial is ``fetched_at``, then ``batch_id``. The previous status
+    is found in two bounded steps so that no single trial, however often it
+    is fetched, lands in one window partition: a ``lag`` within each trial's
+    day of fetches, and for the first fetch of a day the last status of the
+    trial's previous day, taken from a table of one row per trial and day.
     """
     from pyspark.sql import Window
 
-    rows = (clean.dropDuplicates()
-            .withColumn("sn", ustrip(F.col("sn")))
-            .select("sn", "fetched_at", "batch_id", "status"))
-    w = Window.partitionBy("sn").orderBy("fetched_at", "batch_id", "status")
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    return (rows.withColumn("previous_status", prev).withColumn("_first", first)
-            .filter(F.col("_first") | ~F.col("previous_status").eqNullSafe(F.col("status")))
+    rows = (clean.select(ustrip(F.col("sn")).alias("sn"), "fetched_at", "batch_id", "status")
+            .distinct()
+            .withColumn("_day", F.date_trunc("day", F.col("fetched_at"))))
+    order = ["fetched_at", "batch_id", "status"]
+    in_day = Window.partitionBy("sn", "_day").orderBy(*order)
+    ranked = rows.withColumns({"_prev": F.lag("status").over(in_day),
+                               "_first_of_day": F.row_number().over(in_day) == 1})
+    days = (rows.groupBy("sn", "_day")
+            .agg(F.max_by(F.col("status"), F.struct(*order)).alias("_last")))
+    by_day = Window.partitionBy("sn").orderBy("_day")
+    days = days.select("sn", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
+    joined = ranked.join(days, ["sn", "_day"])
+    previous = F.when(F.col("_first_of_day"), F.col("_prev_day")).otherwise(F.col("_prev"))
+    return (joined.withColumn("previous_status", previous)
+            .filter(F.col("previous_status").isNull() | (F.col("previous_status") != F.col("status")))
             .select("sn", "fetched_at", "batch_id", "previous_status", "status"))

@@ -28,6 +28,9 @@ def build_session(app: str = "trialscope", master: str | None = None,
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
+         # Stored pages and export files are large rows; smaller Arrow batches
+         # keep the Python parsing step's memory per task bounded.
+         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
          .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
