@@ -87,3 +87,25 @@ def test_master_layout_by_name(spark):
     r = CL.conform_master_layout(CL.clean_trials(snaps)).first()
     assert r["sn"] == "7" and r["status"] == "모집중" and r["site_5"] == "4병원"
     assert r["views"] == "" and r["registered_on"] == "" and r["location"] == ""
+
+
+def test_layouts(spark):
+    sites = [{"name": f"{i}병원", "contact": None, "extra": None} for i in range(32)]
+    snaps = snapshot_rows(spark, [dict(sn="1", batch_id=1, title="모집중 제목", sponsor="가", sites=sites)])
+    clean = CL.clean_trials(snaps)
+    assert len(CL.conform_schema(clean, "daily").columns) == 24
+    full = CL.conform_schema(clean, "full")
+    assert len(full.columns) == 49 and full.first()["site_30"] == "29병원"
+    assert CL.conform_schema(clean, "brief").columns == ["sn", "title", "sponsor", "phase", "status"]
+
+
+def test_merge_keep_first_sources(spark):
+    from trialscope.operators.ingest import merge_keep_first
+
+    a = spark.createDataFrame([("1", "old", 0), ("2", "old", 1)], "sn string, v string, ordinal long")
+    b = spark.createDataFrame([("2", "new", 0), ("3", "new", 1), (None, "x", 2), (None, "y", 3)],
+                              "sn string, v string, ordinal long")
+    got = {r["sn"]: r["v"] for r in merge_keep_first([a, b]).collect()}
+    assert got == {"1": "old", "2": "old", "3": "new", None: "x"}
+    got = {r["sn"]: r["v"] for r in merge_keep_first([b, a]).collect()}
+    assert got == {"1": "old", "2": "new", "3": "new", None: "x"}

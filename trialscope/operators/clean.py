@@ -160,16 +160,17 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
         .withColumn("site_columns_dropped", (F.col("max_sites") * 2 + 1).cast("int")))
 
 
-def to_master_layout(clean: DataFrame) -> DataFrame:
-    """Clean rows in the 24-column all-string master layout, placed by name.
+def to_master_layout(clean: DataFrame, sites: int = 5) -> DataFrame:
+    """Clean rows in the all-string master layout, placed by name.
 
-    The key is trimmed, the first five site names fill ``site_1``..``site_5``,
-    and every NULL becomes "". Extra columns of the input (such as
-    ``fetched_at`` or ``batch_id``) are kept after the layout so callers can
-    order rows before dropping them.
+    The key is trimmed, the first ``sites`` site names fill ``site_1`` ...
+    (5 for the daily master, 30 for the full load), and every NULL becomes
+    "". Extra columns of the input (such as ``fetched_at`` or ``batch_id``)
+    are kept after the layout so callers can order rows before dropping them.
     """
+    layout = master_layout(sites)
     cols = []
-    for c in MASTER_COLUMNS:
+    for c in layout:
         if c == "sn":
             e = as_text(ustrip(F.col("sn")))
         elif c.startswith("site_"):
@@ -179,10 +180,31 @@ def to_master_layout(clean: DataFrame) -> DataFrame:
         else:
             e = F.lit("")
         cols.append(e.alias(c))
-    extra = [c for c in clean.columns if c not in MASTER_COLUMNS and c not in ("sites", "extras")]
+    extra = [c for c in clean.columns if c not in layout and c not in ("sites", "extras")]
     return clean.select(*cols, *extra)
 
 
+def master_layout(sites: int = 5) -> list[str]:
+    """Master column names with ``sites`` site columns (24 columns for 5, 49 for 30)."""
+    fields = [c for c in MASTER_COLUMNS if not c.startswith("site_") and c not in ("views", "registered_on")]
+    return fields + [f"site_{i}" for i in range(1, sites + 1)] + ["views", "registered_on"]
+
+
+# The brief layout: key, title, sponsor, phase and status only.
+BRIEF_COLUMNS = ["sn", "title", "sponsor", "phase", "status"]
+
+
+def conform_schema(clean: DataFrame, layout: str = "daily") -> DataFrame:
+    """Clean rows in a named layout: ``daily`` (24 columns), ``full`` (49) or ``brief`` (5)."""
+    if layout == "daily":
+        return to_master_layout(clean, 5).select(*master_layout(5))
+    if layout == "full":
+        return to_master_layout(clean, 30).select(*master_layout(30))
+    if layout == "brief":
+        return to_master_layout(clean, 0).select(*BRIEF_COLUMNS)
+    raise ValueError(f"unknown layout {layout!r}")
+
+
 def conform_master_layout(clean: DataFrame) -> DataFrame:
     """Clean rows projected into the 24-column master layout."""
     return to_master_layout(clean).select(*MASTER_COLUMNS)

@@ -144,17 +144,27 @@ def backfill(master: DataFrame, clean: DataFrame, requested: DataFrame) -> DataF
     return _nulls_as_empty(current.unionByName(found))
 
 
+def union_snapshots(dfs: list[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; a column absent from an input is NULL there.
+
+    Each input's position in the list becomes ``source_rank``, so later
+    merges can prefer earlier sources.
+    """
+    ranked = [d.withColumn("source_rank", F.lit(i)) for i, d in enumerate(dfs)]
+    out = ranked[0]
+    for d in ranked[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
 def merge_keep_first(dfs: list[DataFrame], key: str = "sn") -> DataFrame:
     """Bag union by column name, then one row per key from the earliest source, earliest row.
 
     Each input needs an ``ordinal`` (row position); sources rank in list order.
     Missing keys (NULL) collapse to one row.
     """
-    ranked = [d.withColumn("source_rank", F.lit(i)) for i, d in enumerate(dfs)]
-    allrows = ranked[0]
-    for d in ranked[1:]:
-        allrows = allrows.unionByName(d, allowMissingColumns=True)
-    cols = [c for c in allrows.columns]
+    allrows = union_snapshots(dfs)
+    cols = list(allrows.columns)
     row = F.struct(*[F.col(c) for c in cols])
     order = F.struct(F.col("source_rank"), F.col("ordinal"))
     return allrows.groupBy(key).agg(F.min_by(row, order).alias("_r")).select("_r.*")

@@ -65,3 +65,11 @@ def with_stored_order(df: DataFrame) -> DataFrame:
 def scan_master_ordered(spark: SparkSession, root: str) -> DataFrame:
     """The master table with its stored-order columns."""
     return with_stored_order(scan_master(spark, root))
+
+
+def ensure_columns(df: DataFrame, expected: list[str]) -> DataFrame:
+    """``df`` unchanged when it holds every expected column; otherwise an error naming the absent ones."""
+    absent = [c for c in expected if c not in df.columns]
+    if absent:
+        raise ValueError(f"table lacks expected columns: {', '.join(absent)}")
+    return df
