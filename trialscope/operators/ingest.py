@@ -81,10 +81,16 @@ def master_rows_for_load(clean: DataFrame) -> DataFrame:
 
 def rows_to_append(clean: DataFrame, master: DataFrame) -> DataFrame:
     """Master rows to append: one per new key, the first fetched clean row of it."""
-    # Pick one row per key first: the aggregation reduces repeated keys map-side,
-    # so the anti join sees one row per key however often a trial was fetched.
-    firsts = first_fetched_per_key(master_rows_for_load(clean))
-    return firsts.join(trimmed_keys(master), "sn", "left_anti").select(*MASTER_COLUMNS)
+    # One row per increment key first (reduced map-side, so a trial fetched
+    # many times is one row). Then the master's keys are semi-joined with the
+    # increment's keys: the increment side is the build side, which adaptive
+    # execution broadcasts when it measures it small, so the master's keys are
+    # filtered where they are read instead of being shuffled. The known keys
+    # found are at most the increment's keys.
+    laid = master_rows_for_load(clean)
+    firsts = first_fetched_per_key(laid)
+    known = trimmed_keys(master).join(laid.select("sn").distinct(), "sn", "left_semi")
+    return firsts.join(known, "sn", "left_anti").select(*MASTER_COLUMNS)
 
 
 def first_stored_per_key(master: DataFrame) -> DataFrame:
@@ -137,9 +143,11 @@ def reconcile_ids(requested: DataFrame, fetched: DataFrame) -> DataFrame:
 def backfill(master: DataFrame, clean: DataFrame, requested: DataFrame) -> DataFrame:
     """Master plus the first fetched clean row of each requested key; existing rows always win."""
     current = first_stored_per_key(master)
-    firsts = first_fetched_per_key(master_rows_for_load(clean)).select(*MASTER_COLUMNS)
-    found = (firsts.withColumn("sn_num", sn_as_int(F.col("sn")))
-             .join(requested, "sn_num", "left_semi").drop("sn_num"))
+    # The request list has one row per ID, so the semi join cannot fan out;
+    # filtering first leaves only requested keys for the pick.
+    laid = master_rows_for_load(clean).withColumn("sn_num", sn_as_int(F.col("sn")))
+    wanted = laid.join(requested, "sn_num", "left_semi").drop("sn_num")
+    found = first_fetched_per_key(wanted).select(*MASTER_COLUMNS)
     found = found.join(current.select("sn"), "sn", "left_anti")
     return _nulls_as_empty(current.unionByName(found))
 
