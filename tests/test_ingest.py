@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tests.helpers import master_rows, snapshot_rows
 from trialscope.operators import clean as CL
 from trialscope.operators import ingest as IN
@@ -107,4 +105,3 @@ def test_export_order(spark, sf_small, tmp_path):
     assert nums == sorted(nums)
     parts = sorted((tmp_path / "export" / "csv").glob("part-*.csv"))
     assert parts[0].read_bytes().startswith(b"sn,status,title,")
-    assert F is not None

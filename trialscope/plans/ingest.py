@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope import rules
-from trialscope.functions import WS_CLASS, sn_as_int, ustrip
+from trialscope.functions import WS_CLASS, sn_as_int
 from trialscope.functions.sqltext import MASTER_LIST, numeric_key, utrim
 from trialscope.functions.ordering import number_rows
 from trialscope.operators import clean as CL
