@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.session import checkpointable
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` sorted by ``order`` with a dense 1-based ``name`` column in that order."""
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    frozen = sorted_rows.checkpoint(eager=True)
+    frozen = checkpointable(sorted_rows).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

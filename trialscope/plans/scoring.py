@@ -17,7 +17,7 @@ from trialscope.functions import WS_CLASS
 from trialscope.functions.sqltext import any_contains, text, utrim
 from trialscope.operators import score as S
 from trialscope.operators import shortlist as SL
-from trialscope.session import new_work_dir
+from trialscope.session import checkpointable, new_work_dir
 from trialscope.sources.sinks import export_csv, export_json
 from trialscope.sources.tables import scan_master
 
@@ -142,7 +142,7 @@ def selection_report(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N)
     """
     master = _master(spark, root)
     cands = SL.candidates(master, AS_OF)
-    short = SL.diversified_top_n(cands, n).checkpoint(eager=True)
+    short = checkpointable(SL.diversified_top_n(cands, n)).checkpoint(eager=True)
     return SL.selection_report(master, cands, short, n)
 
 

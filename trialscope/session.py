@@ -37,21 +37,37 @@ def build_session(app: str = "trialscope", master: str | None = None,
     return b.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared work folder; a local session without one gets its own."""
-    found = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """The shared work folder named by ``spark.checkpoint.dir``.
+
+    Only a local session without that setting gets a private folder (one per
+    application, made once), which is what tests and single-machine runs
+    need; a cluster session without it is an error.
+    """
+    sc = spark.sparkContext
+    found = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_DIRS.get(sc.applicationId)
     if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(f"{found.rstrip('/')}/lineage")
         return found.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for job output")
     path = tempfile.mkdtemp(prefix="trialscope-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "lineage"))
+    _LOCAL_DIRS[sc.applicationId] = path
+    sc.setCheckpointDir(os.path.join(path, "lineage"))
     return path
 
 
+def checkpointable(df: DataFrame) -> DataFrame:
+    """``df`` after making sure reliable checkpoints have the shared folder to go to."""
+    shared_dir(df.sparkSession)
+    return df
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work folder for one job run."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
