@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope import rules
-from trialscope.functions import is_blank, ustrip
+from trialscope.functions import is_blank, sn_as_int, ustrip
 from trialscope.functions.sqltext import numeric_key, utrim
 from trialscope.operators import coverage as C
 from trialscope.operators import screen
@@ -14,6 +16,7 @@ from trialscope.plans import screening as screening_sql
 from trialscope.session import new_work_dir
 from trialscope.sources.sinks import export_json
 from trialscope.sources.tables import fetch_log, scan_master
+from trialscope.sources.tables import snapshots as read_snapshots
 
 
 def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -210,3 +213,31 @@ FULL_CRAWL_FRONTIER_SQL = (
     "SELECT n AS sn_num, " + _URL.format(base=rules.DETAIL_URL) + " AS url FROM "
     "(SELECT unnest(generate_series(y * 100000 + 1, y * 100000 + 99999)) AS n FROM (SELECT unnest([2021, 2022]) "
     f"AS y)) WHERE n NOT IN (SELECT n FROM {_KEYS})")
+
+
+def crawl_freshness(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2025, 9, 15)) -> DataFrame:
+    """Per key year, how fresh the crawl's view of each trial is.
+
+    For every trimmed numeric key, its latest snapshot time; then per key
+    year: trials seen, the oldest and newest of those latest fetches, and
+    the mean and maximum age in whole days at ``as_of``. Years whose trials
+    were last seen long ago are the ones a refresh crawl should revisit
+    first. Both steps are aggregations, reduced map-side.
+    """
+    snaps = read_snapshots(spark, root)
+    latest = (snaps.select(sn_as_int(F.col("sn")).alias("sn_num"), "fetched_at")
+              .filter(F.col("sn_num").isNotNull())
+              .groupBy("sn_num").agg(F.max("fetched_at").alias("latest")))
+    age = F.datediff(F.lit(as_of.date()), F.to_date("latest"))
+    return (latest.groupBy(C.key_year(F.col("sn_num")).alias("year"))
+            .agg(F.count(F.lit(1)).alias("trials"), F.min("latest").alias("oldest_latest"),
+                 F.max("latest").alias("newest_latest"), F.avg(age).alias("mean_age_days"),
+                 F.max(age).alias("max_age_days")))
+
+
+CRAWL_FRESHNESS_SQL = (
+    "SELECT TRY_CAST(substr(n::VARCHAR, 1, 4) AS INTEGER) AS year, count(*) AS trials, min(latest) AS "
+    "oldest_latest, max(latest) AS newest_latest, avg(date_diff('day', latest::DATE, DATE '2025-09-15')) AS "
+    "mean_age_days, max(date_diff('day', latest::DATE, DATE '2025-09-15')) AS max_age_days FROM "
+    f"(SELECT {numeric_key('sn')} AS n, max(fetched_at) AS latest FROM trial_snapshots WHERE {numeric_key('sn')} "
+    "IS NOT NULL GROUP BY 1) GROUP BY 1")
