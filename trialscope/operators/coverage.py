@@ -89,11 +89,14 @@ def largest_gaps(gaps: DataFrame, k: int = 10) -> DataFrame:
 
 def gap_summary(master: DataFrame) -> DataFrame:
     """Keys held (repeats counted), range, number of gaps and IDs missing."""
-    keys = numeric_keys(master).agg(F.count(F.lit(1)).alias("key_count"),
-                                    F.min("sn_num").alias("min_key"), F.max("sn_num").alias("max_key"))
-    gaps = id_gaps(master).agg(F.count(F.lit(1)).alias("gap_count"),
-                               F.coalesce(F.sum("missing_count"), F.lit(0)).cast("bigint").alias("missing_total"))
-    return keys.crossJoin(gaps).select("key_count", "min_key", "max_key", "gap_count", "missing_total")
+    # Keys and gaps go through one aggregation as a tagged union, one pass.
+    keys = numeric_keys(master).select("sn_num", F.lit(None).cast("bigint").alias("missing_count"))
+    gaps = id_gaps(master).select(F.lit(None).cast("bigint").alias("sn_num"), "missing_count")
+    both = keys.unionByName(gaps)
+    return both.agg(
+        F.count("sn_num").alias("key_count"), F.min("sn_num").alias("min_key"), F.max("sn_num").alias("max_key"),
+        F.count("missing_count").alias("gap_count"),
+        F.coalesce(F.sum("missing_count"), F.lit(0)).cast("bigint").alias("missing_total"))
 
 
 def _year_gaps(master: DataFrame) -> DataFrame:
