@@ -109,3 +109,10 @@ def test_merge_keep_first_sources(spark):
     assert got == {"1": "old", "2": "old", "3": "new", None: "x"}
     got = {r["sn"]: r["v"] for r in merge_keep_first([b, a]).collect()}
     assert got == {"1": "old", "2": "new", "3": "new", None: "x"}
+
+
+def test_iso_range_option(spark):
+    snaps = snapshot_rows(spark, [dict(sn="1", period="2024-03 ~ 2025-06"), dict(sn="2", period="2024.03.15 - 2025.06.30"),
+                                  dict(sn="3", period="2025년 01월 ~ 2026년 06월")])
+    got = {r["sn"]: (r["start_month"], r["end_month"]) for r in CL.split_period(snaps, iso_ranges=True).collect()}
+    assert got == {"1": ("2024-03", "2025-06"), "2": ("2024-03", "2025-06"), "3": ("2025-01", "2026-06")}

@@ -33,6 +33,9 @@ YEAR_MONTH = rf"^([0-9]{{4}})[-./]{_MONTH}$"
 KOREAN_YEAR_MONTH = rf"([0-9]{{4}}){WS_CLASS}*년{WS_CLASS}*([0-9]{{1,2}}){WS_CLASS}*월"
 KOREAN_YEAR = rf"([0-9]{{4}}){WS_CLASS}*년"
 PERIOD_SEPARATOR = rf"{WS_CLASS}*[~\-–]{WS_CLASS}*"
+# Range separators that never occur inside a month: a tilde or en dash, or a
+# hyphen with white space on both sides.
+RANGE_SEPARATOR = rf"{WS_CLASS}*[~–]{WS_CLASS}*|{WS_CLASS}+-{WS_CLASS}+"
 
 
 def month_text(piece: Column) -> Column:
@@ -78,16 +81,22 @@ def end_month(period: Column) -> Column:
 
 
 def with_months(df: DataFrame, period: str = "period", start: str = "start_month",
-                end: str = "end_month") -> DataFrame:
+                end: str = "end_month", iso_ranges: bool = False) -> DataFrame:
     """Add start and end month columns parsed from ``period``.
 
     The period is split once into a helper column of its first two pieces,
     and both months are parsed from that column in a second projection, so
     the split is not repeated for every rule that inspects a piece.
+
+    By default every hyphen splits, so ``2024-03 ~ 2025-06`` gives ``2024``
+    and NULL (the long-standing reading). ``iso_ranges`` splits only on
+    separators that cannot sit inside a month, giving ``2024-03`` and
+    ``2025-06``.
     """
     s = ustrip(F.col(period))
     blank = s.isNull() | (s == "")
-    pieces = F.when(~blank, F.slice(F.split(s, PERIOD_SEPARATOR), 1, 2))
+    sep = RANGE_SEPARATOR if iso_ranges else PERIOD_SEPARATOR
+    pieces = F.when(~blank, F.slice(F.split(s, sep), 1, 2))
     staged = df.withColumn("_pieces", pieces)
     none = F.lit(None).cast("string")
     return staged.withColumns({

@@ -50,9 +50,9 @@ def split_status_title(df: DataFrame) -> DataFrame:
                            "title": title_without_status(F.col("title"))})
 
 
-def split_period(df: DataFrame) -> DataFrame:
-    """Add ``start_month`` and ``end_month`` parsed from ``period``."""
-    return with_months(df)
+def split_period(df: DataFrame, iso_ranges: bool = False) -> DataFrame:
+    """Add ``start_month`` and ``end_month`` parsed from ``period`` (see ``with_months``)."""
+    return with_months(df, iso_ranges=iso_ranges)
 
 
 def site_name(name: Column) -> Column:

@@ -129,10 +129,19 @@ def target_count_expr() -> Column:
 
 
 @cache
-def pressure_expr() -> Column:
-    """B: 5 + clamp(target / months, 0, 10) / 10 * 20, months 24 when unparsed or <= 0."""
+def pressure_expr(target: str = "total") -> Column:
+    """B: 5 + clamp(target / months, 0, 10) / 10 * 20, months 24 when unparsed or <= 0.
+
+    ``target="total"`` reads the whole target text as the subject count, so
+    ``300(40)`` counts 0, as the registry's scoring always has;
+    ``target="domestic"`` uses the planned domestic enrolment instead (the
+    number in parentheses), the reading the premium screen uses.
+    """
+    from trialscope.operators.screen import domestic_target_expr
+
     months = F.col("period_months")
-    rate = target_count_expr() / F.when(months <= 0, F.lit(24.0)).otherwise(months.cast("double"))
+    subjects = target_count_expr() if target == "total" else domestic_target_expr().cast("double")
+    rate = subjects / F.when(months <= 0, F.lit(24.0)).otherwise(months.cast("double"))
     clamped = F.greatest(F.lit(0.0), F.least(F.lit(10.0), rate))
     return F.coalesce(F.rint(F.lit(5.0) + (clamped / F.lit(10.0)) * F.lit(20.0)), F.lit(5.0)).cast("int")
 
@@ -290,18 +299,20 @@ SCORE_COLUMNS = ["A", "B", "C", "D", "total_score", "total_score_adjusted", "war
 
 
 def score_trials(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, mode: str = "auto",
-                 adjust: bool = True) -> DataFrame:
+                 adjust: bool = True, target: str = "total") -> DataFrame:
     """Append A-D, both totals, warnings and mode to every row.
 
     Recruited and ended trials score 0 throughout but keep warnings and mode.
     The period helper columns are dropped again; input columns are kept.
+    ``target`` picks how the pressure score reads the target (see
+    ``pressure_expr``).
     """
     closed = _status().isin(*rules.CLOSED_STATUSES)
     zero_i = F.lit(0).cast("int")
     base = period_bounds(df)
     parts = {
         "A": F.when(closed, zero_i).otherwise(importance_expr()),
-        "B": F.when(closed, zero_i).otherwise(pressure_expr()),
+        "B": F.when(closed, zero_i).otherwise(pressure_expr(target)),
         "C": F.when(closed, zero_i).otherwise(difficulty_expr()),
         "D": F.when(closed, zero_i).otherwise(timing_expr(as_of)),
         "warnings": warnings_expr(as_of),
