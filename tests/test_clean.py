@@ -116,3 +116,16 @@ def test_iso_range_option(spark):
                                   dict(sn="3", period="2025년 01월 ~ 2026년 06월")])
     got = {r["sn"]: (r["start_month"], r["end_month"]) for r in CL.split_period(snaps, iso_ranges=True).collect()}
     assert got == {"1": ("2024-03", "2025-06"), "2": ("2024-03", "2025-06"), "3": ("2025-01", "2026-06")}
+
+
+def test_normalize_sites_and_expected_columns(spark):
+    import pytest
+
+    from trialscope.sources.tables import ensure_columns
+
+    snaps = snapshot_rows(spark, [dict(sn="1", sites=[{"name": " '가나병원 내과' ", "contact": "x", "extra": None},
+                                                      {"name": None, "contact": None, "extra": None}])])
+    assert CL.normalize_sites(snaps).first()["sites"] == ["가나병원", None]
+    assert ensure_columns(snaps, ["sn", "sites"]) is snaps
+    with pytest.raises(ValueError, match="views"):
+        ensure_columns(snaps, ["sn", "views"])
