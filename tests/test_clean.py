@@ -1,5 +1,7 @@
 """Cleaning of crawled rows on hand-worked cases."""
 
+# Titles, sponsors, sites and periods below are made up for the test.
+
 from __future__ import annotations
 
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """Keyed merges, master loads and lead views."""
 
+# Trial rows and contact statuses below are made up for the test.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Lead-list screens on hand-worked cases."""
 
+# Trial rows below are made up for the test.
+
 from __future__ import annotations
 
 from tests.helpers import master_rows
