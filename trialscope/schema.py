@@ -19,8 +19,6 @@ MASTER_COLUMNS: list[str] = [
     "views", "registered_on",
 ]
 
-MASTER_SITE_COLUMNS: list[str] = [f"site_{i}" for i in range(1, 6)]
-
 # Trial fields a crawled snapshot carries besides key, batch, time and sites.
 SNAPSHOT_FIELDS: list[str] = [
     "status", "title", "sponsor", "location", "disease_group", "disease", "phase",
@@ -81,12 +79,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Lead-list layout: the view label and contact status lead, the master
-# columns follow, and the two derived premium columns close the row.
-LEAD_VIEW_COLUMNS: list[str] = (
-    ["view", "contact_status"] + MASTER_COLUMNS + ["domestic_target", "duration_months"]
-)
-
 # The three lead lists the screening publishes.
 VIEW_NAMES: list[str] = ["premium", "recruiting", "approved"]
 
