@@ -107,3 +107,30 @@ def test_export_order(spark, sf_small, tmp_path):
     assert nums == sorted(nums)
     parts = sorted((tmp_path / "export" / "csv").glob("part-*.csv"))
     assert parts[0].read_bytes().startswith(b"sn,status,title,")
+
+
+def test_load_fails_without_master_and_writes_nothing(spark, sf_small, tmp_path):
+    import pytest
+
+    from trialscope.plans import ingest
+    from trialscope.sources.sinks import path_exists
+
+    append_to = str(tmp_path / "appended")
+    clean = CL.clean_trials(snapshot_rows(spark, [dict(sn="1", batch_id=1, fetched_at=T0, title="모집중 a",
+                                                       sponsor="가")]))
+    with pytest.raises(Exception):
+        ingest.load_new_trials(spark, clean, [str(tmp_path / "no_such_master")], append_to)
+    assert not path_exists(spark, append_to)
+
+
+def test_empty_view_is_published_empty(spark, tmp_path):
+    from trialscope.plans import ingest
+
+    # No row passes the premium screens, so the premium view is empty.
+    master = master_rows(spark, [dict(sn="1", status="모집중", phase="1상"), dict(sn="2", status="승인완료")])
+    contacts = spark.createDataFrame([("premium", "9", "컨택중", 1)],
+                                     "view string, sn string, contact_status string, ordinal long")
+    version = ingest.publish_views(spark, master, contacts, str(tmp_path))
+    assert spark.read.parquet(f"{version}-by_view/premium").count() == 0
+    assert spark.read.parquet(f"{version}-by_view/recruiting").count() == 1
+    assert spark.read.parquet(f"{version}-by_view/approved").count() == 1
