@@ -22,7 +22,7 @@ from trialscope.operators import clean as CL
 from trialscope.operators import ingest as IN
 from trialscope.plans import coverage, screening
 from trialscope.schema import MASTER_COLUMNS, SCHEMAS, VIEW_NAMES
-from trialscope.session import new_work_dir
+from trialscope.session import new_work_dir, spread_for_cpu
 from trialscope.sources.sinks import append_rows, count_rows, export_csv, export_json, snapshot_table
 from trialscope.sources.tables import contacts, scan_master, scan_master_ordered, snapshots, table_path
 
@@ -60,7 +60,7 @@ def clean_trial_snapshots(spark: SparkSession, root: str, out_dir: str | None =
     """Clean every crawled row once, write the clean table and report the counts."""
     out = out_dir or new_work_dir(spark, "clean_trial_snapshots")
     raw = snapshots(spark, root)
-    CL.clean_output(CL.clean_trials(raw)).write.mode("errorifexists").parquet(f"{out}/clean")
+    CL.clean_output(CL.clean_trials(spread_for_cpu(raw))).write.mode("errorifexists").parquet(f"{out}/clean")
     report = CL.cleaning_report(raw)
     export_json(report.coalesce(1), f"{out}/report")
     log.info("cleaning report: %s", report.first().asDict())
@@ -89,7 +89,7 @@ def clean_increment(spark: SparkSession, root: str, work: str) -> DataFrame:
     table, so the cleaning runs once and lineage stops here.
     """
     path = f"{work}/clean_increment"
-    CL.clean_trials(snapshots(spark, root)).write.mode("errorifexists").parquet(path)
+    CL.clean_trials(spread_for_cpu(snapshots(spark, root))).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
