@@ -134,3 +134,16 @@ def test_empty_view_is_published_empty(spark, tmp_path):
     assert spark.read.parquet(f"{version}-by_view/premium").count() == 0
     assert spark.read.parquet(f"{version}-by_view/recruiting").count() == 1
     assert spark.read.parquet(f"{version}-by_view/approved").count() == 1
+
+
+def test_export_parts_follow_key_order(spark, sf_mid, tmp_path):
+    import csv as pycsv
+
+    from trialscope.plans import ingest
+
+    out = ingest.export_master_csv(spark, sf_mid, str(tmp_path / "export"))
+    keys = []
+    for part in sorted((tmp_path / "export" / "csv").glob("part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            keys += [row["sn"] for row in pycsv.DictReader(fh)]
+    assert keys == [r["sn"] for r in out.orderBy("position").collect()]

@@ -254,9 +254,12 @@ def export_master_csv(spark: SparkSession, root: str, out_dir: str | None = None
     filled = m.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in MASTER_COLUMNS], "_file", "_row")
     numbered = number_rows(filled, order).select("position", *MASTER_COLUMNS)
     numbered.write.mode("errorifexists").parquet(f"{out}/numbered")
-    result = spark.read.parquet(f"{out}/numbered")
-    export_csv(result.orderBy("position").select(*MASTER_COLUMNS), f"{out}/csv", bom=False)
-    return result
+    # The numbered rows keep the range-partitioned order of the sort (partition
+    # i holds positions before partition i + 1), so sorting within partitions
+    # is enough for part files that read in key order; no second global sort.
+    in_order = numbered.sortWithinPartitions("position").select(*MASTER_COLUMNS)
+    export_csv(in_order, f"{out}/csv", bom=False)
+    return spark.read.parquet(f"{out}/numbered")
 
 
 # ------------------------------------------------------------ reference SQL
