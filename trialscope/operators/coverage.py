@@ -248,30 +248,56 @@ def miss_run_cutoff(log: DataFrame, daily_run: int = rules.DAILY_MISS_RUN,
     consecutive misses; full runs apply ``full_run`` per key year; backfill
     runs never stop. Skips neither extend nor reset a run.
 
-    The length of the current miss run is the misses so far minus the misses
-    seen at the last hit, both running sums over one window, so the whole
-    rule is a single shuffle by run (and year).
+    Every ordered step works on one run's IDs of one key year (at most
+    99,999), however large a single run is. Within a year the current miss
+    run is the misses so far minus the misses seen at the last hit (running
+    sums over one window). A daily run continues across years, so each
+    year's first IDs also carry the misses that ended the years before it;
+    that carry comes from a table of one row per run and year.
     """
     per_id = (log.groupBy("run_id", "mode", "sn_num")
               .agg(F.max(F.col("outcome") == "hit").alias("hit"),
                    F.max(F.col("outcome") == "miss").alias("miss")))
     # Runs without a stop rule keep every hit; only the others need the ordered scan.
     unbounded = per_id.filter(~F.col("mode").isin("daily", "full") & F.col("hit")).select("run_id", "sn_num", "mode")
-    per_id = per_id.filter(F.col("mode").isin("daily", "full"))
-    per_id = per_id.withColumn("seg", F.when(F.col("mode") == "full", key_year(F.col("sn_num")))
-                               .otherwise(F.lit(0)))
-    k = (F.when(F.col("mode") == "daily", F.lit(daily_run))
-         .when(F.col("mode") == "full", F.lit(full_run)))
-    is_miss = (~F.col("hit") & F.col("miss")).cast("int")
-    w = (Window.partitionBy("run_id", "mode", "seg").orderBy("sn_num")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = Window.partitionBy("run_id", "mode", "seg")
-    misses = F.sum(is_miss).over(w)
-    runs = per_id.withColumn("misses", misses)
+    ids = (per_id.filter(F.col("mode").isin("daily", "full"))
+           .withColumns({"seg": key_year(F.col("sn_num")),
+                         "is_miss": (~F.col("hit") & F.col("miss")).cast("int")}))
+    segment = ["run_id", "mode", "seg"]
+    w = Window.partitionBy(*segment).orderBy("sn_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = ids.withColumn("misses", F.sum("is_miss").over(w))
     runs = runs.withColumn("at_hit", F.max(F.when(F.col("hit"), F.col("misses"))).over(w))
-    runs = runs.withColumn("run_len", F.col("misses") - F.coalesce(F.col("at_hit"), F.lit(0)))
-    stop = F.min(F.when(k.isNotNull() & (is_miss == 1) & (F.col("run_len") >= k), F.col("sn_num"))).over(whole)
-    stopped = (runs.withColumn("stop", stop)
-               .filter(F.col("hit") & (F.col("stop").isNull() | (F.col("sn_num") < F.col("stop"))))
+
+    # One row per run and year: misses in the year, and the misses after its last hit.
+    segs = runs.groupBy(*segment).agg(
+        F.max("misses").alias("total"),
+        F.max(F.when(F.col("hit"), F.col("misses"))).alias("last_hit_misses"))
+    segs = segs.withColumn("trailing", F.col("total") - F.coalesce(F.col("last_hit_misses"), F.lit(0)))
+    before = (Window.partitionBy("run_id", "mode").orderBy("seg")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    seen_before = F.coalesce(F.sum("total").over(before), F.lit(0))
+    last_hit = F.last(F.when(F.col("last_hit_misses").isNotNull(),
+                             F.struct(F.sum("total").over(Window.partitionBy("run_id", "mode").orderBy("seg")
+                                                          .rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)).alias("upto"),
+                                      F.col("trailing").alias("trailing"))), ignorenulls=True).over(before)
+    segs = segs.withColumns({"_seen": seen_before, "_last": last_hit})
+    carry = F.coalesce(F.col("_last.trailing") + (F.col("_seen") - F.col("_last.upto")), F.col("_seen"))
+    segs = segs.select(*segment, F.when(F.col("mode") == "daily", carry).otherwise(F.lit(0)).alias("carry"))
+
+    local = F.col("misses") - F.coalesce(F.col("at_hit"), F.lit(0))
+    run_len = local + F.when(F.col("at_hit").isNull(), F.col("carry")).otherwise(F.lit(0))
+    k = F.when(F.col("mode") == "daily", F.lit(daily_run)).otherwise(F.lit(full_run))
+    with_len = runs.join(segs, segment).withColumn("run_len", run_len)
+    seg_stop = (with_len.filter((F.col("is_miss") == 1) & (F.col("run_len") >= k))
+                .groupBy(*segment).agg(F.min("sn_num").alias("seg_stop")))
+    # A daily run stops once for the whole run; a full run stops per year.
+    run_stop = (seg_stop.filter(F.col("mode") == "daily").groupBy("run_id", "mode")
+                .agg(F.min("seg_stop").alias("run_stop")))
+    stopped = (with_len.filter(F.col("hit"))
+               .join(seg_stop, segment, "left")
+               .join(run_stop, ["run_id", "mode"], "left")
+               .withColumn("stop", F.when(F.col("mode") == "daily", F.col("run_stop")).otherwise(F.col("seg_stop")))
+               .filter(F.col("stop").isNull() | (F.col("sn_num") < F.col("stop")))
                .select("run_id", "sn_num", "mode"))
     return stopped.unionByName(unbounded)
