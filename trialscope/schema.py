@@ -1,7 +1,7 @@
 """Column layouts of the registry tables.
 
 The master table and the lead lists are all-string tables whose column order is
-part of their contract with the people who read them, so the layouts are kept
+something the people who read them rely on, so the layouts are kept
 here as ordered name lists and every projection goes through them by name.
 """
 
