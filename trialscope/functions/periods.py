@@ -68,12 +68,14 @@ def period_pieces(period: Column) -> Column:
 
 
 def start_month(period: Column) -> Column:
+    """Start month of a period column (first piece), NULL when blank."""
     s = ustrip(period)
     return F.when(s.isNull() | (s == ""), F.lit(None).cast("string")).otherwise(
         month_text(F.get(period_pieces(period), 0)))
 
 
 def end_month(period: Column) -> Column:
+    """End month of a period column (second piece), NULL when absent."""
     s = ustrip(period)
     pieces = period_pieces(period)
     return F.when(s.isNull() | (s == "") | (F.size(pieces) < 2), F.lit(None).cast("string")).otherwise(

@@ -217,18 +217,22 @@ def _with_period(df: DataFrame) -> DataFrame:
 
 
 def score_importance(df: DataFrame) -> DataFrame:
+    """Add importance score ``A``."""
     return df.withColumn("A", importance_expr())
 
 
 def score_pressure(df: DataFrame) -> DataFrame:
+    """Add pressure score ``B`` (and the period columns it needs)."""
     return _with_period(df).withColumn("B", pressure_expr())
 
 
 def score_difficulty(df: DataFrame) -> DataFrame:
+    """Add difficulty score ``C``."""
     return df.withColumn("C", difficulty_expr())
 
 
 def score_timing(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Add timing score ``D`` (and the period columns it needs)."""
     return _with_period(df).withColumn("D", timing_expr(as_of))
 
 
@@ -367,6 +371,7 @@ def category_expr(precedence: str = "last") -> Column:
 
 
 def categorize_diseases(df: DataFrame, precedence: str = "last") -> DataFrame:
+    """Add ``disease_category``."""
     return df.withColumn("disease_category", category_expr(precedence))
 
 

@@ -31,6 +31,7 @@ def active_trials(df: DataFrame) -> DataFrame:
 
 @cache
 def healthy_volunteer_expr() -> Column:
+    """True for healthy-volunteer, bioequivalence or pharmacokinetic trials."""
     text = F.lower(F.concat(ustrip(as_text("title")), F.lit(" "), ustrip(as_text("disease"))))
     # Trimming cannot change whether a marker without outer spaces is contained.
     phase = F.upper(as_text("phase"))
@@ -42,6 +43,7 @@ def healthy_volunteer_expr() -> Column:
 def investigator_led_expr() -> Column:
     # Markers have no outer spaces, so containment in the raw text equals
     # containment in the trimmed text.
+    """True for investigator- or hospital-led trials."""
     return (_any_contains(as_text("phase"), rules.INVESTIGATOR_MARKERS)
             | _any_contains(as_text("title"), rules.INVESTIGATOR_MARKERS)
             | _any_contains(as_text("sponsor"), rules.INSTITUTION_SPONSOR_WORDS))
@@ -52,6 +54,7 @@ PHASE2_PLUS_PATTERN = "(?i)(?:" + "|".join(re.escape(s) for s in rules.PHASE2_PL
 
 @cache
 def phase2_plus_expr() -> Column:
+    """True when the phase names phase 2 or later (blank is false)."""
     phase = ustrip(as_text("phase"))
     return (phase != "") & phase.rlike(PHASE2_PLUS_PATTERN)
 
@@ -81,22 +84,27 @@ def duration_months_expr() -> Column:
 
 
 def flag_healthy_volunteer(df: DataFrame) -> DataFrame:
+    """Add ``healthy_volunteer``."""
     return df.withColumn("healthy_volunteer", healthy_volunteer_expr())
 
 
 def flag_investigator_led(df: DataFrame) -> DataFrame:
+    """Add ``investigator_led``."""
     return df.withColumn("investigator_led", investigator_led_expr())
 
 
 def flag_phase2_plus(df: DataFrame) -> DataFrame:
+    """Add ``phase2_plus``."""
     return df.withColumn("phase2_plus", phase2_plus_expr())
 
 
 def domestic_enrollment(df: DataFrame) -> DataFrame:
+    """Add ``domestic_target``."""
     return df.withColumn("domestic_target", domestic_target_expr())
 
 
 def study_duration(df: DataFrame) -> DataFrame:
+    """Add ``duration_months``."""
     return df.withColumn("duration_months", duration_months_expr())
 
 

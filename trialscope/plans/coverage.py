@@ -20,14 +20,17 @@ from trialscope.sources.tables import snapshots as read_snapshots
 
 
 def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The set of trimmed, non-blank keys the master holds."""
     return C.distinct_keys(scan_master(spark, root))
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """The largest numeric master key and the resume point ten below it."""
     return C.high_water_mark(scan_master(spark, root))
 
 
 def id_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every gap between neighbouring numeric master keys, year boundaries included."""
     return C.id_gaps(scan_master(spark, root))
 
 
@@ -44,46 +47,56 @@ def id_gap_audit(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 def largest_gaps(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` widest gaps of the master's key sequence, ranked."""
     return C.largest_gaps(C.id_gaps(scan_master(spark, root)), k)
 
 
 def gap_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Keys held, key range, number of gaps and IDs missing, in one row."""
     return C.gap_summary(scan_master(spark, root))
 
 
 def year_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per key year: keys held against the key range and the first gaps inside it."""
     return C.year_coverage(scan_master(spark, root))
 
 
 def missing_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every ID missing inside a year's observed key range: the backfill request list."""
     return C.missing_ids(scan_master(spark, root))
 
 
 def latest_keys(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten largest distinct numeric keys, shown in ascending order."""
     return C.latest_keys(scan_master(spark, root), k)
 
 
 def duplicate_master_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed keys stored more than once, with copies and distinct versions."""
     return C.duplicate_master_keys(scan_master(spark, root))
 
 
 def plan_fetch_frontier(spark: SparkSession, root: str, last_year: int = 2025,
                         base_url: str = rules.DETAIL_URL) -> DataFrame:
+    """IDs the next incremental crawl requests, from just below the high-water mark."""
     return C.fetch_frontier_since(scan_master(spark, root), last_year, base_url)
 
 
 def full_crawl_frontier(spark: SparkSession, root: str, years: list[int] | None = None,
                         refresh_years: list[int] | None = None,
                         base_url: str = rules.DETAIL_URL) -> DataFrame:
+    """IDs a full crawl of ``years`` requests, known trials skipped unless refreshed."""
     return C.full_crawl_frontier(spark, scan_master(spark, root), years or [2021, 2022],
                                  refresh_years, base_url)
 
 
 def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Hit, miss and skip counts per key year with running totals (identical rows once)."""
     return C.fetch_outcomes(fetch_log(spark, root))
 
 
 def fetch_cutoff_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Hits each logged crawl fetched before its consecutive-miss stop rule fired."""
     return C.miss_run_cutoff(fetch_log(spark, root))
 
 

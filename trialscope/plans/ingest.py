@@ -34,14 +34,17 @@ SNAPSHOT_KEYS = ["sn", "batch_id", "fetched_at"]
 
 
 def split_period(spark: SparkSession, root: str) -> DataFrame:
+    """Start and end months parsed from each crawled row's period."""
     return CL.split_period(snapshots(spark, root)).select(*SNAPSHOT_KEYS, "period", "start_month", "end_month")
 
 
 def split_status_title(spark: SparkSession, root: str) -> DataFrame:
+    """The status word moved out of each crawled title."""
     return CL.split_status_title(snapshots(spark, root)).select(*SNAPSHOT_KEYS, "status", "title")
 
 
 def normalize_site_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each crawled site name shortened to its hospital or clinic, one row per site."""
     s = snapshots(spark, root)
     return (s.select(*SNAPSHOT_KEYS, F.posexplode("sites").alias("pos", "site"))
             .select(*SNAPSHOT_KEYS, (F.col("pos") + 1).cast("int").alias("site_no"),
@@ -49,10 +52,12 @@ def normalize_site_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_garbage_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled row's cleaned title is blank, navigation text or too long."""
     return CL.flag_garbage_titles(snapshots(spark, root)).select(*SNAPSHOT_KEYS, "garbage")
 
 
 def drop_dummy_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Crawled rows that hold a real trial, with the status-stripped title."""
     return CL.drop_dummy_rows(snapshots(spark, root)).select(*SNAPSHOT_KEYS, "title")
 
 
@@ -68,14 +73,17 @@ def clean_trial_snapshots(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in and out, dummy rows removed and site columns dropped by one cleaning run."""
     return CL.cleaning_report(snapshots(spark, root))
 
 
 def conform_master_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned crawl rows in the 24-column master layout, placed by name."""
     return CL.conform_master_layout(CL.clean_trials(snapshots(spark, root)))
 
 
 def new_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Crawled rows whose trimmed key the master does not hold yet."""
     return IN.new_trials(snapshots(spark, root), scan_master(spark, root))
 
 
@@ -184,6 +192,7 @@ def refresh_master_years(spark: SparkSession, root: str, work: str | None = None
 
 
 def reconcile_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each requested backfill ID marked found or absent among the fetched rows."""
     return IN.reconcile_ids(IN.requested_ids(scan_master(spark, root)), snapshots(spark, root))
 
 
@@ -209,6 +218,7 @@ def backfill_missing_trials(spark: SparkSession, root: str, work: str | None = N
 
 
 def carry_contact_status(spark: SparkSession, root: str) -> DataFrame:
+    """Lead-view rows with the contact status kept for that view and trial."""
     views = IN.view_rows(scan_master(spark, root))
     return IN.carry_contact_status(views, contacts(spark, root)).select("view", "sn", "contact_status")
 
@@ -226,6 +236,7 @@ def publish_lead_views(spark: SparkSession, root: str, work: str | None = None)
 
 
 def contact_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lead-view rows per view and carried contact status."""
     return (carry_contact_status(spark, root).groupBy("view", "contact_status")
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -234,11 +245,13 @@ def contact_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_master_status(spark: SparkSession, root: str) -> DataFrame:
+    """Master trials whose stored status differs from their latest crawl's status."""
     clean = CL.clean_trials(snapshots(spark, root))
     return IN.stale_master_status(scan_master_ordered(spark, root), clean)
 
 
 def status_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial's first snapshot and every later change of status."""
     return IN.status_changes(CL.clean_trials(snapshots(spark, root)))
 
 

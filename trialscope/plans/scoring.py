@@ -31,26 +31,32 @@ def _master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First-of-month start and end dates of each master trial's period and the months between."""
     return S.period_bounds(_master(spark, root)).select("sn", "period_start", "period_end", "period_months")
 
 
 def integrity_warnings(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Each master trial's data-consistency warnings in fixed order."""
     return S.integrity_warnings(_master(spark, root), as_of).select("sn", "warnings")
 
 
 def score_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Importance score A of each master trial."""
     return S.score_importance(_master(spark, root)).select("sn", "A")
 
 
 def score_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Recruitment pressure score B of each master trial."""
     return S.score_pressure(_master(spark, root)).select("sn", "B")
 
 
 def score_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Recruitment difficulty score C of each master trial."""
     return S.score_difficulty(_master(spark, root)).select("sn", "C")
 
 
 def score_timing(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Time sensitivity score D of each master trial."""
     return S.score_timing(_master(spark, root), as_of).select("sn", "D")
 
 
@@ -73,25 +79,30 @@ def attenuate_score(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF)
 
 
 def score_trials(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Components, totals, warnings and mode of every master trial; closed trials score 0."""
     return S.score_trials(_master(spark, root), as_of).select("sn", *S.SCORE_COLUMNS)
 
 
 def reweight_scores(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                     profile: str = rules.DEFAULT_PROFILE) -> DataFrame:
+    """The unattenuated custom ranking score under a named profile."""
     return S.reweight_scores(S.score_trials(_master(spark, root), as_of), profile).select(
         "sn", "total_score_custom")
 
 
 def categorize_diseases(spark: SparkSession, root: str) -> DataFrame:
+    """Disease category of each master trial; the last matching category wins."""
     return S.categorize_diseases(_master(spark, root)).select("sn", "disease_category")
 
 
 def filter_by_warnings(spark: SparkSession, root: str, max_warnings: int = rules.MAX_WARNINGS) -> DataFrame:
+    """Scored trials whose warning count is within the threshold."""
     return S.filter_by_warnings(S.score_trials(_master(spark, root), AS_OF), max_warnings).select(
         "sn", *S.SCORE_COLUMNS)
 
 
 def score_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, median, minimum and maximum of the attenuated score over all trials."""
     return SL.score_summary(S.score_trials(_master(spark, root), AS_OF), "total_score_adjusted")
 
 
@@ -103,25 +114,30 @@ def _candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_quotas(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N) -> DataFrame:
+    """Shortlist slots per disease category by bounded proportional shares."""
     return SL.category_quotas(_candidates(spark, root), n)
 
 
 def top_per_category(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N) -> DataFrame:
+    """The best candidates of each category up to its slots."""
     return SL.top_per_category(_candidates(spark, root), n).select(
         "sn", "disease_category", F.col("category_rank").cast("int"), "total_score_custom")
 
 
 def top_up_selection(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N) -> DataFrame:
+    """Quota picks plus the best remaining candidates for any open slots."""
     return SL.top_up_selection(_candidates(spark, root), n).select(
         "sn", "disease_category", "total_score_custom", "source")
 
 
 def diversified_top_n(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N) -> DataFrame:
+    """The final balanced shortlist of the ``n`` most urgent active trials, ranked."""
     return SL.diversified_top_n(_candidates(spark, root), n).select(
         F.col("rank").cast("int").alias("rank"), *SHORTLIST_COLUMNS[1:])
 
 
 def category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Shortlist candidates per disease category with their share in percent."""
     return SL.value_distribution(_candidates(spark, root), "disease_category", percent=True)
 
 

@@ -9,6 +9,7 @@ from trialscope.schema import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -33,22 +34,27 @@ def scan_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The crawled snapshot table."""
     return read_table(spark, root, "trial_snapshots")
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
+    """The stored detail-page table."""
     return read_table(spark, root, "trial_pages")
 
 
 def contacts(spark: SparkSession, root: str) -> DataFrame:
+    """The hand-kept lead-list contact statuses."""
     return read_table(spark, root, "lead_contacts")
 
 
 def fetch_log(spark: SparkSession, root: str) -> DataFrame:
+    """The fetch-attempt log."""
     return read_table(spark, root, "fetch_log")
 
 
 def exports(spark: SparkSession, root: str) -> DataFrame:
+    """The exported CSV files, one file per row."""
     return read_table(spark, root, "registry_exports")
 
 
