@@ -38,8 +38,11 @@ def new_trials(batch: DataFrame, master: DataFrame) -> DataFrame:
     """Batch rows whose trimmed key is non-blank and absent from the master; repeats survive."""
     k = ustrip(F.col("sn"))
     tagged = batch.withColumn("_key", k).filter(~is_blank(F.col("_key")))
-    keys = trimmed_keys(master).withColumnRenamed("sn", "_key")
-    return tagged.join(keys, "_key", "left_anti").drop("_key")
+    # Known keys are looked up with the batch's keys as the build side (see
+    # rows_to_append), so the master's keys are filtered where they are read.
+    batch_keys = tagged.select(F.col("_key").alias("sn")).distinct()
+    known = trimmed_keys(master).join(batch_keys, "sn", "left_semi").withColumnRenamed("sn", "_key")
+    return tagged.join(known, "_key", "left_anti").drop("_key")
 
 
 def _pick(df: DataFrame, key: str, order: list[Column], cols: list[str], latest: bool) -> DataFrame:
