@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 import pyarrow.parquet as pq
 
 from tests.sqlcheck import spark_rows
@@ -116,3 +117,31 @@ def test_export_order_matches_pandas(spark, sf_mid, tmp_path):
     got = [tuple(r[c] for c in MASTER_COLUMNS)
            for r in ingest.export_master_csv(spark, sf_mid, str(tmp_path)).orderBy("position").collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_import_matches_pandas_reader(spark, data_root, folder):
+    import io
+
+    sf_mid = os.path.join(data_root, folder)
+    from trialscope.plans import extraction
+
+    tokens = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "None", "#N/A"]
+    files = pq.read_table(os.path.join(sf_mid, "registry_exports.parquet")).to_pandas()
+    want = set()
+    for fid, body in zip(files["file_id"], files["body"]):
+        for enc in ("utf-8-sig", "utf-8", "cp949", "euc-kr"):
+            try:
+                bytes(body).decode(enc)
+                break
+            except UnicodeDecodeError:
+                continue
+        df = pd.read_csv(io.BytesIO(bytes(body)), dtype=str, encoding=enc, keep_default_na=False,
+                         na_values=tokens)
+        for i, row in enumerate(df.to_dict("records"), start=1):
+            vals = {k: (None if pd.isna(v) else v) for k, v in row.items()}
+            sn = vals.pop("clncTestSn", None)
+            want.add((int(fid), i, sn, tuple(sorted(vals.items()))))
+    got = {(r["file_id"], r["record_no"], r["sn"], tuple(sorted(r["fields"].items())))
+           for r in extraction.import_trial_csv_files(spark, sf_mid).collect()}
+    assert got == want
