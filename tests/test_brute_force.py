@@ -46,7 +46,9 @@ def _laid(clean):
     return out[out["sn"] != ""]
 
 
-def test_stale_status_matches_pandas(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stale_status_matches_pandas(spark, data_root, folder):
+    sf_mid = os.path.join(data_root, folder)
     master = _master_pd(sf_mid)
     master["k"] = master["sn"].map(_strip)
     first = master[master["k"].fillna("") != ""].drop_duplicates("k", keep="first")
@@ -66,7 +68,9 @@ def test_stale_status_matches_pandas(spark, sf_mid):
     assert got == want
 
 
-def test_refresh_matches_pandas(spark, sf_mid, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_matches_pandas(spark, data_root, folder, tmp_path):
+    sf_mid = os.path.join(data_root, folder)
     master = _master_pd(sf_mid)
     master["sn"] = master["sn"].map(lambda v: _strip(v) if v is not None else v)
     current = master.drop_duplicates("sn", keep="first").set_index("sn")
@@ -86,7 +90,9 @@ def test_refresh_matches_pandas(spark, sf_mid, tmp_path):
     assert got == result
 
 
-def test_backfill_matches_pandas(spark, sf_mid, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_matches_pandas(spark, data_root, folder, tmp_path):
+    sf_mid = os.path.join(data_root, folder)
     master = _master_pd(sf_mid)
     master["sn"] = master["sn"].map(lambda v: _strip(v) if v is not None else v)
     current = master.drop_duplicates("sn", keep="first").set_index("sn")
@@ -106,7 +112,9 @@ def test_backfill_matches_pandas(spark, sf_mid, tmp_path):
     assert got == want
 
 
-def test_export_order_matches_pandas(spark, sf_mid, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_order_matches_pandas(spark, data_root, folder, tmp_path):
+    sf_mid = os.path.join(data_root, folder)
     master = _master_pd(sf_mid).fillna("")
     master["_pos"] = range(len(master))
     master["_k"] = master["sn"].map(_strip)
