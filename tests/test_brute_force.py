@@ -127,6 +127,57 @@ def test_export_order_matches_pandas(spark, data_root, folder, tmp_path):
     assert got == want
 
 
+TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "None", "#N/A"]
+
+
+def _records_pd(sf_dir):
+    """Every exported record read with pandas: (file_id, record_no, sn, fields)."""
+    import io
+
+    files = pq.read_table(os.path.join(sf_dir, "registry_exports.parquet")).to_pandas()
+    out = []
+    for fid, body in zip(files["file_id"], files["body"]):
+        for enc in ("utf-8-sig", "utf-8", "cp949", "euc-kr"):
+            try:
+                bytes(body).decode(enc)
+                break
+            except UnicodeDecodeError:
+                continue
+        df = pd.read_csv(io.BytesIO(bytes(body)), dtype=str, encoding=enc, keep_default_na=False,
+                         na_values=TOKENS)
+        for i, row in enumerate(df.to_dict("records"), start=1):
+            vals = {k: (None if pd.isna(v) else v) for k, v in row.items()}
+            sn = vals.pop("clncTestSn", None)
+            out.append((int(fid), i, sn, tuple(sorted(vals.items()))))
+    return files, out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_exports_matches_pandas(spark, data_root, folder, tmp_path):
+    from trialscope.plans import extraction
+
+    sf_dir = os.path.join(data_root, folder)
+    files, recs = _records_pd(sf_dir)
+    when = dict(zip(files["file_id"].astype(int), files["exported_at"]))
+    best = {}
+    for fid, no, sn, fields in recs:
+        rank = (when[fid], fid, no)
+        if sn not in best or rank < best[sn][0]:
+            best[sn] = (rank, fid, no, fields)
+
+    def order(sn):
+        if sn is None:
+            return (2, 0, "")
+        if sn.isdigit() and sn.isascii():
+            return (0, int(sn), sn)
+        return (1, 0, sn)
+
+    want = [(i + 1, sn, v[1], v[2], v[3]) for i, (sn, v) in enumerate(sorted(best.items(), key=lambda kv: order(kv[0])))]
+    got = [(r["position"], r["sn"], r["file_id"], r["record_no"], tuple(sorted(r["fields"].items())))
+           for r in extraction.merge_export_files(spark, sf_dir, str(tmp_path)).orderBy("position").collect()]
+    assert got == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_csv_import_matches_pandas_reader(spark, data_root, folder):
     import io
@@ -134,7 +185,7 @@ def test_csv_import_matches_pandas_reader(spark, data_root, folder):
     sf_mid = os.path.join(data_root, folder)
     from trialscope.plans import extraction
 
-    tokens = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "None", "#N/A"]
+    tokens = TOKENS
     files = pq.read_table(os.path.join(sf_mid, "registry_exports.parquet")).to_pandas()
     want = set()
     for fid, body in zip(files["file_id"], files["body"]):
