@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over the registry tables."""

@@ -1,0 +1 @@
+"""Jobs: each reads the registry tables from a folder and returns a DataFrame."""

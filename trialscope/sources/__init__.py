@@ -1,0 +1 @@
+"""Readers and writers of the registry tables and exported files."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the crawl-fed jobs."""
