@@ -147,3 +147,19 @@ def test_export_parts_follow_key_order(spark, sf_mid, tmp_path):
         with open(part, newline="", encoding="utf-8") as fh:
             keys += [row["sn"] for row in pycsv.DictReader(fh)]
     assert keys == [r["sn"] for r in out.orderBy("position").collect()]
+
+
+def test_publish_job_writes_views_funnel_and_contacts(spark, sf_mid, tmp_path):
+    from trialscope.plans import ingest
+
+    work = tmp_path / "publish"
+    rows = ingest.publish_lead_views(spark, sf_mid, str(work))
+    versions = sorted((work / "lead_views").glob("v=*"))
+    assert len([v for v in versions if v.is_dir() and not v.name.endswith(("-by_view", "-contacts"))]) == 1
+    by_view = [p for p in (work / "lead_views").iterdir() if p.name.endswith("-by_view")][0]
+    assert sorted(p.name for p in by_view.iterdir()) == ["approved", "premium", "recruiting"]
+    counts = {r["view"]: r["count"] for r in rows.groupBy("view").count().collect()}
+    for view, n in counts.items():
+        assert spark.read.parquet(str(by_view / view)).count() == n
+    funnel = spark.read.json(str(work / "premium_funnel")).first()
+    assert funnel["after_duration"] == counts.get("premium", 0)
