@@ -131,9 +131,9 @@ def test_empty_view_is_published_empty(spark, tmp_path):
     contacts = spark.createDataFrame([("premium", "9", "컨택중", 1)],
                                      "view string, sn string, contact_status string, ordinal long")
     version = ingest.publish_views(spark, master, contacts, str(tmp_path))
-    assert spark.read.parquet(f"{version}-by_view/premium").count() == 0
-    assert spark.read.parquet(f"{version}-by_view/recruiting").count() == 1
-    assert spark.read.parquet(f"{version}-by_view/approved").count() == 1
+    assert spark.read.parquet(f"{version}/premium").count() == 0
+    assert spark.read.parquet(f"{version}/recruiting").count() == 1
+    assert spark.read.parquet(f"{version}/approved").count() == 1
 
 
 def test_export_parts_follow_key_order(spark, sf_mid, tmp_path):
@@ -155,9 +155,9 @@ def test_publish_job_writes_views_funnel_and_contacts(spark, sf_mid, tmp_path):
     work = tmp_path / "publish"
     rows = ingest.publish_lead_views(spark, sf_mid, str(work))
     versions = sorted((work / "lead_views").glob("v=*"))
-    assert len([v for v in versions if v.is_dir() and not v.name.endswith(("-by_view", "-contacts"))]) == 1
-    by_view = [p for p in (work / "lead_views").iterdir() if p.name.endswith("-by_view")][0]
-    assert sorted(p.name for p in by_view.iterdir()) == ["approved", "premium", "recruiting"]
+    assert len(versions) == 1
+    by_view = versions[0]
+    assert sorted(p.name for p in by_view.iterdir()) == ["all", "approved", "contacts", "premium", "recruiting"]
     counts = {r["view"]: r["count"] for r in rows.groupBy("view").count().collect()}
     for view, n in counts.items():
         assert spark.read.parquet(str(by_view / view)).count() == n

@@ -23,7 +23,7 @@ from trialscope.operators import ingest as IN
 from trialscope.plans import coverage, screening
 from trialscope.schema import MASTER_COLUMNS, SCHEMAS, VIEW_NAMES
 from trialscope.session import new_work_dir, spread_for_cpu
-from trialscope.sources.sinks import append_rows, count_rows, export_csv, export_json, snapshot_table
+from trialscope.sources.sinks import append_rows, count_rows, export_csv, export_json, new_version, snapshot_table
 from trialscope.sources.tables import contacts, scan_master, scan_master_ordered, snapshots, table_path
 
 log = logging.getLogger(__name__)
@@ -152,16 +152,18 @@ def publish_views(spark: SparkSession, master: DataFrame, lead_contacts: DataFra
                   views_root: str) -> str:
     """Write a new version of all three lead views; every view is replaced, empty ones too.
 
-    Each view gets its own folder, so an empty view is published as an
-    empty table rather than keeping old rows. The carried statuses are also
-    kept as their own table beside the views.
+    The version folder holds ``all`` (every view row), one table per view
+    (``premium``, ``recruiting``, ``approved``; an empty view is an empty
+    table, never left with old rows) and ``contacts``, the carried statuses
+    kept as their own table. Returns the version folder.
     """
-    version = snapshot_table(IN.lead_views(master, lead_contacts), views_root, "lead_views")
-    published = spark.read.parquet(version)
+    version = new_version(views_root, "lead_views")
+    IN.lead_views(master, lead_contacts).write.mode("errorifexists").parquet(f"{version}/all")
+    published = spark.read.parquet(f"{version}/all")
     for view in VIEW_NAMES:
-        published.filter(F.col("view") == view).write.mode("errorifexists").parquet(f"{version}-by_view/{view}")
+        published.filter(F.col("view") == view).write.mode("errorifexists").parquet(f"{version}/{view}")
     (published.select("view", "sn", "contact_status").write.mode("errorifexists")
-     .parquet(f"{version}-contacts"))
+     .parquet(f"{version}/contacts"))
     return version
 
 
@@ -232,7 +234,7 @@ def publish_lead_views(spark: SparkSession, root: str, work: str | None = None)
     version = publish_views(spark, master, contacts(spark, root), work)
     funnel = screen.premium_funnel(master)
     export_json(funnel.coalesce(1), f"{work}/premium_funnel")
-    return spark.read.parquet(version)
+    return spark.read.parquet(f"{version}/all")
 
 
 def contact_status_summary(spark: SparkSession, root: str) -> DataFrame:
