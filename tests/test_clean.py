@@ -131,3 +131,12 @@ def test_normalize_sites_and_expected_columns(spark):
     assert ensure_columns(snaps, ["sn", "sites"]) is snaps
     with pytest.raises(ValueError, match="views"):
         ensure_columns(snaps, ["sn", "views"])
+
+
+def test_profile_reports_absent_columns(spark):
+    from trialscope.operators.profile import profile_table
+
+    df = spark.createDataFrame([("1", " "), (None, None), ("", "x")], "sn string, title string")
+    r = profile_table(df, ["sn", "status", "title"]).first()
+    assert (r["row_count"], r["column_count"], r["filled_rows"], r["blank_cells"]) == (3, 2, 2, 4)
+    assert r["missing_columns"] == ["status"]

@@ -125,20 +125,11 @@ def sponsor_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Size, filled rows, blank cells and expected columns absent, in one pass."""
+    """Size, filled rows, blank cells and absent layout columns of the master, in one pass."""
+    from trialscope.operators.profile import profile_table
     from trialscope.schema import MASTER_COLUMNS
 
-    m = scan_master(spark, root)
-    blanks = [F.when(is_blank(F.col(c).cast("string")), 1).otherwise(0) for c in m.columns]
-    per_row = sum(blanks[1:], blanks[0]) if blanks else F.lit(0)
-    missing = [c for c in MASTER_COLUMNS if c not in m.columns]
-    return (m.select(per_row.alias("_blank"))
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_if(F.col("_blank") < len(m.columns)).alias("filled_rows"),
-                 F.coalesce(F.sum("_blank"), F.lit(0)).cast("bigint").alias("blank_cells"))
-            .select("row_count", F.lit(len(m.columns)).cast("int").alias("column_count"),
-                    "filled_rows", "blank_cells",
-                    F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns")))
+    return profile_table(scan_master(spark, root), MASTER_COLUMNS)
 
 
 # ------------------------------------------------------------ reference SQL
