@@ -142,6 +142,21 @@ def missing_ids(master: DataFrame) -> DataFrame:
                        F.col("year").cast("int").alias("year"))
 
 
+def key_order(stored_order: list[str] | None = None) -> list[Column]:
+    """Sort order by trial key: trimmed all-digit keys by value first, other keys by text after.
+
+    ``stored_order`` names columns that keep rows with equal keys in stored order.
+    """
+    num = sn_as_int(F.col("sn"))
+    return ([num.isNull().asc(), num.asc(), F.col("sn").asc()]
+            + [F.col(c).asc() for c in (stored_order or [])])
+
+
+def sort_by_key(df: DataFrame, stored_order: list[str] | None = None) -> DataFrame:
+    """``df`` sorted by trial key (a range-partitioned global sort; use it where order is the output)."""
+    return df.orderBy(*key_order(stored_order))
+
+
 def latest_keys(master: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest distinct numeric keys, ``position`` 1 the smallest of them."""
     top = numeric_keys(master).distinct().orderBy(F.col("sn_num").desc()).limit(k)

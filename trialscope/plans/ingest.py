@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope import rules
-from trialscope.functions import WS_CLASS, sn_as_int
+from trialscope.functions import WS_CLASS
 from trialscope.functions.sqltext import MASTER_LIST, numeric_key, utrim
 from trialscope.functions.ordering import number_rows
 from trialscope.operators import clean as CL
 from trialscope.operators import ingest as IN
+from trialscope.operators.coverage import key_order
 from trialscope.plans import coverage, screening
 from trialscope.schema import MASTER_COLUMNS, SCHEMAS, VIEW_NAMES
 from trialscope.session import new_work_dir, spread_for_cpu
@@ -264,8 +265,7 @@ def export_master_csv(spark: SparkSession, root: str, out_dir: str | None = None
     """Master as header CSV in key order: numeric keys by value, others by text, ties in stored order."""
     out = out_dir or new_work_dir(spark, "export_master_csv")
     m = scan_master_ordered(spark, root)
-    num = sn_as_int(F.col("sn"))
-    order = [num.isNull().asc(), num.asc(), F.col("sn").asc(), F.col("_file").asc(), F.col("_row").asc()]
+    order = key_order(["_file", "_row"])
     filled = m.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in MASTER_COLUMNS], "_file", "_row")
     numbered = number_rows(filled, order).select("position", *MASTER_COLUMNS)
     numbered.write.mode("errorifexists").parquet(f"{out}/numbered")
