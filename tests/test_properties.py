@@ -124,3 +124,53 @@ def test_shortlist_size_and_partitioning(spark, sf_mid):
     b = sorted(tuple(r) for r in SL.diversified_top_n(SL.candidates(master.repartition(7)), 30)
                .select("rank", "sn").collect())
     assert a == b
+
+
+def _quotas_py(counts: dict[str, int], n: int) -> dict[str, tuple[int, int]]:
+    """The slot allocation rules written as a plain loop, for comparison."""
+    cats = sorted(counts, key=lambda c: (-counts[c], c))
+    total = sum(counts.values())
+    lo, hi = max(1, n // 20), n // 2
+    quota = {}
+    for c in cats:
+        raw = int(n * (counts[c] / total))
+        if c == "Cancer":
+            q = min(raw, int(n * 0.7))
+        elif counts[c] < lo:
+            q = counts[c]
+        else:
+            q = min(max(raw, lo), hi)
+        quota[c] = min(q, counts[c])
+    left = n - sum(quota.values())
+    if left > 0:
+        for c in cats:
+            add = min(left, counts[c] - quota[c])
+            if add > 0:
+                quota[c] += add
+                left -= add
+    elif left < 0:
+        biggest = max(cats, key=lambda c: (quota[c], -cats.index(c)))
+        quota[biggest] += left
+    out, slots = {}, n
+    for c in cats:
+        take = max(0, min(quota[c], slots))
+        slots -= take
+        out[c] = (quota[c], take)
+    return out
+
+
+def test_quotas_match_plain_loop(spark):
+    rng = random.Random(3)
+    names = ["Cancer", "Others", "Cardiovascular", "Neurological", "Immunology", "Endocrine", "Respiratory",
+             "Rare_Disease", "Infectious"]
+    cases = []
+    for case in range(25):
+        k = rng.randint(1, len(names))
+        counts = {c: rng.choice([1, 2, 3, 5, 8, 40, 200, 900]) for c in rng.sample(names, k)}
+        n = rng.choice([1, 3, 10, 37, 100])
+        cases.append((case, n, counts))
+    for case, n, counts in cases:
+        rows = [(c,) for c, m in counts.items() for _ in range(m)]
+        cands = spark.createDataFrame(rows, "disease_category string")
+        got = {r["disease_category"]: (r["quota"], r["take"]) for r in SL.category_quotas(cands, n).collect()}
+        assert got == _quotas_py(counts, n), (n, counts)
