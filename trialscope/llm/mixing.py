@@ -81,16 +81,16 @@ def mixed(documents: DataFrame, levels: dict[str, Column], weights: dict[str, di
     The budget is ``share`` of all tokens, estimated from the texts' lengths.
     A source is read as often as its budget covers it, ``epochs`` times at
     most; the last epoch ends with the text that uses the budget up. Whole
-    texts are taken, never parts. A null level is a branch of its own, named
-    ``""``. Repeated rows (same id and text) are chosen together. An empty
-    table stays empty. Input columns named ``tokens``, ``epoch`` or as a level
-    are replaced, except that a level may be the column itself.
+    texts are taken, never parts; a null or empty one has no tokens and is not
+    read. A null level is a branch of its own, named ``""``. Repeated rows
+    (same id and text) are chosen together. An empty table stays empty. Input
+    columns named ``tokens``, ``epoch`` or as a level are replaced.
     """
     names = [f"_level_{k}" for k in range(len(levels))]
     whole = F.coalesce(F.col(text), F.lit(""))
     marks = {"tokens": F.ceil(F.octet_length(whole) / TOKEN_BYTES).cast("long"), "_mark": F.xxhash64("doc_id", whole)}
     marks |= {n: F.coalesce(c.cast("string"), F.lit("")) for n, c in zip(names, levels.values())}
-    measured = documents.withColumns(marks)
+    measured = documents.withColumns(marks).where("tokens > 0")
     narrow = stored(measured.select(*names, "tokens", "_mark"), "text-sizes")
 
     leaves = stored(narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("_texts")), "leaves")
@@ -101,10 +101,10 @@ def mixed(documents: DataFrame, levels: dict[str, Column], weights: dict[str, di
     plans = budgets.withColumn("_full", full).select(
         *names, "_full", (F.col("budget") - F.col("_full") * F.col("tokens")).alias("_rest"),
         F.ceil(F.col("_texts") / BUCKET_TEXTS).alias("_buckets"))
-    plans = broadcast_if_small(stored(plans, "source-plans"))
+    plans = stored(plans, "source-plans")
 
     # Where in the last epoch's order does each source's budget end? First by bucket, then by text.
-    ordered = narrow.join(plans.where("_rest > 0"), names).withColumn("_order", _order(F.col("_full"), seed)).withColumn(
+    ordered = narrow.join(broadcast_if_small(plans.where("_rest > 0")), names).withColumn("_order", _order(F.col("_full"), seed)).withColumn(
         "_bucket", F.floor(F.col("_order") / 2.0**BITS * F.col("_buckets")))
 
     def last(sums: DataFrame, by: str) -> DataFrame:

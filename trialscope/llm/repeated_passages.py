@@ -48,10 +48,10 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     repeated = broadcast_if_small(stored(repeated.select("run", "first"), "repeated-runs"))
     later = runs.join(repeated, "run").where(~place.eqNullSafe(F.col("first")))
-    covered = later.groupBy("mark").agg(F.collect_set("at").alias("_at"), F.sort_array(F.collect_set("first.doc_id")).alias("_seen"))
+    covered = later.groupBy(F.col("mark").alias("_text")).agg(F.collect_set("at").alias("_at"), F.sort_array(F.collect_set("first.doc_id")).alias("_seen"))
     covered = broadcast_if_small(stored(covered, "covered-sentences"), 20_000)
 
-    joined = marked.drop("removed", "first_seen_in").join(covered, F.col("_mark") == F.col("mark"), "left")
+    joined = marked.drop("removed", "first_seen_in").join(covered, F.col("_mark") == F.col("_text"), "left")
     out = F.array_distinct(F.flatten(F.transform("_at", lambda at: F.sequence(at, at + (sentences - 1)))))
     inside = F.map_from_arrays(out, F.transform(out, lambda _: F.lit(True)))
     kept = F.filter(F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)), lambda _, at: ~F.map_contains_key(inside, at))
@@ -59,7 +59,7 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
         text: F.when(F.col("_at").isNull(), F.col(text)).otherwise(F.array_join(kept, "")),
         "removed": F.coalesce(F.size(F.when(F.col("_at").isNotNull(), out)), F.lit(0)),
         "first_seen_in": F.coalesce("_seen", F.array().cast("array<long>")),
-    }).drop("_mark", "mark", "_at", "_seen")
+    }).drop("_mark", "_text", "_at", "_seen")
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

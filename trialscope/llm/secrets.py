@@ -2,7 +2,7 @@
 
 Three patterns find secrets of known form. Other long runs of key characters
 are judged by two Markov chains over characters, one of random strings and one
-of ordinary words and identifiers: a run is reported if it is far likelier
+of ordinary words and identifiers: a run is reported if it is likelier
 under the first.
 """
 
@@ -30,8 +30,11 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STATES = len(ALPHABET) + 1
 
-#: Mean log-likelihood ratio per character from which a run is reported.
-LEAST_RATIO = 1.0
+#: Share of even steps mixed into the chains of random and of ordinary strings.
+EVEN_SHARE = {True: 0.5, False: 0.1}
+
+#: Mean log-likelihood ratio per step from which a run is reported.
+LEAST_RATIO = 0.0
 
 #: Texts that the samples are taken from, about.
 SAMPLE_TEXTS = 5_000
@@ -94,19 +97,19 @@ def _looks_random(value: Column, ratios: list[float], least_ratio: float) -> Col
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log ratio of each step's probability in random and in ordinary strings, at ``before * STATES + after``.
 
-    ``samples`` has ``value`` and ``random``. Steps are smoothed by one count
-    for random strings, where every step is possible, and by a hundredth for
-    ordinary ones. What reaches the driver is a count for each pair of
-    characters.
+    ``samples`` has ``value`` and ``random``. Each chain is mixed with one in
+    which all steps are alike, so that a few unseen steps decide nothing. What
+    reaches the driver is a count for each pair of characters.
     """
     steps = samples.where(F.length("value") > 1).select("random", F.explode(_steps(F.col("value"))).alias("step"))
-    counts = {True: [1.0] * STATES**2, False: [0.01] * STATES**2}
+    counts = {random: [0] * STATES**2 for random in EVEN_SHARE}
     for random, step, n in steps.groupBy("random", "step").count().collect():
-        counts[random][step] += n
+        counts[random][step] = n
     logs = {}
     for random, seen in counts.items():
-        totals = [sum(seen[k:k + STATES]) for k in range(0, len(seen), STATES)]
-        logs[random] = [math.log(n / totals[k // STATES]) for k, n in enumerate(seen)]
+        totals, even = [sum(seen[k:k + STATES]) for k in range(0, len(seen), STATES)], EVEN_SHARE[random]
+        shares = (n / total if (total := totals[k // STATES]) else 1 / STATES for k, n in enumerate(seen))
+        logs[random] = [math.log((1 - even) * share + even / STATES) for share in shares]
     return [a - b for a, b in zip(logs[True], logs[False])]
 
 
