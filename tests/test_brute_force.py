@@ -119,7 +119,7 @@ def test_export_order_matches_pandas(spark, data_root, folder, tmp_path):
     master["_pos"] = range(len(master))
     master["_k"] = master["sn"].map(_strip)
     master["_num"] = master["_k"].map(lambda s: int(s) if s.isdigit() and s.isascii() else None)
-    numeric = master[master["_num"].notna()].sort_values(["_num", "sn", "_pos"], kind="stable")
+    numeric = master[master["_num"].notna()].sort_values(["_num", "_pos"], kind="stable")
     other = master[master["_num"].isna()].sort_values(["sn", "_pos"], kind="stable")
     want = [tuple(r[c] for c in MASTER_COLUMNS) for _, r in pd.concat([numeric, other]).iterrows()]
     got = [tuple(r[c] for c in MASTER_COLUMNS)

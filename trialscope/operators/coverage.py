@@ -137,9 +137,8 @@ def year_coverage(master: DataFrame, first: int = 5) -> DataFrame:
 
 def missing_ids(master: DataFrame) -> DataFrame:
     """One row per ID missing strictly inside a year's observed key range."""
-    gaps = _year_gaps(master)
-    return gaps.select(F.explode(F.sequence(F.col("gap_start"), F.col("gap_end"))).alias("sn_num"),
-                       F.col("year").cast("int").alias("year"))
+    gaps = _year_gaps(master).select(F.col("gap_start").alias("lo"), F.col("gap_end").alias("hi"), "year")
+    return expand_ranges(gaps, keep=["year"])
 
 
 def key_order(stored_order: list[str] | None = None) -> list[Column]:
@@ -148,7 +147,7 @@ def key_order(stored_order: list[str] | None = None) -> list[Column]:
     ``stored_order`` names columns that keep rows with equal keys in stored order.
     """
     num = sn_as_int(F.col("sn"))
-    return ([num.isNull().asc(), num.asc(), F.col("sn").asc()]
+    return ([num.isNull().asc(), num.asc(), F.when(num.isNull(), F.col("sn")).asc()]
             + [F.col(c).asc() for c in (stored_order or [])])
 
 
@@ -181,19 +180,19 @@ def detail_url(sn_num: Column, base_url: str = rules.DETAIL_URL) -> Column:
     return F.regexp_replace(F.concat(F.lit(base_url), sn_num.cast("string")), "(?<![:/])/{2,}", "/")
 
 
-def expand_ranges(ranges: DataFrame, chunk: int = RANGE_CHUNK) -> DataFrame:
-    """Expand ``(lo, hi)`` ID ranges into one row per ID, spread over partitions.
+def expand_ranges(ranges: DataFrame, chunk: int = RANGE_CHUNK, keep: list[str] | None = None) -> DataFrame:
+    """Expand ``(lo, hi)`` ID ranges into one row per ID with the columns ``keep``, spread over partitions.
 
     Each range is first cut into chunks of ``chunk`` IDs; the chunks are
     repartitioned so that expansion runs on many executors instead of the
     one task that holds a small ranges table.
     """
     starts = ranges.select(F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(chunk).cast("bigint")))
-                           .alias("c_lo"), "hi")
-    chunks = starts.select("c_lo", F.least(F.col("c_lo") + (chunk - 1), F.col("hi")).alias("c_hi"))
+                           .alias("c_lo"), "hi", *(keep or []))
+    chunks = starts.select(*(keep or []), "c_lo", F.least(F.col("c_lo") + (chunk - 1), F.col("hi")).alias("c_hi"))
     parts = max(1, chunks.sparkSession.sparkContext.defaultParallelism)
     return (chunks.repartition(parts, "c_lo")
-            .select(F.explode(F.sequence(F.col("c_lo"), F.col("c_hi"))).alias("sn_num")))
+            .select(F.explode(F.sequence(F.col("c_lo"), F.col("c_hi"))).alias("sn_num"), *(keep or [])))
 
 
 def fetch_frontier_since(master: DataFrame, last_year: int = 2025,

@@ -45,18 +45,10 @@ def new_trials(batch: DataFrame, master: DataFrame) -> DataFrame:
     return tagged.join(known, "_key", "left_anti").drop("_key")
 
 
-def _pick(df: DataFrame, key: str, order: list[Column], cols: list[str], latest: bool) -> DataFrame:
-    """One row per ``key``: the smallest (or largest) by ``order``, whole rows kept."""
-    row = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*order)
-    agg = F.max_by(row, ordering) if latest else F.min_by(row, ordering)
-    return df.groupBy(key).agg(agg.alias("_r")).select("_r.*")
-
-
-def _full_order(df: DataFrame, first: list[str]) -> list[Column]:
-    """An ordering that starts with ``first`` and breaks any remaining tie on every other column."""
-    rest = [c for c in df.columns if c not in first]
-    return [F.col(c) for c in first] + [F.col(c) for c in rest]
+def _pick(df: DataFrame, key: str, order: list[str], latest: bool) -> DataFrame:
+    """One row per ``key``: the smallest (or largest) by ``order``, then by all other columns."""
+    row = F.struct(*order, *[c for c in df.columns if c not in order])
+    return df.groupBy(key).agg((F.max if latest else F.min)(row).alias("_r")).select("_r.*").select(df.columns)
 
 
 def first_fetched_per_key(laid: DataFrame) -> DataFrame:
@@ -65,14 +57,12 @@ def first_fetched_per_key(laid: DataFrame) -> DataFrame:
     Identical rows are the same candidate; any remaining tie is broken on
     the row's values so the pick never depends on partitioning.
     """
-    order = _full_order(laid, ["fetched_at", "batch_id"])
-    return _pick(laid, "sn", order, laid.columns, latest=False)
+    return _pick(laid, "sn", ["fetched_at", "batch_id"], latest=False)
 
 
 def latest_fetched_per_key(laid: DataFrame) -> DataFrame:
     """One row per key: latest ``fetched_at``, then largest ``batch_id``."""
-    order = _full_order(laid, ["fetched_at", "batch_id"])
-    return _pick(laid, "sn", order, laid.columns, latest=True)
+    return _pick(laid, "sn", ["fetched_at", "batch_id"], latest=True)
 
 
 def master_rows_for_load(clean: DataFrame) -> DataFrame:
@@ -84,16 +74,14 @@ def master_rows_for_load(clean: DataFrame) -> DataFrame:
 
 def rows_to_append(clean: DataFrame, master: DataFrame) -> DataFrame:
     """Master rows to append: one per new key, the first fetched clean row of it."""
-    # One row per increment key first (reduced map-side, so a trial fetched
-    # many times is one row). Then the master's keys are semi-joined with the
-    # increment's keys: the increment side is the build side, which adaptive
-    # execution broadcasts when it measures it small, so the master's keys are
-    # filtered where they are read instead of being shuffled. The known keys
-    # found are at most the increment's keys.
+    # The master's keys are semi-joined with the increment's keys: that side is
+    # the build side, which adaptive execution broadcasts when it measures it
+    # small, so the master's keys are filtered where they are read. The known
+    # keys, a narrow table, then take their rows out of the increment, and only
+    # rows of new keys are reduced to one per key.
     laid = master_rows_for_load(clean)
-    firsts = first_fetched_per_key(laid)
     known = trimmed_keys(master).join(laid.select("sn").distinct(), "sn", "left_semi")
-    return firsts.join(known, "sn", "left_anti").select(*MASTER_COLUMNS)
+    return first_fetched_per_key(laid.join(known, "sn", "left_anti")).select(*MASTER_COLUMNS)
 
 
 def first_stored_per_key(master: DataFrame) -> DataFrame:

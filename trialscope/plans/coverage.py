@@ -15,7 +15,7 @@ from trialscope.operators import screen
 from trialscope.plans import screening as screening_sql
 from trialscope.session import new_work_dir
 from trialscope.sources.sinks import export_json
-from trialscope.sources.tables import fetch_log, scan_master
+from trialscope.sources.tables import fetch_log, scan_master, table_path
 from trialscope.sources.tables import snapshots as read_snapshots
 
 
@@ -125,11 +125,15 @@ def sponsor_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Size, filled rows, blank cells and absent layout columns of the master, in one pass."""
+    """Size, filled rows, blank cells and absent layout columns of the master, in one pass.
+
+    The table is read with its own columns, not the declared ones, so that
+    absent and additional columns show.
+    """
     from trialscope.operators.profile import profile_table
     from trialscope.schema import MASTER_COLUMNS
 
-    return profile_table(scan_master(spark, root), MASTER_COLUMNS)
+    return profile_table(spark.read.parquet(table_path(root, "trial_master")), MASTER_COLUMNS)
 
 
 # ------------------------------------------------------------ reference SQL

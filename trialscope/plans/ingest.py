@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope import rules
-from trialscope.functions import WS_CLASS
+from trialscope.functions import WS_CLASS, sn_as_int
 from trialscope.functions.sqltext import MASTER_LIST, numeric_key, utrim
 from trialscope.functions.ordering import number_rows
 from trialscope.operators import clean as CL
@@ -24,8 +24,10 @@ from trialscope.operators.coverage import key_order
 from trialscope.plans import coverage, screening
 from trialscope.schema import MASTER_COLUMNS, SCHEMAS, VIEW_NAMES
 from trialscope.session import new_work_dir, spread_for_cpu
-from trialscope.sources.sinks import append_rows, count_rows, export_csv, export_json, new_version, snapshot_table
-from trialscope.sources.tables import contacts, scan_master, scan_master_ordered, snapshots, table_path
+from trialscope.sources.sinks import (
+    append_rows, count_rows, export_csv, export_json, new_version, path_exists, snapshot_table)
+from trialscope.sources.tables import (
+    APPENDED, contacts, ensure_columns, scan_master, scan_master_ordered, snapshots, table_path)
 
 log = logging.getLogger(__name__)
 SNAPSHOT_KEYS = ["sn", "batch_id", "fetched_at"]
@@ -68,8 +70,9 @@ def clean_trial_snapshots(spark: SparkSession, root: str, out_dir: str | None =
     raw = snapshots(spark, root)
     CL.clean_output(CL.clean_trials(spread_for_cpu(raw))).write.mode("errorifexists").parquet(f"{out}/clean")
     report = CL.cleaning_report(raw)
-    export_json(report.coalesce(1), f"{out}/report")
-    log.info("cleaning report: %s", report.first().asDict())
+    counts = report.first()
+    export_json(spark.createDataFrame([counts], report.schema).coalesce(1), f"{out}/report")
+    log.info("cleaning report: %s", counts.asDict())
     return spark.read.parquet(f"{out}/clean")
 
 
@@ -91,18 +94,20 @@ def new_trials(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- loading
 
 
-def clean_increment(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Clean the crawled rows once into the run's folder and read them back.
+def clean_increment(spark: SparkSession, crawled: DataFrame) -> DataFrame:
+    """Clean ``crawled`` rows once into a folder of this run and read them back.
 
     Every later step of a job (new keys, counts, views) reads this written
     table, so the cleaning runs once and lineage stops here.
     """
-    path = f"{work}/clean_increment"
-    CL.clean_trials(spread_for_cpu(snapshots(spark, root))).write.mode("errorifexists").parquet(path)
+    path = new_work_dir(spark, "clean_increment")
+    CL.clean_trials(crawled).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def _read_master(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The master in ``paths``; an error if the first of them, the original table, has no key column."""
+    ensure_columns(spark.read.parquet(paths[0]), ["sn"])
     return spark.read.schema(SCHEMAS["trial_master"]).parquet(*paths)
 
 
@@ -114,7 +119,10 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
 
 def load_new_trials(spark: SparkSession, clean: DataFrame, master_paths: list[str],
                     append_to: str) -> tuple[DataFrame, dict]:
-    """Append one master row per clean key the master lacks; report processed, new and existing.
+    """Append one master row per clean key the master lacks; report what was done.
+
+    The report has the rows ``processed``, the ``new`` ones among them, those
+    whose key was ``existing``, and the ``master_keys`` held before.
 
     ``master_paths`` are the folders that make up the master (the append
     folder among them), so running again on the same input appends
@@ -122,9 +130,7 @@ def load_new_trials(spark: SparkSession, clean: DataFrame, master_paths: list[st
     cannot be read the job fails with no output.
     """
     master = _read_master(spark, master_paths)
-    if "sn" not in master.columns:
-        raise ValueError("master table has no key column")
-    master.select("sn").limit(1).collect()
+    held = count_rows(IN.trimmed_keys(master))
     rows = IN.rows_to_append(clean, master)
     staged = new_work_dir(spark, "staged_append")
     rows.write.mode("errorifexists").parquet(staged)
@@ -134,21 +140,39 @@ def load_new_trials(spark: SparkSession, clean: DataFrame, master_paths: list[st
     processed = count_rows(clean)
     new = count_rows(appended)
     report = {"processed": processed, "new": new,
-              "existing": count_rows(laid.join(IN.trimmed_keys(master), "sn", "left_semi"))}
+              "existing": count_rows(laid.join(IN.trimmed_keys(master), "sn", "left_semi")), "master_keys": held}
     log.info("master load: %s", json.dumps(report))
     return appended, report
 
 
 def initial_master_load(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Load cleaned snapshots into the master, new keys only; returns the rows appended."""
+    """Load cleaned snapshots into the master, new keys only; returns the rows appended.
+
+    ``work`` is the folder of the lasting master: rows are appended there, and
+    a second run with the same folder appends nothing. Without it the run
+    starts from the original master alone.
+    """
     work = work or new_work_dir(spark, "initial_master_load")
-    append_to = f"{work}/master_appended"
-    _ensure_folder(spark, append_to)
-    clean = clean_increment(spark, root, work)
-    appended, _ = load_new_trials(spark, clean, [table_path(root, "trial_master"), append_to], append_to)
+    append_to = f"{work}/{APPENDED}"
+    paths = [table_path(root, "trial_master"), append_to]
+    _ensure_master(spark, *paths)
+    clean = clean_increment(spark, spread_for_cpu(snapshots(spark, root)))
+    appended, report = load_new_trials(spark, clean, paths, append_to)
+    _write_report(spark, report, work)
     return appended
 
 
+def _ensure_master(spark: SparkSession, original: str, append_to: str) -> None:
+    """Make the append folder, once the original master has been found to have its keys."""
+    ensure_columns(spark.read.parquet(original), ["sn"])
+    if not path_exists(spark, append_to):
+        _ensure_folder(spark, append_to)
+
+
+def _write_report(spark: SparkSession, report: dict, work: str) -> None:
+    export_json(spark.createDataFrame([report]).coalesce(1), new_version(work, "report"))
+
+
 def publish_views(spark: SparkSession, master: DataFrame, lead_contacts: DataFrame,
                   views_root: str) -> str:
     """Write a new version of all three lead views; every view is replaced, empty ones too.
@@ -172,24 +196,26 @@ def daily_master_update(spark: SparkSession, root: str, work: str | None = None)
     """Clean the increment, append unseen keys to the master, rebuild the lead views.
 
     The whole ``trial_snapshots`` table is the increment. Returns the rows
-    appended; the views are rebuilt even when nothing was new.
+    appended; the views are rebuilt even when nothing was new. ``work`` is the
+    folder of the lasting master, as in ``initial_master_load``; refresh,
+    backfill and export read the added rows when given the same folder.
     """
     work = work or new_work_dir(spark, "daily_master_update")
-    append_to = f"{work}/master_appended"
-    _ensure_folder(spark, append_to)
+    append_to = f"{work}/{APPENDED}"
     paths = [table_path(root, "trial_master"), append_to]
-    clean = clean_increment(spark, root, work)
+    _ensure_master(spark, *paths)
+    clean = clean_increment(spark, spread_for_cpu(snapshots(spark, root)))
     appended, report = load_new_trials(spark, clean, paths, append_to)
     publish_views(spark, _read_master(spark, paths), contacts(spark, root), f"{work}/views")
-    export_json(spark.createDataFrame([report]).coalesce(1), f"{work}/report")
+    _write_report(spark, report, work)
     return appended
 
 
 def refresh_master_years(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Replace master rows with each trial's freshest clean snapshot, as a new master version."""
     work = work or new_work_dir(spark, "refresh_master_years")
-    master = scan_master_ordered(spark, root)
-    clean = clean_increment(spark, root, work)
+    master = scan_master_ordered(spark, root, work)
+    clean = clean_increment(spark, spread_for_cpu(snapshots(spark, root)))
     path = snapshot_table(IN.upsert_refresh(master, clean), work, "trial_master")
     return spark.read.parquet(path)
 
@@ -206,13 +232,13 @@ def backfill_missing_trials(spark: SparkSession, root: str, work: str | None = N
     merged master as a new version; the input master is left unchanged.
     """
     work = work or new_work_dir(spark, "backfill_missing_trials")
-    master = scan_master_ordered(spark, root)
-    requested = IN.requested_ids(master)
-    req_path = f"{work}/requested"
-    requested.write.mode("errorifexists").parquet(req_path)
-    requested = spark.read.parquet(req_path)
-    IN.reconcile_ids(requested, snapshots(spark, root)).write.mode("errorifexists").parquet(f"{work}/reconciled")
-    clean = clean_increment(spark, root, work)
+    master = scan_master_ordered(spark, root, work)
+    requested = spark.read.parquet(snapshot_table(IN.requested_ids(master), work, "requested"))
+    crawled = snapshots(spark, root)
+    snapshot_table(IN.reconcile_ids(requested, crawled), work, "reconciled")
+    # Only rows of requested keys are cleaned.
+    wanted = crawled.withColumn("sn_num", sn_as_int(F.col("sn"))).join(requested, "sn_num", "left_semi").drop("sn_num")
+    clean = clean_increment(spark, wanted)
     path = snapshot_table(IN.backfill(master, clean, requested), work, "trial_master")
     return spark.read.parquet(path)
 
@@ -261,10 +287,13 @@ def status_change_log(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- export
 
 
-def export_master_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Master as header CSV in key order: numeric keys by value, others by text, ties in stored order."""
+def export_master_csv(spark: SparkSession, root: str, out_dir: str | None = None, work: str | None = None) -> DataFrame:
+    """Master as header CSV in key order: numeric keys by value, others by text, ties in stored order.
+
+    Rows that load jobs have added to the lasting master in ``work`` are exported too.
+    """
     out = out_dir or new_work_dir(spark, "export_master_csv")
-    m = scan_master_ordered(spark, root)
+    m = scan_master_ordered(spark, root, work)
     order = key_order(["_file", "_row"])
     filled = m.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in MASTER_COLUMNS], "_file", "_row")
     numbered = number_rows(filled, order).select("position", *MASTER_COLUMNS)

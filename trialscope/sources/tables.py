@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.schema import SCHEMAS
+from trialscope.sources.sinks import path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,12 +26,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def scan_master(spark: SparkSession, root: str) -> DataFrame:
-    """The master table; a store with no columns is an error."""
-    df = read_table(spark, root, "trial_master")
-    if not df.columns:
-        raise ValueError("master table has no columns")
-    return df
+#: Folder, under a store, of the master rows that load jobs have added.
+APPENDED = "master_appended"
+
+
+def scan_master(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The master table, with the rows that load jobs have added under ``store``.
+
+    A table without its key column is an error: with the declared schema
+    alone, every key would read as missing.
+    """
+    ensure_columns(spark.read.parquet(table_path(root, "trial_master")), ["sn"])
+    paths = [table_path(root, "trial_master")]
+    if store and path_exists(spark, f"{store}/{APPENDED}"):
+        paths.append(f"{store}/{APPENDED}")
+    return spark.read.schema(SCHEMAS["trial_master"]).parquet(*paths)
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -68,9 +78,9 @@ def with_stored_order(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("_row"))
 
 
-def scan_master_ordered(spark: SparkSession, root: str) -> DataFrame:
+def scan_master_ordered(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The master table with its stored-order columns."""
-    return with_stored_order(scan_master(spark, root))
+    return with_stored_order(scan_master(spark, root, store))
 
 
 def ensure_columns(df: DataFrame, expected: list[str]) -> DataFrame:
