@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.work import broadcast_if_small, stored, table
+from trialscope.llm.work import stored, table
 
 #: Sentences in a run, and words that a run has at least: shorter ones repeat by chance.
 RUN_SENTENCES, RUN_WORDS = 2, 12
 
-#: A sentence with the white space behind it; the sentences of a text make up the whole text.
-SENTENCE = r"(?s).+?(?:[.!?]+\s+|\n\s*|\z)"
+#: Where a sentence ends: before the white space behind its last mark, or before a new line.
+BORDER = r"(?<=[.!?])(?=\s)|(?<!\n)(?=\n)"
 
 
 def _runs(documents: DataFrame, text: str, sentences: int, words: int) -> DataFrame:
     """``run, mark, at, doc_id``: hash, text, first sentence and id of every run that is long enough."""
-    plain = F.transform("_sentences", lambda s: F.trim(F.regexp_replace(F.lower(s), r"\s+", " ")))
-    split = documents.select("doc_id", "_mark", F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)).alias("_sentences")).select(
-        "doc_id", "_mark", plain.alias("_plain"))
+    plain = F.transform(F.split(text, BORDER, -1), lambda s: F.lower(F.btrim(s, F.lit(" \n\t\r"))))
+    split = documents.select("doc_id", "_mark", plain.alias("_plain"))
     starts = F.sequence(F.lit(0), F.size("_plain") - sentences)
     runs = F.transform(starts, lambda at: F.struct(at.alias("at"), F.array_join(F.slice("_plain", at + 1, sentences), " ").alias("run")))
     found = split.where(F.size("_plain") >= sentences).select("doc_id", "_mark", F.explode(runs).alias("_run"))
@@ -38,23 +37,22 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     others), then the earliest in the text; ``first_seen_in`` lists the
     documents that hold the first occurrences of what was removed. Repeated
     rows (same id and text) are one document. Null and empty texts stay as
-    they are. A run is compared without regard to case and white space.
+    they are. A run is compared without regard to case and to the white space
+    between its sentences.
     Input columns with the names of the new ones are replaced.
     """
     marked = documents.withColumn("_mark", F.xxhash64("doc_id", text))
-    runs = _runs(marked, text, sentences, words)
+    runs = stored(_runs(marked, text, sentences, words), "sentence-runs")
     place = F.struct("doc_id", "mark", "at")
     # A minimum and a count, both reduced before the shuffle: a very common run costs one row per task.
     repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    repeated = broadcast_if_small(stored(repeated.select("run", "first"), "repeated-runs"))
-    later = runs.join(repeated, "run").where(~place.eqNullSafe(F.col("first")))
+    later = runs.join(repeated.select("run", "first"), "run").where(~place.eqNullSafe(F.col("first")))
     covered = later.groupBy(F.col("mark").alias("_text")).agg(F.collect_set("at").alias("_at"), F.sort_array(F.collect_set("first.doc_id")).alias("_seen"))
-    covered = broadcast_if_small(stored(covered, "covered-sentences"), 20_000)
 
-    joined = marked.drop("removed", "first_seen_in").join(covered, F.col("_mark") == F.col("_text"), "left")
+    joined = marked.drop("removed", "first_seen_in").join(covered.hint("merge"), F.col("_mark") == F.col("_text"), "left")
     out = F.array_distinct(F.flatten(F.transform("_at", lambda at: F.sequence(at, at + (sentences - 1)))))
     inside = F.map_from_arrays(out, F.transform(out, lambda _: F.lit(True)))
-    kept = F.filter(F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)), lambda _, at: ~F.map_contains_key(inside, at))
+    kept = F.filter(F.split(text, BORDER, -1), lambda _, at: ~F.map_contains_key(inside, at))
     return joined.withColumns({
         text: F.when(F.col("_at").isNull(), F.col(text)).otherwise(F.array_join(kept, "")),
         "removed": F.coalesce(F.size(F.when(F.col("_at").isNotNull(), out)), F.lit(0)),
