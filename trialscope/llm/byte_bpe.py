@@ -17,7 +17,7 @@ import base64
 import heapq
 import os
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from trialscope.llm.work import table
 
 #: Characters handled at once; bounds the working arrays whatever the batch holds.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 #: A worker that remembers the tokens of more distinct pieces than this starts afresh with its next chunk.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 
 #: A piece of more bytes than this is merged by itself, with its pairs in a heap.
 LONG_PIECE = 64
@@ -188,17 +188,26 @@ class Vocabulary:
             self.tokens[rank] = token
         self.lengths = np.array([len(t) for t in self.tokens], np.int64)
         self.seen: dict[bytes, tuple[int, ...]] = {}
-        self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+
+    @cached_property
+    def byte_ids(self) -> np.ndarray:
+        """Id of each single byte."""
+        return np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that make a token, packed and sorted, and the ranks of what they make."""
+        ranks = self.ranks
         pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], r) for t, r in ranks.items()
                        for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
-        self.pairs = np.array([p for p, _ in pairs] + [np.iinfo(np.int64).max], np.int64)
-        self.pair_ranks = np.array([r for _, r in pairs] + [0], np.int64)
+        return np.array([p for p, _ in pairs] + [np.iinfo(np.int64).max], np.int64), np.array([r for _, r in pairs] + [0], np.int64)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each left and right token make together; ``NO_RANK`` if none."""
         asked = left << 32 | right
-        at = np.searchsorted(self.pairs, asked)
-        return np.where(self.pairs[at] == asked, self.pair_ranks[at], NO_RANK)
+        known, ranks = self.pairs
+        at = np.searchsorted(known, asked)
+        return np.where(known[at] == asked, ranks[at], NO_RANK)
 
     def learn(self, pieces: list[bytes]) -> None:
         """Merge ``pieces`` and remember their tokens.
@@ -364,11 +373,8 @@ def with_decoded(documents: DataFrame, ranks: dict[bytes, int], tokens: str = "t
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         if len(ids) and (ids.min() < 0 or ids.max() >= len(vocabulary.tokens)):
             raise ValueError("a token id is not in the vocabulary")
-        counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        at_byte = np.append(0, np.cumsum(vocabulary.lengths[ids]))
-        ends = at_byte[np.append(0, np.cumsum(counts))]
-        data = b"".join(map(vocabulary.tokens.__getitem__, ids.tolist()))
-        found = [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        found = [b"".join(map(vocabulary.tokens.__getitem__, ids[a:b].tolist())) for a, b in zip([0, *ends], ends)]
         return pa.array(found, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return documents.withColumn("decoded", decode(tokens))
