@@ -41,11 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids and their byte offsets for each document, and whether they decode to its very text."""
+    """Token ids of each document, and whether they decode to its very text."""
     ranks = byte_bpe.read_ranks(byte_bpe.rank_file())
-    coded = byte_bpe.with_decoded(byte_bpe.with_tokens(docs, ranks), ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", "tokens", "offsets", exact.alias("exact"))
+    return byte_bpe.with_tokens(docs, ranks, check=True).select("doc_id", "lang", "source", "tokens", "exact")
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -35,6 +36,8 @@ def test_same_tokens_as_the_public_library(spark, ranks, public):
     for text, row in zip(given, coded, strict=True):
         assert row.tokens == public.encode_ordinary(text), text
         assert bytes(row.decoded) == text.encode()
+    checked = byte_bpe.with_tokens(texts(spark, given), ranks, check=True)
+    assert checked.where("exact").count() == len(given)
 
 
 def test_offsets_point_at_the_tokens(ranks):
@@ -47,9 +50,9 @@ def test_offsets_point_at_the_tokens(ranks):
 
 
 def test_small_chunks_and_cache_change_nothing(monkeypatch, ranks, public):
-    monkeypatch.setattr(byte_bpe, "CHUNK_CHARS", 50)
+    monkeypatch.setattr(byte_bpe, "CHUNK_BYTES", 50)
     monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 10)
     vocabulary = byte_bpe.Vocabulary(ranks)
     given = odd_texts()[:300]
-    found = [t for chunk in byte_bpe._chunks(given) for t in vocabulary.encode(chunk)[0].tolist()]
+    found = [t for chunk in byte_bpe._chunks(pa.array(given)) for t in vocabulary.encode(chunk)[0].tolist()]
     assert found == [t for text in given for t in public.encode_ordinary(text)]

@@ -17,22 +17,24 @@ import base64
 import heapq
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.work import table
 
-#: Characters handled at once; bounds the working arrays whatever the batch holds.
-CHUNK_CHARS = 1_000_000
+#: Bytes of text handled at once; bounds the working arrays whatever the batch holds.
+CHUNK_BYTES = 500_000
 
 #: A worker that remembers the tokens of more distinct pieces than this starts afresh with its next chunk.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 
 #: A piece of more bytes than this is merged by itself, with its pairs in a heap.
 LONG_PIECE = 64
@@ -313,6 +315,10 @@ class Vocabulary:
         first[-1] = len(ids)
         return ids, begin[:-1] - np.repeat(text_begin[:-1], np.diff(first)), first
 
+    def decode(self, ids: np.ndarray, first: list[int]) -> list[bytes]:
+        """Bytes of each text, given where its tokens start in ``ids``; the last entry is their end."""
+        return [b"".join(map(self.tokens.__getitem__, ids[a:b].tolist())) for a, b in zip(first, first[1:])]
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a file of lines ``base64-of-token rank``, read once where the job is started."""
@@ -322,45 +328,49 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def _chunks(texts: list[str]):
-    """``texts`` in runs of about ``CHUNK_CHARS`` characters; a longer text is a run by itself."""
-    run, held = [], 0
-    for text in texts:
-        if run and held + len(text) > CHUNK_CHARS:
-            yield run
-            run, held = [], 0
-        run.append(text)
-        held += len(text)
-    if run:
-        yield run
+def _chunks(texts: pa.Array) -> Iterator[list[str]]:
+    """``texts`` in runs of about ``CHUNK_BYTES`` bytes, null as empty; a longer text is a run by itself."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    begin = 0
+    while begin < len(texts):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+        yield texts.slice(begin, end - begin).fill_null("").to_pylist()
+        begin = end
 
 
-def with_tokens(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
-    """``documents`` with ``tokens`` and ``offsets``.
+def with_tokens(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", check: bool = False) -> DataFrame:
+    """``documents`` with ``tokens`` and ``offsets``, or with ``tokens`` and ``exact`` if ``check`` is set.
 
-    ``offsets`` has the byte of the UTF-8 text at which each token starts. A
+    ``offsets`` has the byte of the UTF-8 text at which each token starts;
+    ``exact`` tells whether the tokens, decoded again, are the very text. A
     null or empty text has no tokens. Special tokens are never produced: their
     names in a text are ordinary text. Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    other, kind = ("exact", "boolean") if check else ("offsets", "array<int>")
 
-    @F.arrow_udf("struct<tokens:array<int>,offsets:array<int>>")
+    @F.arrow_udf(f"struct<tokens:array<int>,{other}:{kind}>")
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(shared)
-        ids, begins, firsts, held = [], [], [np.zeros(1, np.int64)], 0
-        for chunk in _chunks(texts.fill_null("").to_pylist()):
+        ids, others, firsts, held = [np.zeros(0, np.int32)], [np.zeros(0, bool if check else np.int32)], [np.zeros(1, np.int64)], 0
+        for chunk in _chunks(texts):
             tokens, begin, first = vocabulary.encode(chunk)
             ids.append(tokens)
-            begins.append(begin.astype(np.int32))
+            if check:
+                decoded = vocabulary.decode(tokens, first.tolist())
+                others.append(np.array([d == t.encode() for d, t in zip(decoded, chunk)], bool))
+            else:
+                others.append(begin.astype(np.int32))
             firsts.append(first[1:] + held)
             held += len(tokens)
         first = pa.array(np.concatenate(firsts).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(first, pa.array(np.concatenate(x) if x else np.zeros(0, np.int32)))
-                 for x in (ids, begins)]
-        return pa.StructArray.from_arrays(lists, ["tokens", "offsets"])
+        found = pa.array(np.concatenate(others))
+        lists = pa.ListArray.from_arrays(first, pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays([lists, found if check else pa.ListArray.from_arrays(first, found)], ["tokens", other])
 
-    coded = documents.withColumn("tokens", encode(text))
-    return coded.withColumns({"offsets": F.col("tokens.offsets"), "tokens": F.col("tokens.tokens")})
+    coded = documents.withColumn("tokens", encode(F.col(text).cast("string")))
+    return coded.withColumns({other: F.col(f"tokens.{other}"), "tokens": F.col("tokens.tokens")})
 
 
 def with_decoded(documents: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens") -> DataFrame:
@@ -374,8 +384,7 @@ def with_decoded(documents: DataFrame, ranks: dict[bytes, int], tokens: str = "t
         if len(ids) and (ids.min() < 0 or ids.max() >= len(vocabulary.tokens)):
             raise ValueError("a token id is not in the vocabulary")
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        found = [b"".join(map(vocabulary.tokens.__getitem__, ids[a:b].tolist())) for a, b in zip([0, *ends], ends)]
-        return pa.array(found, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        return pa.array(vocabulary.decode(ids, [0, *ends]), pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return documents.withColumn("decoded", decode(tokens))
 
@@ -400,7 +409,7 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
 def token_digests(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every document encoded and decoded: token count and digests of the ids and of the decoded bytes."""
     ranks = read_ranks(rank_file(folder))
-    coded = with_tokens(table(spark, root, "documents").select("doc_id", "text"), ranks)
+    coded = with_tokens(table(spark, root, "documents").select("doc_id", "text"), ranks, check=True)
     return with_decoded(coded.select("doc_id", "tokens"), ranks).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
