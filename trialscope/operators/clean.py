@@ -148,15 +148,19 @@ def clean_output(clean: DataFrame) -> DataFrame:
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Rows in and out, dummy rows removed and site columns dropped, in one pass."""
     title = title_without_status(F.col("title"))
-    return (raw.agg(
+    return report_figures(raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(~dummy_row_expr(title, F.col("title"))).alias("rows_out"),
-        F.max(F.size("sites")).alias("_max_sites"))
-        .select(
-            "rows_in", "rows_out",
-            (F.col("rows_in") - F.col("rows_out")).alias("dummy_rows_removed"),
-            F.least(F.coalesce(F.col("_max_sites"), F.lit(0)), F.lit(rules.MAX_SITES))
-            .cast("int").alias("max_sites"))
+        F.max(F.size("sites")).alias("most_sites")))
+
+
+def report_figures(counts: DataFrame) -> DataFrame:
+    """The cleaning report from its counts: ``rows_in``, ``rows_out`` and ``most_sites`` of a row."""
+    return (counts.select(
+        "rows_in", "rows_out",
+        (F.col("rows_in") - F.col("rows_out")).alias("dummy_rows_removed"),
+        F.least(F.coalesce(F.col("most_sites"), F.lit(0)), F.lit(rules.MAX_SITES))
+        .cast("int").alias("max_sites"))
         .withColumn("site_columns_dropped", (F.col("max_sites") * 2 + 1).cast("int")))
 
 

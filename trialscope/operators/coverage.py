@@ -166,10 +166,11 @@ def duplicate_master_keys(master: DataFrame) -> DataFrame:
     """Trimmed keys held by more than one row, with copies and distinct row versions."""
     key = ustrip(F.col("sn"))
     rows = master.withColumn("sn", key).filter(~is_blank(F.col("sn")))
+    # Only the keys are shuffled to find the repeated ones; whole rows are compared for those alone.
+    repeated = rows.groupBy("sn").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     whole = F.struct(*[F.col(c) for c in master.columns])
-    return (rows.groupBy("sn")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole).alias("distinct_rows"))
-            .filter(F.col("copies") > 1))
+    return (rows.join(repeated.select("sn"), "sn", "left_semi").groupBy("sn")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole).alias("distinct_rows")))
 
 
 # ------------------------------------------------------------ crawl planning

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope import rules
@@ -19,15 +19,18 @@ from trialscope.functions import WS_CLASS, sn_as_int
 from trialscope.functions.sqltext import MASTER_LIST, numeric_key, utrim
 from trialscope.functions.ordering import number_rows
 from trialscope.operators import clean as CL
+from trialscope.operators import extract as EX
 from trialscope.operators import ingest as IN
 from trialscope.operators.coverage import key_order
+from trialscope.operators.records import to_snapshots
 from trialscope.plans import coverage, screening
 from trialscope.schema import MASTER_COLUMNS, SCHEMAS, VIEW_NAMES
 from trialscope.session import new_work_dir, spread_for_cpu
+from trialscope.sources.exports import import_trial_csv_files
 from trialscope.sources.sinks import (
     append_rows, count_rows, export_csv, export_json, new_version, path_exists, snapshot_table)
 from trialscope.sources.tables import (
-    APPENDED, contacts, ensure_columns, scan_master, scan_master_ordered, snapshots, table_path)
+    APPENDED, contacts, ensure_columns, exports, pages, scan_master, scan_master_ordered, snapshots, table_path)
 
 log = logging.getLogger(__name__)
 SNAPSHOT_KEYS = ["sn", "batch_id", "fetched_at"]
@@ -67,12 +70,16 @@ def drop_dummy_rows(spark: SparkSession, root: str) -> DataFrame:
 def clean_trial_snapshots(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean every crawled row once, write the clean table and report the counts."""
     out = out_dir or new_work_dir(spark, "clean_trial_snapshots")
-    raw = snapshots(spark, root)
-    CL.clean_output(CL.clean_trials(spread_for_cpu(raw))).write.mode("errorifexists").parquet(f"{out}/clean")
-    report = CL.cleaning_report(raw)
-    counts = report.first()
-    export_json(spark.createDataFrame([counts], report.schema).coalesce(1), f"{out}/report")
-    log.info("cleaning report: %s", counts.asDict())
+    # Both counts are taken while the rows are written, so the input is read once.
+    read, kept = Observation("rows read"), Observation("rows kept")
+    raw = spread_for_cpu(snapshots(spark, root)).observe(
+        read, F.count(F.lit(1)).alias("rows_in"), F.max(F.size("sites")).alias("most_sites"))
+    clean = CL.clean_output(CL.clean_trials(raw)).observe(kept, F.count(F.lit(1)).alias("rows_out"))
+    clean.write.mode("errorifexists").parquet(f"{out}/clean")
+    counts = read.get | kept.get
+    report = CL.report_figures(spark.createDataFrame([counts], "rows_in long, rows_out long, most_sites int"))
+    export_json(report.coalesce(1), f"{out}/report")
+    log.info("cleaning counts: %s", counts)
     return spark.read.parquet(f"{out}/clean")
 
 
@@ -153,11 +160,33 @@ def initial_master_load(spark: SparkSession, root: str, work: str | None = None)
     starts from the original master alone.
     """
     work = work or new_work_dir(spark, "initial_master_load")
+    return _load(spark, root, spread_for_cpu(snapshots(spark, root)), work)
+
+
+def load_trial_pages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """From stored pages to the master: extract, clean and append the trials it lacks.
+
+    Returns the rows appended; ``work`` is as in ``initial_master_load``.
+    """
+    records = EX.assemble_records(EX.parse_pages(pages(spark, root)))
+    return _load(spark, root, to_snapshots(records), work or new_work_dir(spark, "load_trial_pages"))
+
+
+def load_export_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """From exported CSV files to the master: decode, clean and append the trials it lacks.
+
+    Returns the rows appended; ``work`` is as in ``initial_master_load``.
+    """
+    records = import_trial_csv_files(exports(spark, root))
+    return _load(spark, root, to_snapshots(records), work or new_work_dir(spark, "load_export_files"))
+
+
+def _load(spark: SparkSession, root: str, crawled: DataFrame, work: str) -> DataFrame:
+    """Clean ``crawled`` rows, append those of new keys to the lasting master in ``work`` and report."""
     append_to = f"{work}/{APPENDED}"
     paths = [table_path(root, "trial_master"), append_to]
     _ensure_master(spark, *paths)
-    clean = clean_increment(spark, spread_for_cpu(snapshots(spark, root)))
-    appended, report = load_new_trials(spark, clean, paths, append_to)
+    appended, report = load_new_trials(spark, clean_increment(spark, crawled), paths, append_to)
     _write_report(spark, report, work)
     return appended
 
@@ -201,13 +230,8 @@ def daily_master_update(spark: SparkSession, root: str, work: str | None = None)
     backfill and export read the added rows when given the same folder.
     """
     work = work or new_work_dir(spark, "daily_master_update")
-    append_to = f"{work}/{APPENDED}"
-    paths = [table_path(root, "trial_master"), append_to]
-    _ensure_master(spark, *paths)
-    clean = clean_increment(spark, spread_for_cpu(snapshots(spark, root)))
-    appended, report = load_new_trials(spark, clean, paths, append_to)
-    publish_views(spark, _read_master(spark, paths), contacts(spark, root), f"{work}/views")
-    _write_report(spark, report, work)
+    appended = _load(spark, root, spread_for_cpu(snapshots(spark, root)), work)
+    publish_views(spark, scan_master(spark, root, work), contacts(spark, root), f"{work}/views")
     return appended
 
 
