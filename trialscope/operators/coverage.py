@@ -255,13 +255,14 @@ def running_totals(per_year: DataFrame) -> DataFrame:
 
 
 def miss_run_cutoff(log: DataFrame, daily_run: int = rules.DAILY_MISS_RUN,
-                    full_run: int = rules.FULL_MISS_RUN) -> DataFrame:
+                    full_run: int = rules.FULL_MISS_RUN, most_hits: int | None = None) -> DataFrame:
     """Hits each logged crawl fetched before its stop rule fired.
 
     Per run and ID the outcome is hit if any attempt hit, else miss if any
     missed, else skip. Daily runs stop at the ID completing ``daily_run``
     consecutive misses; full runs apply ``full_run`` per key year; backfill
-    runs never stop. Skips neither extend nor reset a run.
+    runs never stop. Skips neither extend nor reset a run. With ``most_hits``
+    a daily run also stops once it has fetched so many hits.
 
     Every ordered step works on one run's IDs of one key year (at most
     99,999), however large a single run is. Within a year the current miss
@@ -315,4 +316,10 @@ def miss_run_cutoff(log: DataFrame, daily_run: int = rules.DAILY_MISS_RUN,
                .withColumn("stop", F.when(F.col("mode") == "daily", F.col("run_stop")).otherwise(F.col("seg_stop")))
                .filter(F.col("stop").isNull() | (F.col("sn_num") < F.col("stop")))
                .select("run_id", "sn_num", "mode"))
+    if most_hits is not None:
+        # The bound on the rank lets each task send on that many rows of a run at most.
+        rank = F.row_number().over(Window.partitionBy("run_id").orderBy("sn_num"))
+        daily = stopped.filter(F.col("mode") == "daily").withColumn("_rank", rank)
+        stopped = daily.filter(F.col("_rank") <= most_hits).drop("_rank").unionByName(
+            stopped.filter(F.col("mode") == "full"))
     return stopped.unionByName(unbounded)

@@ -153,27 +153,29 @@ def category_score_summary(spark: SparkSession, root: str) -> DataFrame:
 def selection_report(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N) -> DataFrame:
     """One-row report on the shortlist.
 
-    The shortlist (at most ``n`` rows) is checkpointed once, so the report's
-    several aggregates read it instead of ranking the candidates again.
+    The candidates are written once and the shortlist (at most ``n`` rows) is
+    checkpointed, so the report's several aggregates read them instead of
+    scoring and ranking again.
     """
     master = _master(spark, root)
-    cands = SL.candidates(master, AS_OF)
+    cands = _stored_candidates(spark, master, new_work_dir(spark, "selection_report"))
     short = checkpointable(SL.diversified_top_n(cands, n)).checkpoint(eager=True)
     return SL.selection_report(master, cands, short, n)
 
 
 def urgency_shortlist(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, work: str | None = None) -> DataFrame:
     """Score every trial, publish the balanced shortlist as CSV and its report as JSON.
 
-    The shortlist (at most ``n`` rows) is written once as a table; the CSV
-    (byte-order mark, warnings joined by ";") and the selection report (JSON
-    with Unicode kept) are made from that written table, so the scoring and
-    ranking run once. Returns the shortlist rows.
+    The candidates (their few ranked columns) and the shortlist are each
+    written once as a table; the CSV (byte-order mark, warnings joined by ";")
+    and the selection report (JSON with Unicode kept) are made from those, so
+    the scoring and ranking run once. Rows that load jobs have added to the
+    lasting master in ``work`` take part. Returns the shortlist rows.
     """
     out = out_dir or new_work_dir(spark, "urgency_shortlist")
-    master = _master(spark, root)
-    cands = SL.candidates(master, AS_OF)
+    master = scan_master(spark, root, work)
+    cands = _stored_candidates(spark, master, out)
     ranked = SL.diversified_top_n(cands, n).select(
         F.col("rank").cast("int").alias("rank"), *SHORTLIST_COLUMNS[1:], "status")
     short = spark.read.parquet(_store(ranked, f"{out}/shortlist"))
@@ -185,6 +187,12 @@ def urgency_shortlist(spark: SparkSession, root: str, n: int = rules.SHORTLIST_N
     return short.select(*SHORTLIST_COLUMNS)
 
 
+def _stored_candidates(spark: SparkSession, master: DataFrame, out: str) -> DataFrame:
+    """The shortlist's candidates, scored once and written with only the columns that rank and describe them."""
+    narrow = SL.candidates(master, AS_OF).select(*SHORTLIST_COLUMNS[1:], "status")
+    return spark.read.parquet(_store(narrow, f"{out}/candidates"))
+
+
 def _store(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(path)
     return path
