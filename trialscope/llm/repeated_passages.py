@@ -7,6 +7,12 @@ taken out.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +21,73 @@ from trialscope.llm.work import stored, table
 #: Sentences in a run, and words that a run has at least: shorter ones repeat by chance.
 RUN_SENTENCES, RUN_WORDS = 2, 12
 
-#: Where a sentence ends: before the white space behind its last mark, or before a new line.
-BORDER = r"(?<=[.!?])(?=\s)|(?<!\n)(?=\n)"
+#: A sentence ends behind its last mark if white space follows, and before a new line.
+BORDER = re.compile(r"[.!?](?=\s)|\n")
+
+
+def _sentences(text: str) -> tuple[list[int], list[str]]:
+    """Where each sentence begins, and its words in lower case with single spaces between them.
+
+    White space before a sentence belongs to it, so none is blank.
+    """
+    begins, plain, begin, last = [], [], 0, 0
+    borders = [m.start() if m[0] == "\n" else m.end() for m in BORDER.finditer(text)]
+    for end in [*borders, len(text)]:
+        words = " ".join(text[last:end].lower().split())
+        last = end
+        if words:
+            begins.append(begin)
+            plain.append(words)
+            begin = end
+    return begins, plain
+
+
+def _spans(plain: list[str], sentences: int, words: int) -> list[tuple[int, int]]:
+    """First sentence and end of every run that is long enough."""
+    total = np.cumsum([0] + [s.count(" ") + 1 for s in plain])
+    first = np.flatnonzero(total[sentences:] - total[:-sentences] >= words)
+    return list(zip(first.tolist(), (first + sentences).tolist()))
 
 
 def _runs(documents: DataFrame, text: str, sentences: int, words: int) -> DataFrame:
-    """``run, mark, at, doc_id``: hash, text, first sentence and id of every run that is long enough."""
-    plain = F.transform(F.split(text, BORDER, -1), lambda s: F.lower(F.btrim(s, F.lit(" \n\t\r"))))
-    split = documents.select("doc_id", "_mark", plain.alias("_plain"))
-    starts = F.sequence(F.lit(0), F.size("_plain") - sentences)
-    runs = F.transform(starts, lambda at: F.struct(at.alias("at"), F.array_join(F.slice("_plain", at + 1, sentences), " ").alias("run")))
-    found = split.where(F.size("_plain") >= sentences).select("doc_id", "_mark", F.explode(runs).alias("_run"))
-    long = F.length("_run.run") - F.length(F.translate("_run.run", " ", "")) >= words - 1
-    return found.where(long).select(F.xxhash64("_run.run").alias("run"), F.col("_mark").alias("mark"), "_run.at", "doc_id")
+    """``run, at, end, doc_id, mark``: hash, first sentence, end and document of every run that is long enough."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, spans, counts = bytearray(), [np.zeros((0, 2), np.int32)], []
+            for value in batch.column("text"):
+                plain = _sentences((value.as_py() or b"").decode(errors="replace"))[1]
+                found = _spans(plain, sentences, words)
+                for at, end in found:
+                    hashes += blake2b(" ".join(plain[at:end]).encode(), digest_size=8).digest()
+                spans.append(np.array(found, np.int32).reshape(-1, 2))
+                counts.append(len(found))
+            at, end = np.concatenate(spans).T
+            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(bytes(hashes), np.int64)), pa.array(at.copy()), pa.array(end.copy()),
+                 batch.column("doc_id").take(rows), batch.column("mark").take(rows)], ["run", "at", "end", "doc_id", "mark"])
+
+    given = documents.select("doc_id", F.col("_mark").alias("mark"), F.col(text).cast("binary").alias("text"))
+    return given.mapInArrow(find, f"run long, at int, end int, doc_id {given.schema['doc_id'].dataType.simpleString()}, mark long")
+
+
+def _cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
+    """Each text without the sentences of the given runs, and their number; null for a null text."""
+    kept, removed = [], []
+    for value, at, end in zip(texts, firsts, ends):
+        if not value.is_valid:
+            kept.append(None)
+            removed.append(0)
+            continue
+        text = value.as_py().decode(errors="replace")
+        begins = _sentences(text)[0]
+        gone = np.zeros(len(begins), bool)
+        for a, b in zip(at.as_py(), end.as_py()):
+            gone[a:b] = True
+        kept.append("".join(text[a:b] for a, b, out in zip(begins, [*begins[1:], len(text)], gone.tolist()) if not out))
+        removed.append(int(gone.sum()))
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
 
 def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words: int = RUN_WORDS, text: str = "text") -> DataFrame:
@@ -37,8 +97,7 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     others), then the earliest in the text; ``first_seen_in`` lists the
     documents that hold the first occurrences of what was removed. Repeated
     rows (same id and text) are one document. Null and empty texts stay as
-    they are. A run is compared without regard to case and to the white space
-    between its sentences.
+    they are. A run is compared without regard to case and white space.
     Input columns with the names of the new ones are replaced.
     """
     marked = documents.withColumn("_mark", F.xxhash64("doc_id", text))
@@ -47,17 +106,17 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     # A minimum and a count, both reduced before the shuffle: a very common run costs one row per task.
     repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     later = runs.join(repeated.select("run", "first"), "run").where(~place.eqNullSafe(F.col("first")))
-    covered = later.groupBy(F.col("mark").alias("_text")).agg(F.collect_set("at").alias("_at"), F.sort_array(F.collect_set("first.doc_id")).alias("_seen"))
+    covered = later.groupBy(F.col("mark").alias("_text")).agg(
+        F.collect_set(F.struct("at", "end")).alias("_runs"), F.sort_array(F.collect_set("first.doc_id")).alias("_seen"))
 
     joined = marked.drop("removed", "first_seen_in").join(covered.hint("merge"), F.col("_mark") == F.col("_text"), "left")
-    out = F.array_distinct(F.flatten(F.transform("_at", lambda at: F.sequence(at, at + (sentences - 1)))))
-    inside = F.map_from_arrays(out, F.transform(out, lambda _: F.lit(True)))
-    kept = F.filter(F.split(text, BORDER, -1), lambda _, at: ~F.map_contains_key(inside, at))
-    return joined.withColumns({
-        text: F.when(F.col("_at").isNull(), F.col(text)).otherwise(F.array_join(kept, "")),
-        "removed": F.coalesce(F.size(F.when(F.col("_at").isNotNull(), out)), F.lit(0)),
+    repeats, without = F.col("_runs").isNotNull(), F.arrow_udf(_cut, "struct<text:string,removed:int>")
+    cut = joined.withColumn("_cut", without(F.when(repeats, F.col(text).cast("binary")), F.col("_runs.at"), F.col("_runs.end")))
+    return cut.withColumns({
+        text: F.when(repeats, F.col("_cut.text")).otherwise(F.col(text)),
+        "removed": F.col("_cut.removed"),
         "first_seen_in": F.coalesce("_seen", F.array().cast("array<long>")),
-    }).drop("_mark", "_text", "_at", "_seen")
+    }).drop("_mark", "_text", "_runs", "_seen", "_cut")
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
