@@ -1,8 +1,9 @@
 """Passages that repeat across documents, removed sentence by sentence.
 
-Every run of consecutive sentences is hashed. Over all documents, the first
-occurrence of a run stays; the sentences that any later occurrence covers are
-taken out.
+Runs of consecutive sentences are hashed, each as short as the least number of
+words allows. Together they cover every longer passage from end to end. Over
+all documents, the first occurrence of a run stays; the sentences that any
+later occurrence covers are taken out.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from trialscope.llm.work import stored, table
 
-#: Sentences in a run, and words that a run has at least: shorter ones repeat by chance.
+#: Sentences and words that a run has at least: shorter ones repeat by chance.
 RUN_SENTENCES, RUN_WORDS = 2, 12
 
-#: A sentence ends behind its last mark if white space follows, and before a new line.
-BORDER = re.compile(r"[.!?](?=\s)|\n")
+#: A sentence ends behind its last mark if white space follows, and before a new line. Full-width marks need no white space.
+BORDER = re.compile(r"[.!?](?=\s)|\n|[。！？｡][」』”’）]?")
+
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese. Two count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def _sentences(text: str) -> tuple[list[int], list[str]]:
@@ -42,15 +46,28 @@ def _sentences(text: str) -> tuple[list[int], list[str]]:
     return begins, plain
 
 
+def _size(plain: str) -> int:
+    """Words of a sentence."""
+    words = plain.count(" ") + 1
+    return words if plain.isascii() else max(words, len(UNSPACED.sub("", plain).split()) + len(UNSPACED.findall(plain)) // 2)
+
+
 def _spans(plain: list[str], sentences: int, words: int) -> list[tuple[int, int]]:
-    """First sentence and end of every run that is long enough."""
-    total = np.cumsum([0] + [s.count(" ") + 1 for s in plain])
-    first = np.flatnonzero(total[sentences:] - total[:-sentences] >= words)
-    return list(zip(first.tolist(), (first + sentences).tolist()))
+    """First sentence and end of the shortest long enough run from each sentence on, and of that up to each sentence.
+
+    Those from a sentence on may miss the last sentences of a passage, where
+    they grow out of it; those up to a sentence hold them.
+    """
+    total = np.cumsum([0] + [_size(s) for s in plain])
+    at = np.arange(len(total))
+    ends = np.maximum(np.searchsorted(total, total + words), at + sentences)
+    firsts = np.minimum(np.searchsorted(total, total - words, "right") - 1, at - sentences)
+    onward, upto = ends < len(total), firsts >= 0
+    return sorted({*zip(at[onward].tolist(), ends[onward].tolist()), *zip(firsts[upto].tolist(), at[upto].tolist())})
 
 
 def _runs(documents: DataFrame, text: str, sentences: int, words: int) -> DataFrame:
-    """``run, at, end, doc_id, mark``: hash, first sentence, end and document of every run that is long enough."""
+    """``run, at, end, doc_id, mark``: hash, first sentence, end and document of the runs in each text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +114,8 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     others), then the earliest in the text; ``first_seen_in`` lists the
     documents that hold the first occurrences of what was removed. Repeated
     rows (same id and text) are one document. Null and empty texts stay as
-    they are. A run is compared without regard to case and white space.
+    they are. A run has at least ``sentences`` sentences and ``words`` words
+    and is compared without regard to case and white space.
     Input columns with the names of the new ones are replaced.
     """
     marked = documents.withColumn("_mark", F.xxhash64("doc_id", text))
