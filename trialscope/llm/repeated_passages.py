@@ -1,9 +1,10 @@
 """Passages that repeat across documents, removed sentence by sentence.
 
 Runs of consecutive sentences are hashed, each as short as the least number of
-words allows. Together they cover every longer passage from end to end. Over
-all documents, the first occurrence of a run stays; the sentences that any
-later occurrence covers are taken out.
+words allows. Together they cover every longer passage from end to end. A long
+sentence is a run by itself, whatever stands beside it. Over all documents, the
+first occurrence of a run stays; the sentences that any later occurrence covers
+are taken out.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from trialscope.llm.work import stored, table
 #: Sentences and words that a run has at least: shorter ones repeat by chance.
 RUN_SENTENCES, RUN_WORDS = 2, 12
 
+#: Words of a sentence that is a run by itself.
+LONG_SENTENCE = 50
+
 #: A sentence ends behind its last mark if white space follows, and before a new line. Full-width marks need no white space.
 BORDER = re.compile(r"[.!?](?=\s)|\n|[。！？｡][」』”’）]?")
 
@@ -53,17 +57,19 @@ def _size(plain: str) -> int:
 
 
 def _spans(plain: list[str], sentences: int, words: int) -> list[tuple[int, int]]:
-    """First sentence and end of the shortest long enough run from each sentence on, and of that up to each sentence.
+    """First sentence and end of the shortest long enough run from each sentence on, of that up to each, and of long sentences.
 
     Those from a sentence on may miss the last sentences of a passage, where
     they grow out of it; those up to a sentence hold them.
     """
-    total = np.cumsum([0] + [_size(s) for s in plain])
+    sizes = [_size(s) for s in plain]
+    total = np.cumsum([0] + sizes)
     at = np.arange(len(total))
     ends = np.maximum(np.searchsorted(total, total + words), at + sentences)
     firsts = np.minimum(np.searchsorted(total, total - words, "right") - 1, at - sentences)
     onward, upto = ends < len(total), firsts >= 0
-    return sorted({*zip(at[onward].tolist(), ends[onward].tolist()), *zip(firsts[upto].tolist(), at[upto].tolist())})
+    long = {(k, k + 1) for k, size in enumerate(sizes) if size >= LONG_SENTENCE}
+    return sorted(long.union(zip(at[onward].tolist(), ends[onward].tolist()), zip(firsts[upto].tolist(), at[upto].tolist())))
 
 
 def _runs(documents: DataFrame, text: str, sentences: int, words: int) -> DataFrame:
@@ -114,8 +120,9 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     others), then the earliest in the text; ``first_seen_in`` lists the
     documents that hold the first occurrences of what was removed. Repeated
     rows (same id and text) are one document. Null and empty texts stay as
-    they are. A run has at least ``sentences`` sentences and ``words`` words
-    and is compared without regard to case and white space.
+    they are. A run has at least ``sentences`` sentences and ``words`` words,
+    or is one sentence of ``LONG_SENTENCE`` words, and is compared without
+    regard to case and white space.
     Input columns with the names of the new ones are replaced.
     """
     marked = documents.withColumn("_mark", F.xxhash64("doc_id", text))
