@@ -1,9 +1,9 @@
 """Licences named or quoted in texts, recognised by their sentences.
 
-Sentences are normalised and looked up among known licence sentences. What is
-left of a text is the sequence of their identifiers, and ordered rules tell
-which licences such a sequence stands for: full texts first, then notices and
-mere mentions.
+Texts are normalised and searched for known licence sentences, which may run
+over several lines. What is left of a text is the sequence of their
+identifiers, and ordered rules tell which licences such a sequence stands for:
+full texts first, then notices and mere mentions.
 """
 
 from __future__ import annotations
@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 
 from trialscope.llm.work import table
 
-#: Known sentences in normal form (lower case, words and numbers with single spaces) and their identifiers.
+#: What comes before a licence's name: "licensed under", "This project is released under the terms of the" and the like.
+#: A subject has up to six words in one line, none of which denies or doubts.
+UNDER = (r"(?:(?:(?!(?:no|not|none|nothing|never|neither|nor|if|unless|whether)\x20)[\p{L}\p{N}]++\x20){1,6}(?:is|are) (?:also |dual )?)?"
+         "(?:licensed|released|distributed|published|provided|available|made available) under (?:the terms of )?(?:an? |the )?")
+
+#: What may follow it: "see the LICENSE file for details".
+SEE = "(?: see(?: the| license| licence| copying| file| md| txt| for| more| full| text| details| information){1,12})?"
+
+#: Patterns of known sentences in normal form (lower case, words and numbers with single spaces) and their identifiers.
 SENTENCES = {
-    "licensed under the apache license version 2 0": "apache-notice",
-    "licensed under the apache license version 2 0 the license": "apache-notice",
+    f"{UNDER}apache license version 2 0(?: the license)?{SEE}": "apache-notice",
     "you may not use this file except in compliance with the license": "apache-compliance",
-    "this work is licensed under the gnu general public license version 2": "gpl-2-notice",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
+    f"{UNDER}gnu general public license version 2{SEE}": "gpl-2-notice",
+    f"{UNDER}gnu general public license version 3{SEE}": "gpl-3-notice",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
     "as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
     "as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
-    "licensed under cc by 4 0": "cc-by-notice",
-    "licensed under cc by sa 4 0": "cc-by-sa-notice",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
+    f"{UNDER}cc by 4 0{SEE}": "cc-by-notice",
+    f"{UNDER}cc by sa 4 0{SEE}": "cc-by-sa-notice",
+    f"{UNDER}cc by nc 4 0{SEE}": "cc-by-nc-notice",
+    f"{UNDER}mit license{SEE}": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
     "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
     "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
@@ -45,7 +51,7 @@ SENTENCES = {
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    r"neither the name of (?:[\p{L}\p{N}]++ ){1,15}?nor the names of its contributors may be used to endorse or promote products "
     "derived from this software without specific prior written permission": "bsd-names",
 }
 
@@ -67,7 +73,10 @@ RULES = [
 ]
 
 #: Every known sentence has one of these; a text without them is not cut into sentences.
-HINT = "(?i)licen|permi|redistribut|warrant"
+HINT = r"(?i)licen|permi|redistribut|warrant|under\s+cc\W+by"
+
+#: Between two words of a sentence: a space, or the number of the next piece where a line or part of a sentence ends.
+GAP = r"(?:\x20|\n\d+#)"
 
 
 def _matched(sequence: Column) -> Column:
@@ -90,18 +99,26 @@ def _rule(licence: str, sentences: list[str]) -> Callable[[Column], Column]:
         F.when(s.rest.rlike(pattern), F.array_append(s.licences, F.lit(licence))).otherwise(s.licences).alias("licences"))
 
 
+def _name(sentence: Column) -> Column:
+    """Identifier of a known sentence in normal form."""
+    return F.coalesce(*[F.when(F.trim(sentence).rlike(f"^(?:{pattern})$"), F.lit(name)) for pattern, name in SENTENCES.items()])
+
+
 def with_licences(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``licence_sentences`` and ``licences``, both empty where nothing is known.
 
-    ``licence_sentences`` has the identifiers in text order with their
-    sentence numbers from 0, ``licences`` each licence once. Every row stays;
+    ``licence_sentences`` has the identifiers in text order with the
+    numbers of the pieces where they begin (texts are cut at sentence marks,
+    colons, semicolons and new lines; the first piece is 0), ``licences`` each licence once. Every row stays;
     a null text has neither. Input columns of these names are replaced.
     """
-    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
     cut = F.split(F.lower(F.when(F.col(text).rlike(HINT), F.col(text)).otherwise("")), r"(?<=[.!?;:])\s+|\n")
-    plain = F.transform(cut, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
-    named = F.transform(plain, lambda s, at: F.struct(at.alias("sentence"), F.try_element_at(known, s).alias("name")))
-    found = documents.withColumn("licence_sentences", F.filter(named, lambda s: s["name"].isNotNull()))
+    plain = F.transform(cut, lambda s, at: F.concat(at.cast("string"), F.lit("#"), F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))))
+    # A known sentence begins and ends with a piece, and may run over the ends of others, but not over an empty one.
+    known = r"\d+#(?:" + "|".join(s.replace(" ", GAP) for s in SENTENCES) + r")(?=\n)"
+    matches = F.regexp_extract_all(F.concat(F.array_join(plain, "\n"), F.lit("\n")), F.lit(known), F.lit(0))
+    found = documents.withColumn("licence_sentences", F.transform(matches, lambda m: F.struct(
+        F.substring_index(m, "#", 1).cast("int").alias("sentence"), _name(F.regexp_replace(m, r"\n?\d+#", " ")).alias("name"))))
     sequence = F.concat(F.lit(" "), F.array_join("licence_sentences.name", "  "), F.lit(" "))
     return found.withColumn("licences", F.when(F.size("licence_sentences") > 0, _matched(sequence)).otherwise(
         F.array().cast("array<string>")))
