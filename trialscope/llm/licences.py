@@ -23,19 +23,24 @@ UNDER = (r"(?:(?:(?!(?:no|not|none|nothing|never|neither|nor|if|unless|whether)\
 #: What may follow it: "see the LICENSE file for details".
 SEE = "(?: see(?: the| license| licence| copying| file| md| txt| for| more| full| text| details| information){1,12})?"
 
+#: How notices of the GNU licence begin. The words before "you can" end in a colon or semicolon and may name any program.
+GPL = "(?:this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public license"
+
 #: Patterns of known sentences in normal form (lower case, words and numbers with single spaces) and their identifiers.
 SENTENCES = {
     f"{UNDER}apache license version 2 0(?: the license)?{SEE}": "apache-notice",
     "you may not use this file except in compliance with the license": "apache-compliance",
     f"{UNDER}gnu general public license version 2{SEE}": "gpl-2-notice",
     f"{UNDER}gnu general public license version 3{SEE}": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
-    "as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
-    "as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
-    f"{UNDER}cc by 4 0{SEE}": "cc-by-notice",
-    f"{UNDER}cc by sa 4 0{SEE}": "cc-by-sa-notice",
-    f"{UNDER}cc by nc 4 0{SEE}": "cc-by-nc-notice",
+    f"{GPL} as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
+    f"{GPL} as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
+    f"{GPL}(?: version 2 as published by the free software foundation| as published by the free software foundation version 2(?: of the license)?)":
+        "gpl-2-notice",
+    f"{GPL}(?: version 3 as published by the free software foundation| as published by the free software foundation version 3(?: of the license)?)":
+        "gpl-3-notice",
+    f"{UNDER}(?:cc by 4 0|creative commons attribution 4 0 international(?: license)?){SEE}": "cc-by-notice",
+    f"{UNDER}(?:cc by sa 4 0|creative commons attribution sharealike 4 0 international(?: license)?){SEE}": "cc-by-sa-notice",
+    f"{UNDER}(?:cc by nc 4 0|creative commons attribution noncommercial 4 0 international(?: license)?){SEE}": "cc-by-nc-notice",
     f"{UNDER}mit license{SEE}": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
     "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
@@ -73,7 +78,7 @@ RULES = [
 ]
 
 #: Every known sentence has one of these; a text without them is not cut into sentences.
-HINT = r"(?i)licen|permi|redistribut|warrant|under\s+cc\W+by"
+HINT = r"(?i)licen|permi|redistribut|warrant|under\s+cc\W+by|creative\s+commons"
 
 #: Between two words of a sentence: a space, or the number of the next piece where a line or part of a sentence ends.
 GAP = r"(?:\x20|\n\d+#)"
