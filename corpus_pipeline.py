@@ -41,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its very text."""
+    """Token ids of each document, the byte at which each token starts, and whether they decode to its very text."""
     ranks = byte_bpe.read_ranks(byte_bpe.rank_file())
-    return byte_bpe.with_tokens(docs, ranks, check=True).select("doc_id", "lang", "source", "tokens", "exact")
+    return byte_bpe.with_tokens(docs, ranks, check=True).select("doc_id", "lang", "source", "tokens", "offsets", "exact")
 
 
 STAGES = [

@@ -15,4 +15,5 @@ def test_stages(spark, sf_small):
         assert docs.columns == columns or name == "byte-level BPE"
     assert counts[0] > counts[1] > counts[2] == counts[3] > counts[4] == counts[5] > 0
     assert docs.where("not exact").count() == 0
+    assert docs.where("size(offsets) = size(tokens) and offsets[0] = 0").count() == counts[5]
     assert corpus_pipeline.run(spark, sf_small).count() == counts[5]

@@ -339,8 +339,8 @@ def _chunks(texts: pa.Array) -> Iterator[list[str]]:
         begin = end
 
 
-def with_tokens(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", check: bool = False) -> DataFrame:
-    """``documents`` with ``tokens`` and ``offsets``, or with ``tokens`` and ``exact`` if ``check`` is set.
+def with_tokens(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", check: bool = False, offsets: bool = True) -> DataFrame:
+    """``documents`` with ``tokens``, with ``offsets`` unless they are not wanted, and with ``exact`` if ``check`` is set.
 
     ``offsets`` has the byte of the UTF-8 text at which each token starts;
     ``exact`` tells whether the tokens, decoded again, are the very text. A
@@ -348,29 +348,32 @@ def with_tokens(documents: DataFrame, ranks: dict[bytes, int], text: str = "text
     names in a text are ordinary text. Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    other, kind = ("exact", "boolean") if check else ("offsets", "array<int>")
+    kinds = {"tokens": "array<int>"} | ({"offsets": "array<int>"} if offsets else {}) | ({"exact": "boolean"} if check else {})
 
-    @F.arrow_udf(f"struct<tokens:array<int>,{other}:{kind}>")
+    @F.arrow_udf(f"struct<{','.join(f'{name}:{kind}' for name, kind in kinds.items())}>")
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(shared)
-        ids, others, firsts, held = [np.zeros(0, np.int32)], [np.zeros(0, bool if check else np.int32)], [np.zeros(1, np.int64)], 0
+        ids, begins, exact, firsts, held = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, bool)], [np.zeros(1, np.int64)], 0
         for chunk in _chunks(texts):
             tokens, begin, first = vocabulary.encode(chunk)
             ids.append(tokens)
+            if offsets:
+                begins.append(begin.astype(np.int32))
             if check:
                 decoded = vocabulary.decode(tokens, first.tolist())
-                others.append(np.array([d == t.encode() for d, t in zip(decoded, chunk)], bool))
-            else:
-                others.append(begin.astype(np.int32))
+                exact.append(np.array([d == t.encode() for d, t in zip(decoded, chunk)], bool))
             firsts.append(first[1:] + held)
             held += len(tokens)
         first = pa.array(np.concatenate(firsts).astype(np.int32))
-        found = pa.array(np.concatenate(others))
-        lists = pa.ListArray.from_arrays(first, pa.array(np.concatenate(ids)))
-        return pa.StructArray.from_arrays([lists, found if check else pa.ListArray.from_arrays(first, found)], ["tokens", other])
+        found = {"tokens": pa.ListArray.from_arrays(first, pa.array(np.concatenate(ids)))}
+        if offsets:
+            found["offsets"] = pa.ListArray.from_arrays(first, pa.array(np.concatenate(begins)))
+        if check:
+            found["exact"] = pa.array(np.concatenate(exact))
+        return pa.StructArray.from_arrays(list(found.values()), list(found))
 
     coded = documents.withColumn("tokens", encode(F.col(text).cast("string")))
-    return coded.withColumns({other: F.col(f"tokens.{other}"), "tokens": F.col("tokens.tokens")})
+    return coded.withColumns({name: F.col(f"tokens.{name}") for name in kinds})
 
 
 def with_decoded(documents: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens") -> DataFrame:
@@ -409,7 +412,7 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
 def token_digests(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every document encoded and decoded: token count and digests of the ids and of the decoded bytes."""
     ranks = read_ranks(rank_file(folder))
-    coded = with_tokens(table(spark, root, "documents").select("doc_id", "text"), ranks, check=True)
+    coded = with_tokens(table(spark, root, "documents").select("doc_id", "text"), ranks, check=True, offsets=False)
     return with_decoded(coded.select("doc_id", "tokens"), ranks).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
