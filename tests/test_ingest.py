@@ -73,15 +73,14 @@ def test_views_overlap_premium(spark, sf_mid):
 
 def test_initial_load_is_idempotent(spark, sf_small, tmp_path):
     from trialscope.plans import ingest
-    from trialscope.sources.tables import snapshots, table_path
+    from trialscope.sources.tables import snapshots
 
     work = str(tmp_path)
     first = ingest.initial_master_load(spark, sf_small, work)
     n = first.count()
     assert n == first.select("sn").distinct().count() and n > 0
     clean = CL.clean_trials(snapshots(spark, sf_small))
-    paths = [table_path(sf_small, "trial_master"), f"{work}/master_appended"]
-    again, report = ingest.load_new_trials(spark, clean, paths, f"{work}/master_appended")
+    again, report = ingest.load_new_trials(spark, sf_small, clean, work, "again")
     assert again.count() == 0 and report["new"] == 0
 
 
@@ -115,12 +114,12 @@ def test_load_fails_without_master_and_writes_nothing(spark, sf_small, tmp_path)
     from trialscope.plans import ingest
     from trialscope.sources.sinks import path_exists
 
-    append_to = str(tmp_path / "appended")
+    store = str(tmp_path / "store")
     clean = CL.clean_trials(snapshot_rows(spark, [dict(sn="1", batch_id=1, fetched_at=T0, title="모집중 a",
                                                        sponsor="가")]))
     with pytest.raises(Exception):
-        ingest.load_new_trials(spark, clean, [str(tmp_path / "no_such_master")], append_to)
-    assert not path_exists(spark, append_to)
+        ingest.load_new_trials(spark, str(tmp_path / "no_such_tables"), clean, store, "load")
+    assert not path_exists(spark, store)
 
 
 def test_empty_view_is_published_empty(spark, tmp_path):

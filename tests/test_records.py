@@ -48,6 +48,7 @@ def test_record_layout(spark):
     full, odd, empty = to_snapshots(rows).collect()
     assert to_snapshots(rows).columns == SCHEMAS["trial_snapshots"].names
     assert (full.sn, full.fetched_at, full.title, full.sponsor) == ("7", AT, "t", None)
-    assert [tuple(s) for s in full.sites] == [("B", "Lee", None), ("J", None, None)]
+    assert [tuple(s) for s in full.sites if any(s)] == [(None, None, "no name"), ("B", "Lee", None), ("J", None, None)]
+    assert [k for k, s in enumerate(full.sites, 1) if s.name] == [2, 10]  # each keeps its number
     assert [tuple(e) for e in full.extras] == [("비고", "note")]
     assert (odd.fetched_at, odd.sites, odd.extras, empty.sn, empty.sites) == (None, [], [], None, [])

@@ -11,7 +11,7 @@ from trialscope.operators import coverage as C
 from trialscope.operators import extract as EX
 from trialscope.plans import coverage, ingest
 from trialscope.sources.exports import decode_body, split_records
-from trialscope.sources.tables import APPENDED, scan_master
+from trialscope.sources.tables import scan_master
 
 
 @pytest.mark.parametrize("job", [ingest.initial_master_load, ingest.daily_master_update])
@@ -35,7 +35,7 @@ def test_master_without_keys_is_refused_and_profiled(spark, sf_small, tmp_path):
     for job in (ingest.initial_master_load, ingest.daily_master_update):
         with pytest.raises(ValueError, match="sn"):
             job(spark, str(root), str(tmp_path / "work"))
-    assert not (tmp_path / "work" / APPENDED).exists()
+    assert not (tmp_path / "work").exists()
     profile = coverage.table_profile(spark, str(root)).first()
     assert (profile.column_count, profile.missing_columns) == (23, ["sn", "age"])
 

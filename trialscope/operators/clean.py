@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trialscope import rules
 from trialscope.functions import WS_CLASS, as_text, is_blank, ustrip
 from trialscope.functions.periods import with_months
-from trialscope.schema import MASTER_COLUMNS
+from trialscope.schema import MASTER_COLUMNS, master_layout
 
 # Status prefix of a crawled title: optional bracket, status word, optional
 # closing bracket and separator, with any white space around them.
@@ -132,12 +132,13 @@ def clean_trials(raw: DataFrame) -> DataFrame:
     cols = [derived[c].alias(c) if c in derived else F.col(c)
             for c in CLEAN_COLUMNS if c not in ("start_month", "end_month")]
     # The crawl time stays as a trailing column so jobs can order snapshots;
-    # clean_output drops it for the published table.
-    if "fetched_at" in raw.columns:
-        cols.append(F.col("fetched_at"))
+    # clean_output drops it for the published table. Pages and exported files
+    # also tell views and registration date, which pass through to the master.
+    carried = [c for c in ("fetched_at", "views", "registered_on") if c in raw.columns]
+    cols += [F.col(c) for c in carried]
     keep = ~dummy_row_expr(title_without_status(F.col("title")), F.col("title"))
     with_period = with_months(raw.filter(keep).select(*cols))
-    return with_period.select(*CLEAN_COLUMNS, *(["fetched_at"] if "fetched_at" in raw.columns else []))
+    return with_period.select(*CLEAN_COLUMNS, *carried)
 
 
 def clean_output(clean: DataFrame) -> DataFrame:
@@ -188,12 +189,6 @@ def to_master_layout(clean: DataFrame, sites: int = 5) -> DataFrame:
     return clean.select(*cols, *extra)
 
 
-def master_layout(sites: int = 5) -> list[str]:
-    """Master column names with ``sites`` site columns (24 columns for 5, 49 for 30)."""
-    fields = [c for c in MASTER_COLUMNS if not c.startswith("site_") and c not in ("views", "registered_on")]
-    return fields + [f"site_{i}" for i in range(1, sites + 1)] + ["views", "registered_on"]
-
-
 # The brief layout: key, title, sponsor, phase and status only.
 BRIEF_COLUMNS = ["sn", "title", "sponsor", "phase", "status"]
 

@@ -23,7 +23,7 @@ from trialscope.functions import is_blank, sn_as_int, ustrip
 from trialscope.operators import screen
 from trialscope.operators.clean import garbage_title_expr, title_without_status, to_master_layout
 from trialscope.operators.coverage import missing_ids
-from trialscope.schema import MASTER_COLUMNS
+from trialscope.schema import MASTER_COLUMNS, master_layout
 
 ORDER_COLS = ["_file", "_row"]
 
@@ -65,23 +65,27 @@ def latest_fetched_per_key(laid: DataFrame) -> DataFrame:
     return _pick(laid, "sn", ["fetched_at", "batch_id"], latest=True)
 
 
-def master_rows_for_load(clean: DataFrame) -> DataFrame:
+def _site_columns(master: DataFrame) -> int:
+    return sum(c.startswith("site_") for c in master.columns)
+
+
+def master_rows_for_load(clean: DataFrame, sites: int = 5) -> DataFrame:
     """Clean rows in the master layout with a trimmed, non-blank key, crawl order columns kept."""
-    laid = to_master_layout(clean)
-    keep = MASTER_COLUMNS + [c for c in ("fetched_at", "batch_id") if c in laid.columns]
+    laid = to_master_layout(clean, sites)
+    keep = master_layout(sites) + [c for c in ("fetched_at", "batch_id") if c in laid.columns]
     return laid.select(*keep).filter(F.col("sn") != "")
 
 
-def rows_to_append(clean: DataFrame, master: DataFrame) -> DataFrame:
+def rows_to_append(clean: DataFrame, master: DataFrame, sites: int = 5) -> DataFrame:
     """Master rows to append: one per new key, the first fetched clean row of it."""
     # The master's keys are semi-joined with the increment's keys: that side is
     # the build side, which adaptive execution broadcasts when it measures it
     # small, so the master's keys are filtered where they are read. The known
     # keys, a narrow table, then take their rows out of the increment, and only
     # rows of new keys are reduced to one per key.
-    laid = master_rows_for_load(clean)
+    laid = master_rows_for_load(clean, sites)
     known = trimmed_keys(master).join(laid.select("sn").distinct(), "sn", "left_semi")
-    return first_fetched_per_key(laid.join(known, "sn", "left_anti")).select(*MASTER_COLUMNS)
+    return first_fetched_per_key(laid.join(known, "sn", "left_anti")).select(*master_layout(sites))
 
 
 def first_stored_per_key(master: DataFrame) -> DataFrame:
@@ -90,13 +94,18 @@ def first_stored_per_key(master: DataFrame) -> DataFrame:
     Needs the stored-order columns ``_file`` and ``_row``.
     """
     trimmed = master.withColumn("sn", ustrip(F.col("sn")))
-    row = F.struct(*[F.col(c) for c in MASTER_COLUMNS])
+    row = F.struct(*[F.col(c) for c in master.columns if c not in ORDER_COLS])
     order = F.struct(*[F.col(c) for c in ORDER_COLS])
     return trimmed.groupBy("sn").agg(F.min_by(row, order).alias("_r")).select("_r.*")
 
 
+def merged_master(master: DataFrame) -> DataFrame:
+    """The master with one row per trimmed key, the first in stored order, and nulls as empty text."""
+    return _nulls_as_empty(first_stored_per_key(master))
+
+
 def _nulls_as_empty(df: DataFrame) -> DataFrame:
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in MASTER_COLUMNS])
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
 def upsert_refresh(master: DataFrame, clean: DataFrame) -> DataFrame:
@@ -106,12 +115,12 @@ def upsert_refresh(master: DataFrame, clean: DataFrame) -> DataFrame:
     exists; keys without a fresh row keep their (first stored) master row.
     """
     current = first_stored_per_key(master)
-    fresh = latest_fetched_per_key(master_rows_for_load(clean)).select(*MASTER_COLUMNS)
+    fresh = latest_fetched_per_key(master_rows_for_load(clean, _site_columns(master))).select(current.columns)
     kept_meta = current.select("sn", F.col("views").alias("_views"), F.col("registered_on").alias("_reg"))
     fresh = (fresh.join(kept_meta, "sn", "left")
              .withColumn("views", F.coalesce(F.col("_views"), F.col("views")))
              .withColumn("registered_on", F.coalesce(F.col("_reg"), F.col("registered_on")))
-             .select(*MASTER_COLUMNS))
+             .select(current.columns))
     untouched = current.join(fresh.select("sn"), "sn", "left_anti")
     return _nulls_as_empty(fresh.unionByName(untouched))
 
@@ -131,16 +140,18 @@ def reconcile_ids(requested: DataFrame, fetched: DataFrame) -> DataFrame:
             .select("sn_num", F.coalesce(F.col("found"), F.lit(False)).alias("found")))
 
 
+def found_rows(clean: DataFrame, master: DataFrame, requested: DataFrame, sites: int = 5) -> DataFrame:
+    """Master rows to add for requested keys: the first fetched clean row of each that the master lacks."""
+    # The request list has one row per ID, so the semi join cannot fan out;
+    # filtering first leaves only requested keys for the pick.
+    wanted = clean.withColumn("sn_num", sn_as_int(F.col("sn"))).join(requested, "sn_num", "left_semi").drop("sn_num")
+    return rows_to_append(wanted, master, sites)
+
+
 def backfill(master: DataFrame, clean: DataFrame, requested: DataFrame) -> DataFrame:
     """Master plus the first fetched clean row of each requested key; existing rows always win."""
     current = first_stored_per_key(master)
-    # The request list has one row per ID, so the semi join cannot fan out;
-    # filtering first leaves only requested keys for the pick.
-    laid = master_rows_for_load(clean).withColumn("sn_num", sn_as_int(F.col("sn")))
-    wanted = laid.join(requested, "sn_num", "left_semi").drop("sn_num")
-    found = first_fetched_per_key(wanted).select(*MASTER_COLUMNS)
-    found = found.join(current.select("sn"), "sn", "left_anti")
-    return _nulls_as_empty(current.unionByName(found))
+    return _nulls_as_empty(current.unionByName(found_rows(clean, master, requested, _site_columns(master))))
 
 
 def union_snapshots(dfs: list[DataFrame]) -> DataFrame:
@@ -202,6 +213,13 @@ def view_rows(master: DataFrame, min_domestic: int = rules.MIN_DOMESTIC,
     })
 
 
+def all_contacts(edited: DataFrame, kept: DataFrame | None) -> DataFrame:
+    """Contact statuses to publish with: the hand-edited rows, and what was ``kept`` of trials that these no longer list."""
+    if kept is None:
+        return edited
+    return edited.unionByName(kept.select("view", "sn", "contact_status", F.lit(-2**63).cast("long").alias("ordinal")))
+
+
 def carry_contact_status(views: DataFrame, contacts: DataFrame) -> DataFrame:
     """View rows with the status kept for the same view and trimmed key.
 

@@ -1,36 +1,37 @@
 """Cleaning, loading and refreshing the master table, and publishing the lead views.
 
-Jobs that change a table never rewrite it in place: appends go to the
-master's append folder, rewrites (refresh, backfill, views) go to a new
-version folder, so the previous version stays readable as the backup and a
-failed run leaves nothing half-written.
+Jobs that change the master never rewrite files: they write new ones and
+publish a new version of it (see ``sources.versions``), which every later job
+reads. The version before stays readable, and a failed run leaves the master
+as it was.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trialscope import rules
-from trialscope.functions import WS_CLASS, sn_as_int
+from trialscope.functions import WS_CLASS, is_blank, sn_as_int, ustrip
 from trialscope.functions.sqltext import MASTER_LIST, numeric_key, utrim
 from trialscope.functions.ordering import number_rows
 from trialscope.operators import clean as CL
 from trialscope.operators import extract as EX
 from trialscope.operators import ingest as IN
 from trialscope.operators.coverage import key_order
-from trialscope.operators.records import to_snapshots
+from trialscope.operators.records import to_crawled_rows
 from trialscope.plans import coverage, screening
-from trialscope.schema import MASTER_COLUMNS, SCHEMAS, VIEW_NAMES
-from trialscope.session import new_work_dir, spread_for_cpu
-from trialscope.sources.exports import import_trial_csv_files
-from trialscope.sources.sinks import (
-    append_rows, count_rows, export_csv, export_json, new_version, path_exists, snapshot_table)
-from trialscope.sources.tables import (
-    APPENDED, contacts, ensure_columns, exports, pages, scan_master, scan_master_ordered, snapshots, table_path)
+from trialscope.schema import MASTER_COLUMNS, VIEW_NAMES, master_layout
+from trialscope.session import new_work_dir
+from trialscope.sources.exports import dated_records, first_exported
+from trialscope.sources.sinks import count_rows, export_csv, export_json, new_version, snapshot_table
+from trialscope.sources.tables import contacts, exports, pages, scan_master, scan_master_ordered, snapshots, version_rows
+from trialscope.sources.versions import Version, change, folders_added, store_of, write_rows, year_of_key
 
 log = logging.getLogger(__name__)
 SNAPSHOT_KEYS = ["sn", "batch_id", "fetched_at"]
@@ -72,7 +73,7 @@ def clean_trial_snapshots(spark: SparkSession, root: str, out_dir: str | None =
     out = out_dir or new_work_dir(spark, "clean_trial_snapshots")
     # Both counts are taken while the rows are written, so the input is read once.
     read, kept = Observation("rows read"), Observation("rows kept")
-    raw = spread_for_cpu(snapshots(spark, root)).observe(
+    raw = snapshots(spark, root).observe(
         read, F.count(F.lit(1)).alias("rows_in"), F.max(F.size("sites")).alias("most_sites"))
     clean = CL.clean_output(CL.clean_trials(raw)).observe(kept, F.count(F.lit(1)).alias("rows_out"))
     clean.write.mode("errorifexists").parquet(f"{out}/clean")
@@ -112,90 +113,104 @@ def clean_increment(spark: SparkSession, crawled: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _read_master(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The master in ``paths``; an error if the first of them, the original table, has no key column."""
-    ensure_columns(spark.read.parquet(paths[0]), ["sn"])
-    return spark.read.schema(SCHEMAS["trial_master"]).parquet(*paths)
+def job_store(spark: SparkSession, work: str | None, job: str) -> str:
+    """The lasting master's folder: ``work``, else the one the session names, else a folder of this run alone."""
+    return store_of(spark, work) or new_work_dir(spark, job)
 
 
-def _ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create an empty master-layout table at ``path`` (no-op when one exists)."""
-    empty = spark.createDataFrame([], SCHEMAS["trial_master"])
-    append_rows(empty, path)
+def _rows_in(spark: SparkSession, store: str, folders: list[str], sites: int) -> DataFrame:
+    """Rows of some folders of a store; an empty table for none."""
+    layout = StructType([StructField(c, StringType()) for c in master_layout(sites)])
+    return spark.read.schema(layout).parquet(*[f"{store}/{f}" for f in folders]) if folders else spark.createDataFrame([], layout)
 
 
-def load_new_trials(spark: SparkSession, clean: DataFrame, master_paths: list[str],
-                    append_to: str) -> tuple[DataFrame, dict]:
-    """Append one master row per clean key the master lacks; report what was done.
+def added_rows(spark: SparkSession, store: str, job: str, sites: int = 5) -> DataFrame:
+    """All rows that runs of ``job`` have added to the master in ``store``."""
+    return _rows_in(spark, store, folders_added(spark, store, job), sites)
 
-    The report has the rows ``processed``, the ``new`` ones among them, those
-    whose key was ``existing``, and the ``master_keys`` held before.
 
-    ``master_paths`` are the folders that make up the master (the append
-    folder among them), so running again on the same input appends
-    nothing. The master's keys are read before anything is written; if they
-    cannot be read the job fails with no output.
+def load_new_trials(spark: SparkSession, root: str, clean: DataFrame, store: str, job: str, sites: int = 5) -> tuple[DataFrame, dict]:
+    """Add one master row per clean key that the master lacks; the rows added and a report.
+
+    The report has the rows ``processed``, the ``new`` ones added and the rows
+    of ``existing`` trials. The master's keys are read before anything is
+    written; if they cannot be read the job fails with no output. If another
+    job changes the master meanwhile, the new keys are looked for again, so no
+    trial is added twice. All 30 site columns are kept; ``sites`` of them are
+    returned.
     """
-    master = _read_master(spark, master_paths)
-    held = count_rows(IN.trimmed_keys(master))
-    rows = IN.rows_to_append(clean, master)
-    staged = new_work_dir(spark, "staged_append")
-    rows.write.mode("errorifexists").parquet(staged)
-    appended = spark.read.parquet(staged)
-    append_rows(appended, append_to)
-    laid = IN.master_rows_for_load(clean)
-    processed = count_rows(clean)
-    new = count_rows(appended)
-    report = {"processed": processed, "new": new,
-              "existing": count_rows(laid.join(IN.trimmed_keys(master), "sn", "left_semi")), "master_keys": held}
-    log.info("master load: %s", json.dumps(report))
-    return appended, report
+    added: dict[str, str] = {}
+
+    def add(now: Version) -> Version:
+        rows = IN.rows_to_append(clean, version_rows(spark, root, store, now), rules.MAX_SITES)
+        added.clear()
+        added.update(write_rows(spark, store, rows, now))
+        return now.with_added(added)
+
+    change(spark, store, job, add)
+    rows = _rows_in(spark, store, list(added.values()), sites)
+    keyed = clean.select(ustrip(F.col("sn")).alias("sn"))
+    mine = keyed.join(rows.select("sn", F.lit(True).alias("new")), "sn", "left")
+    counts = mine.agg(F.count(F.lit(1)).alias("processed"), F.count_if(F.col("new").isNull() & (F.col("sn") != "")).alias("existing")).first()
+    report = {"processed": counts.processed, "new": count_rows(rows), "existing": counts.existing}
+    log.info("%s: %s", job, json.dumps(report))
+    _write_report(spark, {"job": job, **report}, store)
+    return rows, report
+
+
+def _load(spark: SparkSession, root: str, crawled: DataFrame, store: str, job: str, sites: int = 5) -> DataFrame:
+    """Clean ``crawled`` rows, add those of new keys to the lasting master in ``store`` and report."""
+    scan_master(spark, root, store)  # refuses a master without keys before anything is written
+    return load_new_trials(spark, root, clean_increment(spark, crawled), store, job, sites)[0]
 
 
 def initial_master_load(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Load cleaned snapshots into the master, new keys only; returns the rows appended.
+    """Load cleaned snapshots into the master, new keys only; returns the rows added.
 
-    ``work`` is the folder of the lasting master: rows are appended there, and
-    a second run with the same folder appends nothing. Without it the run
-    starts from the original master alone.
+    ``work`` is the folder of the lasting master: a second run with the same
+    folder adds nothing. Without it, and without a folder that the session
+    names, the run starts from the original master alone.
     """
-    work = work or new_work_dir(spark, "initial_master_load")
-    return _load(spark, root, spread_for_cpu(snapshots(spark, root)), work)
+    return _load(spark, root, snapshots(spark, root), job_store(spark, work, "initial_master_load"), "initial_master_load")
+
+
+def crawled_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The trials of all stored pages as crawled rows; of pages fetched at one time the smaller ``page_id`` comes first."""
+    records = EX.assemble_records(EX.parse_pages(pages(spark, root)))
+    return to_crawled_rows(records.withColumn("batch_id", F.col("page_id")))
 
 
 def load_trial_pages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """From stored pages to the master: extract, clean and append the trials it lacks.
+    """From stored pages to the master, without publishing lists: for filling it before the daily job takes over.
 
-    Returns the rows appended; ``work`` is as in ``initial_master_load``.
+    Returns the rows added; ``work`` is as in ``initial_master_load``.
     """
-    records = EX.assemble_records(EX.parse_pages(pages(spark, root)))
-    return _load(spark, root, to_snapshots(records), work or new_work_dir(spark, "load_trial_pages"))
+    return _load(spark, root, crawled_pages(spark, root), job_store(spark, work, "load_trial_pages"), "load_trial_pages")
 
 
-def load_export_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """From exported CSV files to the master: decode, clean and append the trials it lacks.
+def load_crawled_pages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Daily job from stored pages: extract and clean trials, add those the master lacks, rebuild the lead lists.
 
-    Returns the rows appended; ``work`` is as in ``initial_master_load``.
+    Writes the raw records, the rows added and the lists. Returns the rows
+    added; ``work`` is as in ``initial_master_load``.
     """
-    records = import_trial_csv_files(exports(spark, root))
-    return _load(spark, root, to_snapshots(records), work or new_work_dir(spark, "load_export_files"))
-
+    store = job_store(spark, work, "load_crawled_pages")
+    scan_master(spark, root, store)
+    crawled_pages(spark, root).write.mode("errorifexists").parquet(raw := new_version(store, "raw_records"))
+    added = _load(spark, root, spark.read.parquet(raw), store, "load_crawled_pages")
+    publish_current(spark, root, store)
+    return added
 
-def _load(spark: SparkSession, root: str, crawled: DataFrame, work: str) -> DataFrame:
-    """Clean ``crawled`` rows, append those of new keys to the lasting master in ``work`` and report."""
-    append_to = f"{work}/{APPENDED}"
-    paths = [table_path(root, "trial_master"), append_to]
-    _ensure_master(spark, *paths)
-    appended, report = load_new_trials(spark, clean_increment(spark, crawled), paths, append_to)
-    _write_report(spark, report, work)
-    return appended
 
+def load_export_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """First full load: the earliest record of each trial in the exported files, added where the master lacks the trial.
 
-def _ensure_master(spark: SparkSession, original: str, append_to: str) -> None:
-    """Make the append folder, once the original master has been found to have its keys."""
-    ensure_columns(spark.read.parquet(original), ["sn"])
-    if not path_exists(spark, append_to):
-        _ensure_folder(spark, append_to)
+    Returns the rows added, with all 30 site columns; ``work`` is as in
+    ``initial_master_load``.
+    """
+    records = first_exported(dated_records(exports(spark, root)))
+    store = job_store(spark, work, "load_export_files")
+    return _load(spark, root, to_crawled_rows(records), store, "load_export_files", rules.MAX_SITES)
 
 
 def _write_report(spark: SparkSession, report: dict, work: str) -> None:
@@ -208,40 +223,75 @@ def publish_views(spark: SparkSession, master: DataFrame, lead_contacts: DataFra
 
     The version folder holds ``all`` (every view row), one table per view
     (``premium``, ``recruiting``, ``approved``; an empty view is an empty
-    table, never left with old rows) and ``contacts``, the carried statuses
-    kept as their own table. Returns the version folder.
+    table, never left with old rows) and ``contacts``, the statuses known for
+    each view and trial, also of trials that are off the list now. Returns
+    the version folder.
     """
     version = new_version(views_root, "lead_views")
     IN.lead_views(master, lead_contacts).write.mode("errorifexists").parquet(f"{version}/all")
     published = spark.read.parquet(f"{version}/all")
     for view in VIEW_NAMES:
         published.filter(F.col("view") == view).write.mode("errorifexists").parquet(f"{version}/{view}")
-    (published.select("view", "sn", "contact_status").write.mode("errorifexists")
-     .parquet(f"{version}/contacts"))
+    kept = IN.latest_contacts(lead_contacts).select("view", "sn", F.coalesce("carried", F.lit("")).alias("contact_status"))
+    kept.write.mode("errorifexists").parquet(f"{version}/contacts")
     return version
 
 
+def publish_current(spark: SparkSession, root: str, store: str, folder: str | None = None) -> str:
+    """Publish the lead views of the current master, with the statuses that the last publication left.
+
+    Statuses edited by hand since, in ``lead_contacts``, win over those. The
+    three views and the statuses become current in one step. Returns their
+    folder.
+    """
+    def publish_for(now: Version) -> Version:
+        kept = spark.read.parquet(f"{store}/{now.views}/contacts") if now.views else None
+        known = IN.all_contacts(contacts(spark, root), kept)
+        master = version_rows(spark, root, store, now)
+        path = publish_views(spark, master, known, f"{store}/{folder}" if folder else store)
+        return replace(now, views=path.removeprefix(f"{store}/"))
+
+    return f"{store}/{change(spark, store, 'publish_lead_views', publish_for).views}"
+
+
 def daily_master_update(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Clean the increment, append unseen keys to the master, rebuild the lead views.
 
     The whole ``trial_snapshots`` table is the increment. Returns the rows
-    appended; the views are rebuilt even when nothing was new. ``work`` is the
-    folder of the lasting master, as in ``initial_master_load``; refresh,
-    backfill and export read the added rows when given the same folder.
+    added; the views are rebuilt even when nothing was new. ``work`` is the
+    folder of the lasting master, as in ``initial_master_load``; every job
+    reads the added rows when given the same folder.
     """
-    work = work or new_work_dir(spark, "daily_master_update")
-    appended = _load(spark, root, spread_for_cpu(snapshots(spark, root)), work)
-    publish_views(spark, scan_master(spark, root, work), contacts(spark, root), f"{work}/views")
-    return appended
-
-
-def refresh_master_years(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Replace master rows with each trial's freshest clean snapshot, as a new master version."""
-    work = work or new_work_dir(spark, "refresh_master_years")
-    master = scan_master_ordered(spark, root, work)
-    clean = clean_increment(spark, spread_for_cpu(snapshots(spark, root)))
-    path = snapshot_table(IN.upsert_refresh(master, clean), work, "trial_master")
-    return spark.read.parquet(path)
+    store = job_store(spark, work, "daily_master_update")
+    added = _load(spark, root, snapshots(spark, root), store, "daily_master_update")
+    publish_current(spark, root, store)
+    return added
+
+
+def refresh_master_years(spark: SparkSession, root: str, work: str | None = None, years: list[int] | None = None) -> DataFrame:
+    """Replace master rows with each trial's freshest clean snapshot, as a new master version.
+
+    With ``years``, only trials of these key years are refreshed. Years
+    without a fresh row keep their files; only the first refresh, which takes
+    over the original table, writes all of them. Returns the whole master.
+    """
+    store = job_store(spark, work, "refresh_master_years")
+    scan_master(spark, root, store)
+    crawled = snapshots(spark, root)
+    if years is not None:
+        crawled = crawled.where(year_of_key().isin(*map(str, years)))
+    clean = clean_increment(spark, crawled).filter(~is_blank("sn"))
+    fresh_years = {r.year for r in clean.select(year_of_key().alias("year")).distinct().collect()}
+
+    def refresh(now: Version) -> Version:
+        touched = set(now.years) | fresh_years if now.original else fresh_years
+        if not touched and not now.original:
+            return now
+        master = version_rows(spark, root, store, now, rules.MAX_SITES, touched)
+        return now.with_replaced(write_rows(spark, store, IN.upsert_refresh(master, clean), now), touched)
+
+    change(spark, store, "refresh_master_years", refresh)
+    return scan_master(spark, root, store)
 
 
 def reconcile_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -252,19 +302,18 @@ def reconcile_ids(spark: SparkSession, root: str) -> DataFrame:
 def backfill_missing_trials(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Fill holes inside each year's key range from fetched rows; existing rows always win.
 
-    Writes the request list with each ID marked found or absent, and the
-    merged master as a new version; the input master is left unchanged.
+    Writes the request list with each ID marked found or absent, and adds the
+    found rows to the master; the rows it had stay in their files, and the
+    version before stays readable. Returns the whole master, one row per key.
     """
-    work = work or new_work_dir(spark, "backfill_missing_trials")
-    master = scan_master_ordered(spark, root, work)
-    requested = spark.read.parquet(snapshot_table(IN.requested_ids(master), work, "requested"))
+    store = job_store(spark, work, "backfill_missing_trials")
     crawled = snapshots(spark, root)
-    snapshot_table(IN.reconcile_ids(requested, crawled), work, "reconciled")
+    marked = IN.reconcile_ids(IN.requested_ids(scan_master(spark, root, store)), crawled)
+    requested = spark.read.parquet(snapshot_table(marked, store, "requested")).select("sn_num")
     # Only rows of requested keys are cleaned.
     wanted = crawled.withColumn("sn_num", sn_as_int(F.col("sn"))).join(requested, "sn_num", "left_semi").drop("sn_num")
-    clean = clean_increment(spark, wanted)
-    path = snapshot_table(IN.backfill(master, clean, requested), work, "trial_master")
-    return spark.read.parquet(path)
+    load_new_trials(spark, root, clean_increment(spark, wanted), store, "backfill_missing_trials")
+    return IN.merged_master(scan_master_ordered(spark, root, store))
 
 
 # ---------------------------------------------------------------- views
@@ -280,12 +329,10 @@ def publish_lead_views(spark: SparkSession, root: str, work: str | None = None)
     """Rebuild all three lead views with carried contact statuses and report the funnel."""
     from trialscope.operators import screen
 
-    work = work or new_work_dir(spark, "publish_lead_views")
-    master = scan_master(spark, root)
-    version = publish_views(spark, master, contacts(spark, root), work)
-    funnel = screen.premium_funnel(master)
-    export_json(funnel.coalesce(1), f"{work}/premium_funnel")
-    return spark.read.parquet(f"{version}/all")
+    store = job_store(spark, work, "publish_lead_views")
+    views = publish_current(spark, root, store)
+    export_json(screen.premium_funnel(scan_master(spark, root, store)).coalesce(1), new_version(store, "premium_funnel"))
+    return spark.read.parquet(f"{views}/all")
 
 
 def contact_status_summary(spark: SparkSession, root: str) -> DataFrame:

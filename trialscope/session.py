@@ -77,16 +77,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
-
-    A large table already scans as many more splits than there are cores,
-    and then nothing changes. A table stored in few large row groups scans
-    as a handful of tasks; for work such as parsing pages in Python that
-    would leave most cores idle, so the rows are redistributed round-robin
-    first.
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly before CPU-heavy work on each, such as parsing pages or files in Python.
+
+    Page tables are stored in few large row groups, each of which is one task,
+    and pages differ much in size. Parsing costs far more than the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from trialscope.schema import SCHEMAS, master_layout
+from trialscope.sources.versions import Version, read_version, store_of
 
-from trialscope.schema import SCHEMAS
-from trialscope.sources.sinks import path_exists
+#: Columns that tell the stored order of rows.
+ORDER = ("_file", "_row")
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,21 +32,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-#: Folder, under a store, of the master rows that load jobs have added.
-APPENDED = "master_appended"
+def scan_master(spark: SparkSession, root: str, store: str | None = None, sites: int = 5) -> DataFrame:
+    """The master table as it is now, with its first ``sites`` site columns (up to 30).
+
+    ``store`` is the folder of the lasting master (see ``sources.versions``);
+    by default it is the one that the session names. Without any, this is the
+    original table. A table without its key column is an error: with the
+    declared schema alone, every key would read as missing.
+    """
+    store = store_of(spark, store)
+    return version_rows(spark, root, store, read_version(spark, store), sites).drop(*ORDER)
 
 
-def scan_master(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The master table, with the rows that load jobs have added under ``store``.
+def version_rows(spark: SparkSession, root: str, store: str | None, version: Version, sites: int = 5,
+                 years: set[str] | None = None) -> DataFrame:
+    """Rows of one version of the master, in the layout with ``sites`` site columns and with their stored order.
 
-    A table without its key column is an error: with the declared schema
-    alone, every key would read as missing.
+    The rows of the original table come first, then those of the store in the
+    order in which they were added. ``years`` leaves other key years of the
+    store unread.
     """
-    ensure_columns(spark.read.parquet(table_path(root, "trial_master")), ["sn"])
-    paths = [table_path(root, "trial_master")]
-    if store and path_exists(spark, f"{store}/{APPENDED}"):
-        paths.append(f"{store}/{APPENDED}")
-    return spark.read.schema(SCHEMAS["trial_master"]).parquet(*paths)
+    layout = StructType([StructField(c, StringType()) for c in master_layout(sites)])
+    parts = []
+    if version.original:
+        path = table_path(root, "trial_master")
+        held = ensure_columns(spark.read.parquet(path), ["sn"]).columns
+        absent = {c: F.lit("") for c in layout.names if c not in held and c.startswith("site_")}
+        parts.append((0, with_stored_order(spark.read.schema(layout).parquet(path)).withColumns(absent)))
+    if folders := version.folders(years):
+        parts.append((1, with_stored_order(spark.read.schema(layout).parquet(*[f"{store}/{f}" for f in folders]))))
+    rows = [df.withColumn("_file", F.concat(F.lit(str(rank)), "_file")) for rank, df in parts]
+    empty = [] if rows else [spark.createDataFrame([], layout).withColumns({"_file": F.lit(""), "_row": F.lit(0).cast("long")})]
+    return reduce(DataFrame.unionByName, rows + empty)
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -78,9 +101,10 @@ def with_stored_order(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("_row"))
 
 
-def scan_master_ordered(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The master table with its stored-order columns."""
-    return with_stored_order(scan_master(spark, root, store))
+def scan_master_ordered(spark: SparkSession, root: str, store: str | None = None, sites: int = 5) -> DataFrame:
+    """The master table as it is now, with its stored-order columns."""
+    store = store_of(spark, store)
+    return version_rows(spark, root, store, read_version(spark, store), sites)
 
 
 def ensure_columns(df: DataFrame, expected: list[str]) -> DataFrame:
