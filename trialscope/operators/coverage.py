@@ -13,6 +13,8 @@ and spread over partitions before they are expanded.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -323,3 +325,56 @@ def miss_run_cutoff(log: DataFrame, daily_run: int = rules.DAILY_MISS_RUN,
         stopped = daily.filter(F.col("_rank") <= most_hits).drop("_rank").unionByName(
             stopped.filter(F.col("mode") == "full"))
     return stopped.unionByName(unbounded)
+
+
+def daily_crawl_stops(log: DataFrame, most_hits: int | None = 2, max_misses: int = rules.DAILY_MISS_RUN) -> DataFrame:
+    """Where and why each daily crawl stops: at its ``most_hits``-th hit or after ``max_misses`` misses in a row.
+
+    Several attempts at one ID count as one: a hit if any hit, else a miss if
+    any missed. Skipped IDs neither extend nor end a run of misses. After that
+    reduction a run holds at most the 99,999 IDs of each key year, whatever
+    the log holds.
+    """
+    ids = log.filter(F.col("mode") == "daily").groupBy("run_id", "sn_num").agg(
+        F.max(F.col("outcome") == "hit").alias("hit"), F.max(F.col("outcome") == "miss").alias("missed"))
+    order = Window.partitionBy("run_id").orderBy("sn_num")
+    walked = ids.withColumn("miss", F.col("missed") & ~F.col("hit")).withColumns({
+        "hits": F.count_if("hit").over(order), "misses": F.count_if("miss").over(order), "place": F.row_number().over(order)})
+    in_row = F.count_if("miss").over(Window.partitionBy("run_id", "hits").orderBy("sn_num"))
+    limit = F.lit(False) if most_hits is None else F.col("hit") & (F.col("hits") == most_hits)
+    reason = F.when(limit, "limit").when(F.col("miss") & (in_row == max_misses), "misses")
+    here = F.struct("sn_num", "reason", "hits", "misses", "place")
+    ends = walked.withColumn("reason", reason).groupBy("run_id").agg(
+        F.min(F.when(F.col("reason").isNotNull(), here)).alias("stop"), F.max(here).alias("end"))
+    at = F.coalesce("stop", "end")
+    return ends.select("run_id", F.coalesce("stop.reason", F.lit("end")).alias("stop_reason"), at.sn_num.alias("last_sn"),
+                       at.hits.alias("hits"), at.misses.alias("misses"), (F.col("end.place") - at.place).cast("long").alias("remaining"))
+
+
+#: What a source knows of an ID: a stored trial, a hit, a miss or page without trial, attempts, and the last of them.
+EVIDENCE = {"stored": "boolean", "hit": "boolean", "absent": "boolean", "attempts": "long", "last_attempt": "timestamp_ntz"}
+
+
+def evidence(rows: DataFrame, **known: Column) -> DataFrame:
+    """``sn_num`` and what ``rows`` (with ``sn_num`` or ``sn``) know of it, one row per ID; keys that are no plain ID are left out."""
+    if "sn_num" not in rows.columns:
+        trimmed = ustrip(F.col("sn"))
+        rows = rows.withColumn("sn_num", F.when(trimmed.rlike("^[1-9][0-9]*$"), trimmed.try_cast("long")))
+    told = [known.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in EVIDENCE.items()]
+    return _joined_evidence(rows.filter(F.col("sn_num").isNotNull()).select("sn_num", *told))
+
+
+def _joined_evidence(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sn_num").agg(*[(F.sum if c == "attempts" else F.max)(c).alias(c) for c in EVIDENCE])
+
+
+def missing_id_causes(missing: DataFrame, sources: list[DataFrame]) -> DataFrame:
+    """Why each missing ID is missing: its trial is stored elsewhere, was lost, is absent, or was never tried.
+
+    ``sources`` are tables of ``evidence``, each with one row per ID, so one
+    join of narrow rows settles all IDs.
+    """
+    known = _joined_evidence(reduce(DataFrame.unionByName, sources))
+    cause = F.when(F.col("stored"), "stored").when(F.col("hit"), "lost").when(F.col("absent"), "absent").otherwise("untried")
+    return missing.select("sn_num").join(known, "sn_num", "left").select(
+        "sn_num", cause.alias("cause"), F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_attempt")

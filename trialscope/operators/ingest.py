@@ -15,7 +15,7 @@ the scan is split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope import rules
@@ -26,6 +26,7 @@ from trialscope.operators.coverage import missing_ids
 from trialscope.schema import MASTER_COLUMNS, master_layout
 
 ORDER_COLS = ["_file", "_row"]
+FETCH_ORDER = ("fetched_at", "batch_id")
 
 
 def trimmed_keys(master: DataFrame) -> DataFrame:
@@ -45,19 +46,69 @@ def new_trials(batch: DataFrame, master: DataFrame) -> DataFrame:
     return tagged.join(known, "_key", "left_anti").drop("_key")
 
 
-def _pick(df: DataFrame, key: str, order: list[str], latest: bool) -> DataFrame:
-    """One row per ``key``: the smallest (or largest) by ``order``, then by all other columns."""
-    row = F.struct(*order, *[c for c in df.columns if c not in order])
-    return df.groupBy(key).agg((F.max if latest else F.min)(row).alias("_r")).select("_r.*").select(df.columns)
+def first_batches(clean: DataFrame) -> DataFrame:
+    """``sn, batch_id``: the batch in which each trimmed, non-blank key first has a clean row."""
+    return clean.select(ustrip(F.col("sn")).alias("sn"), "batch_id").filter(F.col("sn") != "").groupBy("sn").agg(F.min("batch_id").alias("batch_id"))
 
 
-def first_fetched_per_key(laid: DataFrame) -> DataFrame:
-    """One row per key: earliest ``fetched_at``, then smallest ``batch_id``.
+def replayed_runs(batches: DataFrame, clean: DataFrame, master: DataFrame) -> DataFrame:
+    """What each run finds and adds if the daily load runs once per crawl batch, in order.
 
-    Identical rows are the same candidate; any remaining tie is broken on
-    the row's values so the pick never depends on partitioning.
+    A key is added by the batch in which it first appears, unless the master
+    had it before, so all runs follow from one pass. ``batches`` has the
+    ``batch_id`` of every run. The running sum is over one row per run.
     """
-    return _pick(laid, "sn", ["fetched_at", "batch_id"], latest=False)
+    known = trimmed_keys(master)
+    added = first_batches(clean).join(known, "sn", "left_anti").groupBy("batch_id").agg(F.count(F.lit(1)).alias("added"))
+    processed = clean.groupBy("batch_id").agg(F.count(F.lit(1)).alias("processed"))
+    runs = batches.select("batch_id").distinct().join(processed, "batch_id", "left").join(added, "batch_id", "left").na.fill(0)
+    before = F.coalesce(F.sum("added").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row: how many keys the master starts with.
+    held = known.agg(F.count(F.lit(1)).alias("held"))
+    return runs.crossJoin(F.broadcast(held)).select("batch_id", "processed", (F.col("held") + before).alias("existing"), "added")
+
+
+def list_changes(before: DataFrame, after: DataFrame, master: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Which trials entered, left or stayed in each lead list between two publications, with their contact status.
+
+    ``master`` is the newer one, with one row per trimmed key; ``contacts`` has
+    the statuses known for each view and trial.
+    """
+    on = lambda lists, name: lists.select("view", ustrip(F.col("sn")).alias("sn")).distinct().withColumn(name, F.lit(True))
+    change = F.when(F.col("old").isNull(), "entered").when(F.col("new").isNull(), "left").otherwise("stayed")
+    both = on(before, "old").join(on(after, "new"), ["view", "sn"], "full").select("view", "sn", change.alias("change"))
+    return carry_contact_status(both, contacts).join(master.select("sn", "status"), "sn", "left").select(
+        "view", "sn", "change", "status", "contact_status")
+
+
+#: Contact statuses that tell that somebody has been in touch about a trial.
+CONTACTED = ["컨택중", "컨택종료", "계약진행중", "계약완료"]
+
+
+def sponsor_queue(leads: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per sponsor with a premium trial nobody was contacted about, its most urgent such trial and how many there are.
+
+    ``leads`` are the rows of all lead lists; ``scored`` are those of them in
+    the premium list, with ``total_score_custom``. A trial counts as contacted
+    if it is in any list.
+    """
+    trimmed = lambda rows: rows.withColumns({"sn": ustrip(F.col("sn")), "sponsor": ustrip(F.col("sponsor"))})
+    leads, scored = trimmed(leads), trimmed(scored).filter(F.col("sponsor") != "")
+    contacted = leads.filter(ustrip(F.col("contact_status")).isin(CONTACTED)).select("sn").distinct()
+    number = sn_as_int(F.col("sn"))
+    urgent = F.struct(-F.col("total_score_custom"), number.isNull(), number, "sn")
+    pairs = scored.join(contacted, "sn", "left_anti").groupBy("sponsor", "sn").agg(F.min(urgent).alias("best"))
+    open_ = pairs.groupBy("sponsor").agg(F.count(F.lit(1)).alias("open_trials"), F.min("best").alias("best"))
+    reached = leads.join(contacted, "sn", "left_semi").select("sponsor", "sn").distinct().groupBy("sponsor").agg(F.count(F.lit(1)).alias("contacted_trials"))
+    return open_.join(reached, "sponsor", "left").select(
+        "sponsor", "open_trials", F.coalesce("contacted_trials", F.lit(0)).alias("contacted_trials"),
+        F.col("best.sn").alias("top_sn"), (-F.col("best.col1")).alias("top_score"))
+
+
+def _pick(df: DataFrame, key: str, order: list[str], latest: bool) -> DataFrame:
+    """One row per ``key``: the smallest (or largest) by ``order``, then by all other columns."""
+    row = F.struct(*order, *[c for c in df.columns if c not in order])
+    return df.groupBy(key).agg((F.max if latest else F.min)(row).alias("_r")).select("_r.*").select(df.columns)
 
 
 def latest_fetched_per_key(laid: DataFrame) -> DataFrame:
@@ -76,8 +127,8 @@ def master_rows_for_load(clean: DataFrame, sites: int = 5) -> DataFrame:
     return laid.select(*keep).filter(F.col("sn") != "")
 
 
-def rows_to_append(clean: DataFrame, master: DataFrame, sites: int = 5) -> DataFrame:
-    """Master rows to append: one per new key, the first fetched clean row of it."""
+def rows_to_append(clean: DataFrame, master: DataFrame, sites: int = 5, order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
+    """Master rows to append: one per new key, the first clean row of it by ``order``."""
     # The master's keys are semi-joined with the increment's keys: that side is
     # the build side, which adaptive execution broadcasts when it measures it
     # small, so the master's keys are filtered where they are read. The known
@@ -85,7 +136,7 @@ def rows_to_append(clean: DataFrame, master: DataFrame, sites: int = 5) -> DataF
     # rows of new keys are reduced to one per key.
     laid = master_rows_for_load(clean, sites)
     known = trimmed_keys(master).join(laid.select("sn").distinct(), "sn", "left_semi")
-    return first_fetched_per_key(laid.join(known, "sn", "left_anti")).select(*master_layout(sites))
+    return _pick(laid.join(known, "sn", "left_anti"), "sn", list(order), latest=False).select(*master_layout(sites))
 
 
 def first_stored_per_key(master: DataFrame) -> DataFrame:
@@ -274,8 +325,6 @@ def status_changes(clean: DataFrame) -> DataFrame:
     day of fetches, and for the first fetch of a day the last status of the
     trial's previous day, taken from a table of one row per trial and day.
     """
-    from pyspark.sql import Window
-
     rows = (clean.select(ustrip(F.col("sn")).alias("sn"), "fetched_at", "batch_id", "status")
             .distinct()
             .withColumn("_day", F.date_trunc("day", F.col("fetched_at"))))

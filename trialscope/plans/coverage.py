@@ -12,10 +12,13 @@ from trialscope.functions import is_blank, sn_as_int, ustrip
 from trialscope.functions.sqltext import numeric_key, utrim
 from trialscope.operators import coverage as C
 from trialscope.operators import screen
+from trialscope.operators.clean import dummy_row_expr, title_without_status
+from trialscope.operators.extract import layout_page_expr, parse_pages
 from trialscope.plans import screening as screening_sql
 from trialscope.session import new_work_dir
 from trialscope.sources.sinks import export_json
-from trialscope.sources.tables import fetch_log, scan_master, table_path
+from trialscope.sources.exports import import_trial_csv_files
+from trialscope.sources.tables import exports, fetch_log, pages, scan_master, table_path
 from trialscope.sources.tables import snapshots as read_snapshots
 
 
@@ -100,6 +103,28 @@ def fetch_cutoff_replay(spark: SparkSession, root: str) -> DataFrame:
     return C.miss_run_cutoff(fetch_log(spark, root))
 
 
+def daily_crawl_stops(spark: SparkSession, root: str, most_hits: int | None = 2) -> DataFrame:
+    """Where each logged daily crawl stops, and whether the hit limit or a run of misses stops it."""
+    return C.daily_crawl_stops(fetch_log(spark, root), most_hits)
+
+
+def missing_id_causes(spark: SparkSession, root: str) -> DataFrame:
+    """For every hole in the master's keys, what the other tables know of it, before IDs are fetched again.
+
+    Each table is read once and reduced to its keys.
+    """
+    kept = ~dummy_row_expr(title_without_status(F.col("title")), F.col("title"))
+    attempts = fetch_log(spark, root).filter(F.col("outcome").isin("hit", "miss")).distinct()
+    layout = layout_page_expr()
+    sources = [
+        C.evidence(read_snapshots(spark, root), stored=kept, absent=~kept),
+        C.evidence(parse_pages(pages(spark, root)), stored=~layout, absent=layout),
+        C.evidence(import_trial_csv_files(exports(spark, root)), stored=F.lit(True)),
+        C.evidence(attempts, hit=F.col("outcome") == "hit", absent=F.col("outcome") == "miss", attempts=F.lit(1), last_attempt=F.col("attempted_at")),
+    ]
+    return C.missing_id_causes(missing_ids(spark, root), sources)
+
+
 def monthly_start_counts(spark: SparkSession, root: str) -> DataFrame:
     """Master rows per well-formed ``YYYY-MM`` start month (year-only and blank left out)."""
     m = ustrip(F.col("start_month"))
@@ -249,3 +274,13 @@ CRAWL_FRESHNESS_SQL = (
     "mean_age_days, max(date_diff('day', latest::DATE, DATE '2025-09-15')) AS max_age_days FROM "
     f"(SELECT {numeric_key('sn')} AS n, max(fetched_at) AS latest FROM trial_snapshots WHERE {numeric_key('sn')} "
     "IS NOT NULL GROUP BY 1) GROUP BY 1")
+
+DAILY_CRAWL_STOPS_SQL = """
+    WITH ids AS (SELECT run_id, sn_num, bool_or(outcome = 'hit') AS hit, bool_or(outcome = 'miss') AND NOT bool_or(outcome = 'hit') AS miss
+                 FROM fetch_log WHERE mode = 'daily' GROUP BY ALL),
+    walked AS (SELECT *, sum(hit::INT) OVER w AS hits, sum(miss::INT) OVER w AS misses, row_number() OVER w AS place, count(*) OVER (PARTITION BY run_id) AS size
+               FROM ids WINDOW w AS (PARTITION BY run_id ORDER BY sn_num)),
+    runs AS (SELECT *, sum(miss::INT) OVER (PARTITION BY run_id, hits ORDER BY sn_num) AS in_row FROM walked),
+    ends AS (SELECT *, CASE WHEN hit AND hits = 2 THEN 'limit' WHEN miss AND in_row = 20 THEN 'misses' WHEN place = size THEN 'end' END AS reason FROM runs)
+    SELECT run_id, reason AS stop_reason, sn_num AS last_sn, hits::BIGINT AS hits, misses::BIGINT AS misses, size - place AS remaining
+    FROM ends WHERE reason IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY sn_num) = 1"""

@@ -129,7 +129,8 @@ def added_rows(spark: SparkSession, store: str, job: str, sites: int = 5) -> Dat
     return _rows_in(spark, store, folders_added(spark, store, job), sites)
 
 
-def load_new_trials(spark: SparkSession, root: str, clean: DataFrame, store: str, job: str, sites: int = 5) -> tuple[DataFrame, dict]:
+def load_new_trials(spark: SparkSession, root: str, clean: DataFrame, store: str, job: str, sites: int = 5,
+                    order: tuple[str, ...] = IN.FETCH_ORDER) -> tuple[DataFrame, dict]:
     """Add one master row per clean key that the master lacks; the rows added and a report.
 
     The report has the rows ``processed``, the ``new`` ones added and the rows
@@ -137,12 +138,12 @@ def load_new_trials(spark: SparkSession, root: str, clean: DataFrame, store: str
     written; if they cannot be read the job fails with no output. If another
     job changes the master meanwhile, the new keys are looked for again, so no
     trial is added twice. All 30 site columns are kept; ``sites`` of them are
-    returned.
+    returned. Of a key's rows the first by ``order`` is taken.
     """
     added: dict[str, str] = {}
 
     def add(now: Version) -> Version:
-        rows = IN.rows_to_append(clean, version_rows(spark, root, store, now), rules.MAX_SITES)
+        rows = IN.rows_to_append(clean, version_rows(spark, root, store, now), rules.MAX_SITES, order)
         added.clear()
         added.update(write_rows(spark, store, rows, now))
         return now.with_added(added)
@@ -433,7 +434,7 @@ def _blank_sql(c: str) -> str:
 
 _GARBAGE = _garbage_sql(_TITLE, rules.GARBAGE_PHRASES)
 _DUMMY = f"({_GARBAGE} OR ({_blank_sql('sponsor')} AND {_blank_sql('phase')} AND {_blank_sql('approved_on')}))"
-_CLEAN = (
+CLEAN_SQL = (
     f"SELECT sn, batch_id, {_STATUS} AS status, {_TITLE} AS title, sponsor, location, disease_group, disease, "
     f"phase, period, {_START} AS start_month, {_END} AS end_month, sex, age, target, approved_on, modified_on, "
     f"inquiry, list_transform(sites, lambda x: {_site_sql('x.name')}) AS sites, extras, fetched_at "
@@ -442,7 +443,7 @@ _LAID = (
     f"SELECT coalesce({utrim('sn')}, '') AS sn, "
     + ", ".join(f"coalesce({c}, '') AS {c}" for c in MASTER_COLUMNS[1:17])
     + ", " + ", ".join(f"coalesce(sites[{i}], '') AS site_{i}" for i in range(1, 6))
-    + f", '' AS views, '' AS registered_on, fetched_at, batch_id FROM ({_CLEAN})")
+    + f", '' AS views, '' AS registered_on, fetched_at, batch_id FROM ({CLEAN_SQL})")
 _MASTER_KEYS = f"SELECT DISTINCT {utrim('sn')} AS sn FROM trial_master WHERE {utrim('sn')} <> ''"
 _APPENDED = (
     f"SELECT {MASTER_LIST} FROM (SELECT *, row_number() OVER (PARTITION BY sn ORDER BY fetched_at, batch_id, "
@@ -457,7 +458,7 @@ NORMALIZE_SITE_NAMES_SQL = (
     "FROM trial_snapshots)")
 FLAG_GARBAGE_TITLES_SQL = f"SELECT sn, batch_id, fetched_at, {_GARBAGE} AS garbage FROM trial_snapshots"
 DROP_DUMMY_ROWS_SQL = f"SELECT sn, batch_id, fetched_at, {_TITLE} AS title FROM trial_snapshots WHERE NOT {_DUMMY}"
-CLEAN_TRIAL_SNAPSHOTS_SQL = f"SELECT * EXCLUDE (fetched_at) FROM ({_CLEAN})"
+CLEAN_TRIAL_SNAPSHOTS_SQL = f"SELECT * EXCLUDE (fetched_at) FROM ({CLEAN_SQL})"
 CLEANING_REPORT_SQL = (
     f"SELECT count(*) AS rows_in, count(*) FILTER (WHERE NOT {_DUMMY}) AS rows_out, "
     f"count(*) FILTER (WHERE {_DUMMY}) AS dummy_rows_removed, least(coalesce(max(len(sites)), 0), 30)::INTEGER "
@@ -471,7 +472,7 @@ DAILY_MASTER_UPDATE_SQL = _APPENDED
 STATUS_CHANGE_LOG_SQL = (
     "SELECT sn, fetched_at, batch_id, previous_status, status FROM (SELECT *, lag(status) OVER w AS "
     "previous_status, row_number() OVER w AS _k FROM (SELECT DISTINCT " + utrim("sn") + " AS sn, fetched_at, "
-    f"batch_id, status FROM (SELECT DISTINCT * FROM ({_CLEAN}))) WINDOW w AS (PARTITION BY sn ORDER BY "
+    f"batch_id, status FROM (SELECT DISTINCT * FROM ({CLEAN_SQL}))) WINDOW w AS (PARTITION BY sn ORDER BY "
     "fetched_at, batch_id, status)) WHERE _k = 1 OR previous_status IS DISTINCT FROM status")
 
 _VIEW_ROWS = (
