@@ -31,10 +31,6 @@ def build_session(app: str = "trialscope", master: str | None = None,
          # Stored pages and export files are large rows; smaller Arrow batches
          # keep the Python parsing step's memory per task bounded.
          .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-         # Streaming deduplication keeps one state entry per distinct log row;
-         # RocksDB keeps that state on local disk instead of executor memory.
-         .config("spark.sql.streaming.stateStore.providerClass",
-                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
          .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
