@@ -410,11 +410,11 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
 
 
 def token_digests(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Every document encoded and decoded: token count and digests of the ids and of the decoded bytes."""
+    """Every document encoded and decoded: token count, digests of the ids and of the decoded bytes, and the byte at which each token starts."""
     ranks = read_ranks(rank_file(folder))
-    coded = with_tokens(table(spark, root, "documents").select("doc_id", "text"), ranks, check=True, offsets=False)
-    return with_decoded(coded.select("doc_id", "tokens"), ranks).select(
+    coded = with_tokens(table(spark, root, "documents").select("doc_id", "text"), ranks)
+    return with_decoded(coded.select("doc_id", "tokens", "offsets"), ranks).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "offsets")

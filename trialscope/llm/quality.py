@@ -1,7 +1,7 @@
 """Quality rules: how much a text reads like the trusted part of the corpus.
 
 Two multinomials over hashed byte n-grams are counted, one on texts labelled
-as good and one on the whole corpus. A text's score is its mean log-likelihood
+as good and one on the whole corpus, weighted to the same mix of languages. A text's score is its mean log-likelihood
 ratio per n-gram, so long and short texts are held to one threshold. Plain
 limits on length and repetition come first.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.work import table
+from trialscope.llm.work import broadcast_if_small, stored, table
 
 #: Bytes in an n-gram, and the number of hash buckets as a power of two.
 GRAM_BYTES, BUCKET_BITS = 4, 16
@@ -23,9 +23,15 @@ GRAM_BYTES, BUCKET_BITS = 4, 16
 #: Texts labelled as good that the trusted model is fitted on, at most.
 TRUSTED_TEXTS = 20_000
 
-#: A text whose mean log-likelihood ratio is lower is dropped.
+#: Each n-gram counts as if it had been seen this often more in both models, so that rare ones tell little either way.
+SMOOTHING = 3
+
+#: A text whose mean log-likelihood ratio is lower is dropped. Good texts left out of the fit score about 0 and more.
 LEAST_SCORE = -0.2
 
+#: Corpus texts are weighted in steps of this share.
+SHARE = 1e-6
+
 #: A text with fewer words, or with a larger percentage of them in repeated three-word windows, is dropped.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
@@ -73,30 +79,38 @@ def gram_buckets(data: np.ndarray) -> np.ndarray:
     return (packed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def gram_counts(documents: DataFrame, trusted: Column, text: str = "text") -> DataFrame:
-    """``bucket, corpus, target``: n-grams of all texts and of those where ``trusted`` holds.
+def language_shares(documents: DataFrame, trusted: Column, language: str, text: str = "text") -> DataFrame:
+    """``language, weight``: the trusted share of each language's text, in steps of ``SHARE``."""
+    size = F.octet_length(F.col(text).cast("string"))
+    share = F.sum(F.when(trusted, size)) / F.nullif(F.sum(size), F.lit(0))
+    return documents.groupBy(F.col(language).alias("language")).agg(
+        F.round(F.coalesce(share, F.lit(0.0)) / SHARE).cast("long").alias("weight"))
+
+
+def gram_counts(documents: DataFrame, trusted: Column, weight: Column, text: str = "text") -> DataFrame:
+    """``bucket, corpus, target``: n-grams of all texts, times the ``weight`` of each, and of those where ``trusted`` holds.
 
     Each task sends one row per bucket at most, whatever it has read.
     """
     def count(batches):
         totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
-            for text, good in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text, good, times in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 if text.is_valid:
                     found = gram_buckets(np.frombuffer(text.as_buffer(), np.uint8))
-                    np.add.at(totals[0], found, 1)
+                    np.add.at(totals[0], found, times)
                     if good:
                         np.add.at(totals[1], found, 1)
-        some = np.flatnonzero(totals[0])
+        some = np.flatnonzero(totals.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, *totals[:, some])], ["bucket", "corpus", "target"])
 
-    parts = documents.select(F.col(text).cast("string"), F.coalesce(trusted, F.lit(False)))
+    parts = documents.select(F.col(text).cast("string"), F.coalesce(trusted, F.lit(False)), weight)
     return parts.mapInArrow(count, "bucket long, corpus long, target long").groupBy("bucket").agg(
         F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
 
 
 def log_ratios(counts: DataFrame) -> np.ndarray | None:
-    """Log ratio of each bucket's smoothed shares in target and corpus, in ``UNIT``; None without a target text.
+    """Log ratio of each bucket's smoothed count in the target and in the weighted corpus, in ``UNIT``; None without a target text.
 
     Reads one row per bucket, a number fixed by ``BUCKET_BITS``.
     """
@@ -105,7 +119,7 @@ def log_ratios(counts: DataFrame) -> np.ndarray | None:
         corpus[bucket], target[bucket] = c, t
     if not target.any():
         return None
-    ratio = np.log((target + 1) / (target.sum() + len(target))) - np.log((corpus + 1) / (corpus.sum() + len(corpus)))
+    ratio = np.log((target + SMOOTHING) / (corpus * SHARE + SMOOTHING))
     return np.round(ratio / UNIT).astype(np.int64)
 
 
@@ -115,18 +129,23 @@ def trusted_ids(labels: DataFrame, most: int = TRUSTED_TEXTS) -> DataFrame:
     return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
-def with_quality(documents: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+def with_quality(documents: DataFrame, labels: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``documents`` with ``quality``: the measures, ``score``, ``base_failed`` and ``kept``.
 
     Every row is judged on its whole text. A null text has no words and
-    fails. A text shorter than one n-gram scores 0. Without labelled texts
+    fails. A text shorter than one n-gram scores 0. The corpus is weighted to the
+    mix of languages that the trusted texts have, so a language is no worse for
+    having few labels; null is a language of its own. Without labelled texts
     nothing is known of good ones, all scores are 0 and only the plain limits
     act. An input column named ``quality`` is replaced.
     """
     # At most TRUSTED_TEXTS ids, so the broadcast is bounded.
     chosen = F.broadcast(trusted_ids(labels).select(F.col("doc_id").alias("_trusted")))
-    marked = documents.select("doc_id", text).join(chosen, F.col("doc_id") == F.col("_trusted"), "left")
-    ratios = log_ratios(gram_counts(marked, F.col("_trusted").isNotNull(), text))
+    marked = documents.select("doc_id", text, language).join(chosen, F.col("doc_id") == F.col("_trusted"), "left")
+    trusted = F.col("_trusted").isNotNull()
+    shares = broadcast_if_small(stored(language_shares(marked, trusted, language, text), "language-shares"))
+    weighted = marked.join(shares, F.col(language).eqNullSafe(F.col("language")))
+    ratios = log_ratios(gram_counts(weighted, trusted, F.col("weight"), text))
     model = documents.sparkSession.sparkContext.broadcast(ratios)
 
     @F.arrow_udf("struct<base:" + BASE + ",score:double>")
@@ -151,5 +170,5 @@ def with_quality(documents: DataFrame, labels: DataFrame, text: str = "text") ->
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Measures, score and verdict of every document."""
-    documents = table(spark, root, "documents").select("doc_id", "text")
+    documents = table(spark, root, "documents").select("doc_id", "text", "lang")
     return with_quality(documents, table(spark, root, "labels")).select("doc_id", "quality.*")

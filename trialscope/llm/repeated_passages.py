@@ -3,12 +3,14 @@
 Runs of consecutive sentences are hashed, each as short as the least number of
 words allows. Together they cover every longer passage from end to end. A long
 sentence is a run by itself, whatever stands beside it. Over all documents, the
-first occurrence of a run stays; the sentences that any later occurrence covers
-are taken out.
+first occurrence of a run stays. The later occurrences in a text are joined
+into whole passages where they touch, and passages long enough to matter are
+taken out; a short phrase that many texts share stays.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -26,6 +28,12 @@ RUN_SENTENCES, RUN_WORDS = 2, 12
 #: Words of a sentence that is a run by itself.
 LONG_SENTENCE = 50
 
+#: Words of a passage that is taken out. One of 50 words between other text may begin and end inside a sentence.
+PASSAGE_WORDS = 35
+
+#: A run is common if it is at least this share of all runs, so there are at most as many common ones as the share says.
+COMMON_SHARE = 1 / 50_000
+
 #: A sentence ends behind its last mark if white space follows, and before a new line. Full-width marks need no white space.
 BORDER = re.compile(r"[.!?](?=\s)|\n|[。！？｡][」』”’）]?")
 
@@ -73,7 +81,7 @@ def _spans(plain: list[str], sentences: int, words: int) -> list[tuple[int, int]
 
 
 def _runs(documents: DataFrame, text: str, sentences: int, words: int) -> DataFrame:
-    """``run, at, end, doc_id, mark``: hash, first sentence, end and document of the runs in each text."""
+    """``run, at, end, doc_id, mark``: a hash of 128 bits, first sentence, end and document of the runs in each text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,21 +90,33 @@ def _runs(documents: DataFrame, text: str, sentences: int, words: int) -> DataFr
                 plain = _sentences((value.as_py() or b"").decode(errors="replace"))[1]
                 found = _spans(plain, sentences, words)
                 for at, end in found:
-                    hashes += blake2b(" ".join(plain[at:end]).encode(), digest_size=8).digest()
+                    hashes += blake2b(" ".join(plain[at:end]).encode(), digest_size=16).digest()
                 spans.append(np.array(found, np.int32).reshape(-1, 2))
                 counts.append(len(found))
             at, end = np.concatenate(spans).T
             rows = pa.array(np.repeat(np.arange(len(counts)), counts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(bytes(hashes), np.int64)), pa.array(at.copy()), pa.array(end.copy()),
+                [pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(bytes(hashes))]).cast(pa.binary()), pa.array(at.copy()), pa.array(end.copy()),
                  batch.column("doc_id").take(rows), batch.column("mark").take(rows)], ["run", "at", "end", "doc_id", "mark"])
 
     given = documents.select("doc_id", F.col("_mark").alias("mark"), F.col(text).cast("binary").alias("text"))
-    return given.mapInArrow(find, f"run long, at int, end int, doc_id {given.schema['doc_id'].dataType.simpleString()}, mark long")
+    return given.mapInArrow(find, f"run binary, at int, end int, doc_id {given.schema['doc_id'].dataType.simpleString()}, mark long")
+
+
+def _passages(plain: list[str], runs: list[tuple[int, int]]) -> np.ndarray:
+    """Which sentences lie in passages that the ``runs`` form where they touch, and that are long enough or the whole text."""
+    covered = np.zeros(len(plain) + 2, bool)
+    for at, end in runs:
+        covered[at + 1:end + 1] = True
+    borders = np.flatnonzero(covered[1:] != covered[:-1])
+    for at, end in zip(borders[::2].tolist(), borders[1::2].tolist()):
+        if end - at < len(plain) and sum(map(_size, plain[at:end])) < PASSAGE_WORDS:
+            covered[at + 1:end + 1] = False
+    return covered[1:-1]
 
 
 def _cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Each text without the sentences of the given runs, and their number; null for a null text."""
+    """Each text without the passages that the given runs form, and the number of their sentences; null for a null text."""
     kept, removed = [], []
     for value, at, end in zip(texts, firsts, ends):
         if not value.is_valid:
@@ -104,25 +124,25 @@ def _cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
             removed.append(0)
             continue
         text = value.as_py().decode(errors="replace")
-        begins = _sentences(text)[0]
-        gone = np.zeros(len(begins), bool)
-        for a, b in zip(at.as_py(), end.as_py()):
-            gone[a:b] = True
+        begins, plain = _sentences(text)
+        gone = _passages(plain, list(zip(at.as_py(), end.as_py())))
         kept.append("".join(text[a:b] for a, b, out in zip(begins, [*begins[1:], len(text)], gone.tolist()) if not out))
         removed.append(int(gone.sum()))
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
 
 def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words: int = RUN_WORDS, text: str = "text") -> DataFrame:
-    """``documents`` without sentences of repeated runs, with ``removed`` (their number) and ``first_seen_in``.
+    """``documents`` without repeated passages, with ``removed`` (the number of their sentences) and ``first_seen_in``.
 
     The first occurrence is that in the least ``doc_id`` (null before all
     others), then the earliest in the text; ``first_seen_in`` lists the
-    documents that hold the first occurrences of what was removed. Repeated
+    documents that hold the first occurrences of what repeats in a text that
+    was cut. Repeated
     rows (same id and text) are one document. Null and empty texts stay as
     they are. A run has at least ``sentences`` sentences and ``words`` words,
     or is one sentence of ``LONG_SENTENCE`` words, and is compared without
-    regard to case and white space.
+    regard to case and white space. Runs that touch form a passage, which goes if
+    it has ``PASSAGE_WORDS`` words or is the whole text.
     Input columns with the names of the new ones are replaced.
     """
     marked = documents.withColumn("_mark", F.xxhash64("doc_id", text))
@@ -130,7 +150,12 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     place = F.struct("doc_id", "mark", "at")
     # A minimum and a count, both reduced before the shuffle: a very common run costs one row per task.
     repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    later = runs.join(repeated.select("run", "first"), "run").where(~place.eqNullSafe(F.col("first")))
+    repeated = stored(repeated.select("run", "first", "_n"), "repeated-runs")
+    # Common runs are few by definition, so their first places go to every task and their rows stay where they are.
+    often = F.col("_n") >= max(2, math.ceil(runs.count() * COMMON_SHARE))
+    common, others = F.broadcast(repeated.where(often).select("run", "first")), repeated.where(~often).select("run", "first")
+    rest = runs.join(common.select("run"), "run", "left_anti").join(others, "run")
+    later = runs.join(common, "run").unionByName(rest).where(~place.eqNullSafe(F.col("first")))
     covered = later.groupBy(F.col("mark").alias("_text")).agg(
         F.collect_set(F.struct("at", "end")).alias("_runs"), F.sort_array(F.collect_set("first.doc_id")).alias("_seen"))
 
@@ -140,7 +165,7 @@ def without_repeats(documents: DataFrame, sentences: int = RUN_SENTENCES, words:
     return cut.withColumns({
         text: F.when(repeats, F.col("_cut.text")).otherwise(F.col(text)),
         "removed": F.col("_cut.removed"),
-        "first_seen_in": F.coalesce("_seen", F.array().cast("array<long>")),
+        "first_seen_in": F.when(F.col("_cut.removed") > 0, F.col("_seen")).otherwise(F.array().cast("array<long>")),
     }).drop("_mark", "_text", "_runs", "_seen", "_cut")
 
 

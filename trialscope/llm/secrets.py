@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.work import table
+from trialscope.llm.work import stored, table
 
 #: Kinds in the order in which they are listed, with pattern, group to measure and its least length.
 PATTERNS = {
@@ -73,11 +73,12 @@ def labelled_samples(documents: DataFrame, text: str = "text", texts: int = SAMP
     """``value, random``: values of known secrets, and words of texts without any.
 
     Taken from about ``texts`` texts, drawn by a hash; the bound holds for any
-    size of the table.
+    size of the table. The drawn texts are stored first: only they are
+    searched for known forms.
     """
     rows = documents.count()
-    drawn = documents.where(F.pmod(F.xxhash64("doc_id", text), F.lit(max(1, rows // texts))) == 0).select(
-        F.col(text).alias("_text"), known_secrets(F.coalesce(F.col(text), F.lit(""))).alias("_known"))
+    drawn = stored(documents.where(F.pmod(F.xxhash64("doc_id", text), F.lit(max(1, rows // texts))) == 0).select(F.col(text).alias("_text")), "sampled-texts")
+    drawn = stored(drawn.select("_text", known_secrets(F.coalesce("_text", F.lit(""))).alias("_known")), "labelled-samples")
     random = drawn.select(F.explode("_known.value").alias("value"), F.lit(True).alias("random"))
     words = F.regexp_extract_all("_text", F.lit("[A-Za-z0-9_-]{2,}+"), F.lit(0))
     return random.unionByName(drawn.where(F.size("_known") == 0).select(F.explode(words).alias("value"), F.lit(False).alias("random")))
