@@ -15,33 +15,63 @@ from pyspark.sql import functions as F
 
 from trialscope.llm.work import table
 
+#: What a licence may be said of: "this project is". Up to six words in one line, none of which denies or doubts.
+SUBJECT = r"(?:(?:(?!(?:no|not|none|nothing|never|neither|nor|if|unless|whether)\x20)[\p{L}\p{N}]++\x20){1,6}(?:is|are) (?:also |dual )?)?"
+
 #: What comes before a licence's name: "licensed under", "This project is released under the terms of the" and the like.
-#: A subject has up to six words in one line, none of which denies or doubts.
-UNDER = (r"(?:(?:(?!(?:no|not|none|nothing|never|neither|nor|if|unless|whether)\x20)[\p{L}\p{N}]++\x20){1,6}(?:is|are) (?:also |dual )?)?"
-         "(?:licensed|released|distributed|published|provided|available|made available) under (?:the terms of )?(?:an? |the )?")
+UNDER = (SUBJECT + "(?:licensed|released|distributed|published|provided|available|made available) under (?:the terms of )?(?:an? |the )?")
 
 #: What may follow it: "see the LICENSE file for details".
 SEE = "(?: see(?: the| license| licence| copying| file| md| txt| for| more| full| text| details| information){1,12})?"
 
-#: How notices of the GNU licence begin. The words before "you can" end in a colon or semicolon and may name any program.
-GPL = "(?:this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public license"
+#: How notices of the GNU licences begin. The words before "you can" end in a colon or semicolon and may name any program.
+GNU = "(?:this (?:program|library) is free software )?you can redistribute it and or modify it under the terms of the gnu {}general public license"
+GPL, LGPL, AGPL = GNU.format(""), GNU.format("(?:lesser|library) "), GNU.format("affero ")
+BY_FSF = " as published by the free software foundation"
+OR_LATER = BY_FSF + " either version {} of the license or at your option any later version"
+
+#: Names that licences go by in mentions and SPDX tags, by identifier. "GPL-2.0" is "gpl 2 0" in normal form.
+_GPL = "(?:gnu )?(?:general public license|gpl)(?: version)? ?v?"
+_LGPL, _AGPL = "(?:gnu )?(?:lesser general public license|lgpl)(?: version)? ?v?", "(?:gnu )?(?:affero general public license|agpl)(?: version)? ?v?"
+_LATER, _ONLY = "(?: 0)? or(?: any)? later(?: version)?", "(?: 0)?(?: only)?(?: license)?"
+MENTIONED = {
+    "apache-notice": "apache(?: software)?(?: license)?(?: version)? ?v?2(?: 0)?(?: the)?(?: license)?",
+    "gpl-2-later": f"{_GPL}2{_LATER}",
+    "gpl-3-later": f"{_GPL}3{_LATER}",
+    "gpl-2-notice": f"{_GPL}2{_ONLY}",
+    "gpl-3-notice": f"{_GPL}3{_ONLY}",
+    "lgpl-2-later": f"{_LGPL}2 1 or(?: any)? later(?: version)?",
+    "lgpl-3-later": f"{_LGPL}3{_LATER}",
+    "lgpl-2-notice": f"{_LGPL}2 1(?: only)?(?: license)?",
+    "lgpl-3-notice": f"{_LGPL}3{_ONLY}",
+    "agpl-3-later": f"{_AGPL}3{_LATER}",
+    "agpl-3-notice": f"{_AGPL}3{_ONLY}",
+    "mpl-notice": "(?:mozilla public license|mpl)(?: version)? ?v? ?2(?: 0)?(?: license)?",
+    "bsd-2-notice": "(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: license)?",
+    "bsd-3-notice": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: license)?",
+    "cc-by-notice": "(?:cc by 4 0|creative commons attribution 4 0 international)(?: license)?",
+    "cc-by-sa-notice": "(?:cc by sa 4 0|creative commons attribution sharealike 4 0 international)(?: license)?",
+    "cc-by-nc-notice": "(?:cc by nc 4 0|creative commons attribution noncommercial 4 0 international)(?: license)?",
+    "isc-notice": "isc(?: license)?",
+    "unlicense-notice": "unlicense(?: license)?",
+    "mit-notice": "mit(?: license)?",
+}
 
 #: Patterns of known sentences in normal form (lower case, words and numbers with single spaces) and their identifiers.
 SENTENCES = {
-    f"{UNDER}apache license version 2 0(?: the license)?{SEE}": "apache-notice",
+    **{f"(?:{UNDER}{name}|{SUBJECT}{name} licensed|spdx license identifier {name}){SEE}": found for found, name in MENTIONED.items()},
     "you may not use this file except in compliance with the license": "apache-compliance",
-    f"{UNDER}gnu general public license version 2{SEE}": "gpl-2-notice",
-    f"{UNDER}gnu general public license version 3{SEE}": "gpl-3-notice",
-    f"{GPL} as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
-    f"{GPL} as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
-    f"{GPL}(?: version 2 as published by the free software foundation| as published by the free software foundation version 2(?: of the license)?)":
-        "gpl-2-notice",
-    f"{GPL}(?: version 3 as published by the free software foundation| as published by the free software foundation version 3(?: of the license)?)":
-        "gpl-3-notice",
-    f"{UNDER}(?:cc by 4 0|creative commons attribution 4 0 international(?: license)?){SEE}": "cc-by-notice",
-    f"{UNDER}(?:cc by sa 4 0|creative commons attribution sharealike 4 0 international(?: license)?){SEE}": "cc-by-sa-notice",
-    f"{UNDER}(?:cc by nc 4 0|creative commons attribution noncommercial 4 0 international(?: license)?){SEE}": "cc-by-nc-notice",
-    f"{UNDER}mit license{SEE}": "mit-notice",
+    GPL + OR_LATER.format("2"): "gpl-2-later",
+    GPL + OR_LATER.format("3"): "gpl-3-later",
+    f"{GPL}(?: version 2{BY_FSF}|{BY_FSF} version 2(?: of the license)?)": "gpl-2-notice",
+    f"{GPL}(?: version 3{BY_FSF}|{BY_FSF} version 3(?: of the license)?)": "gpl-3-notice",
+    LGPL + OR_LATER.format("2 1"): "lgpl-2-later",
+    LGPL + OR_LATER.format("3"): "lgpl-3-later",
+    AGPL + OR_LATER.format("3"): "agpl-3-later",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+    "that the above copyright notice and this permission notice appear in all copies": "isc-permission",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
     "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
     "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
@@ -71,6 +101,18 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0", ["gpl-2-notice"]),
     ("GPL-3.0", ["gpl-3-notice"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("LGPL-2.1", ["lgpl-2-notice"]),
+    ("LGPL-3.0", ["lgpl-3-notice"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
+    ("AGPL-3.0", ["agpl-3-notice"]),
+    ("MPL-2.0", ["mpl-notice"]),
+    ("ISC", ["isc-permission"]),
+    ("ISC", ["isc-notice"]),
+    ("Unlicense", ["unlicense-notice"]),
+    ("BSD-2-Clause", ["bsd-2-notice"]),
+    ("BSD-3-Clause", ["bsd-3-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
@@ -78,7 +120,7 @@ RULES = [
 ]
 
 #: Every known sentence has one of these; a text without them is not cut into sentences.
-HINT = r"(?i)licen|permi|redistribut|warrant|under\s+cc\W+by|creative\s+commons"
+HINT = r"(?i)licen|permi|redistribut|warrant|unencumbered|creative\s+commons|under\s+(?:an?\s+|the\s+)?(?:cc\W+by|mit|bsd|isc|gnu|[la]?gpl|mpl|apache|mozilla)"
 
 #: Between two words of a sentence: a space, or the number of the next piece where a line or part of a sentence ends.
 GAP = r"(?:\x20|\n\d+#)"
