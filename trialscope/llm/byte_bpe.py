@@ -353,21 +353,24 @@ def with_tokens(documents: DataFrame, ranks: dict[bytes, int], text: str = "text
     @F.arrow_udf(f"struct<{','.join(f'{name}:{kind}' for name, kind in kinds.items())}>")
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(shared)
-        ids, begins, exact, firsts, held = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, bool)], [np.zeros(1, np.int64)], 0
+        # A text has no more tokens than bytes. Room is claimed for so many, but memory is used only for those there are.
+        most = int(pc.sum(pc.binary_length(texts)).as_py() or 0)
+        ids, begins = np.empty(most, np.int32), np.empty(most if offsets else 0, np.int32)
+        exact, firsts, held = [np.zeros(0, bool)], [np.zeros(1, np.int64)], 0
         for chunk in _chunks(texts):
             tokens, begin, first = vocabulary.encode(chunk)
-            ids.append(tokens)
+            ids[held:held + len(tokens)] = tokens
             if offsets:
-                begins.append(begin.astype(np.int32))
+                begins[held:held + len(tokens)] = begin
             if check:
                 decoded = vocabulary.decode(tokens, first.tolist())
                 exact.append(np.array([d == t.encode() for d, t in zip(decoded, chunk)], bool))
             firsts.append(first[1:] + held)
             held += len(tokens)
         first = pa.array(np.concatenate(firsts).astype(np.int32))
-        found = {"tokens": pa.ListArray.from_arrays(first, pa.array(np.concatenate(ids)))}
+        found = {"tokens": pa.ListArray.from_arrays(first, pa.array(ids[:held]))}
         if offsets:
-            found["offsets"] = pa.ListArray.from_arrays(first, pa.array(np.concatenate(begins)))
+            found["offsets"] = pa.ListArray.from_arrays(first, pa.array(begins[:held]))
         if check:
             found["exact"] = pa.array(np.concatenate(exact))
         return pa.StructArray.from_arrays(list(found.values()), list(found))
