@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from trialscope.llm.work import table
 
 #: Bytes of text handled at once; bounds the working arrays whatever the batch holds.
-CHUNK_BYTES = 500_000
+CHUNK_BYTES = 200_000
 
 #: A worker that remembers the tokens of more distinct pieces than this starts afresh with its next chunk.
 CACHED_PIECES = 100_000
