@@ -106,6 +106,17 @@ def test_past_shortlists(spark, tmp_path, monkeypatch):
                      ("2022-01-01", 1, "2", "모집중", 2, None), ("2022-01-01", 2, "3", "모집중", None, None)]
 
 
+def test_past_shortlists_score_their_candidates_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "LAST_LIST", dt.date(2021, 10, 1))
+    crawl = lambda sn, at, title: dict(sn=sn, batch_id=1, fetched_at=at, title=title, sponsor="Firm", phase="3상")
+    rows = [crawl("1", dt.datetime(2021, 5, 1), "모집중 a"), crawl("2", dt.datetime(2021, 8, 1), "승인완료 b"), crawl("3", dt.datetime(2021, 5, 1), "종료 c")]
+    _save(snapshot_rows(spark, rows), str(tmp_path), "trial_snapshots")
+    lists = history.shortlist_history(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    scored = {str(day): {r.sn for r in spark.read.parquet(str(tmp_path / f"out/candidates/{day}")).collect()} for day in history.quarters(history.FIRST_LIST, history.LAST_LIST)}
+    assert scored == {"2021-07-01": {"1"}, "2021-10-01": {"1", "2"}}
+    assert {(str(r.as_of), r.sn) for r in lists.collect()} == {(day, sn) for day, found in scored.items() for sn in found}
+
+
 def test_export_load_takes_the_earliest_record_and_keeps_site_numbers(spark, tmp_path):
     root = str(tmp_path)
     _save(master_rows(spark, []), root, "trial_master")
