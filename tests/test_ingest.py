@@ -52,6 +52,20 @@ def test_merge_precedence(spark, tmp_path):
     assert filled == {"1": "old", "2": "old", "3": "new"}
 
 
+def test_refresh_joins_once_and_keeps_odd_rows(spark, tmp_path):
+    master = _ordered_master(spark, tmp_path, [
+        dict(sn=None, title="no key"), dict(sn=" ", title="blank"), dict(sn="1 ", title="old", views="7", registered_on=None),
+        dict(sn="1", title="copy", views="8"), dict(sn="4", title=None)])
+    snaps = snapshot_rows(spark, [
+        dict(sn=" 1", batch_id=1, fetched_at=T0, title="new", sponsor="가"), dict(sn="1", batch_id=2, fetched_at=T0, title="newer", sponsor="가"),
+        dict(sn="3", batch_id=1, fetched_at=T0, title="added", sponsor="가"), dict(sn="", batch_id=1, fetched_at=T0, title="blank", sponsor="가"),
+        dict(sn=None, batch_id=1, fetched_at=T0, title="none", sponsor="가")])
+    refreshed = IN.upsert_refresh(master, CL.clean_trials(snaps))
+    assert sorted((r.sn, r.title, r.sponsor, r.views, r.registered_on) for r in refreshed.collect()) == [
+        ("", "blank", "", "", ""), ("", "no key", "", "", ""), ("1", "newer", "가", "7", ""), ("3", "added", "가", "", ""), ("4", "", "", "", "")]
+    assert refreshed._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_contacts_carried_per_view(spark):
     contacts = spark.createDataFrame(
         [("premium", "1", "컨택중", 1), ("premium", "2", None, 2), ("premium", "9", "계약완료", 3),

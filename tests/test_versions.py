@@ -140,3 +140,15 @@ def test_upkeep_round(spark, sf_small, tmp_path):
     second = {r.sn: r for r in upkeep.master_upkeep_round(spark, sf_small, store).collect()}
     values = lambda rows: {sn: tuple(r)[3:] for sn, r in rows.items()}
     assert values(first) == values(second) and {r.added_by for r in second.values()} == {"master"}
+
+
+def test_upkeep_round_cleans_each_source_once(spark, root, tmp_path, monkeypatch):
+    none = {"registry_exports": SCHEMAS["registry_exports"], "trial_pages": SCHEMAS["trial_pages"]}
+    for name, schema in none.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    clean_trials, cleaned = CL.clean_trials, []
+    monkeypatch.setattr(CL, "clean_trials", lambda raw: cleaned.append(raw) or clean_trials(raw))
+    found = {r.sn: (r.added_by, r.refreshed, r.title) for r in upkeep.master_upkeep_round(spark, root, str(tmp_path / "store")).collect()}
+    assert found == {"202300001": ("master", True, "newer"), "202300002": ("backfill", True, "hole"), "202300004": ("master", False, ""),
+                     "202400001": ("master", False, "known"), "202400005": ("refresh", True, "fresh"), "x": ("master", False, "other")}
+    assert len(cleaned) == 3  # exported files, pages and snapshots
