@@ -128,3 +128,20 @@ def test_export_load_takes_the_earliest_record_and_keeps_site_numbers(spark, tmp
     only, = ingest.load_export_files(spark, root).collect()  # the earliest record of the other trial is a dummy
     assert (only.sn, only.title, only.status, only.views, only.registered_on) == ("202400001", "early", "모집중", "12", "2024-02-03")
     assert len(only) == 49 and {c: v for c, v in only.asDict().items() if c.startswith("site_") and v} == {"site_3": "가람병원", "site_30": "나람의원"}
+
+
+def test_versions_read_the_crawls_once(spark, tmp_path):
+    root = str(tmp_path)
+    crawl = lambda sn, title, at, batch=1: dict(sn=sn, batch_id=batch, fetched_at=at, title=title, sponsor="Firm")
+    # A crawl without a time is what the first one with a time is compared with, but no version itself.
+    rows = [crawl("1", "a", None), crawl("1", "a", _at(0)), crawl("1", "b", _at(0.1)), crawl("1", "b", _at(2)), crawl("1", "c", _at(3)),
+            crawl("2", "a", None), crawl("3", "a", _at(0)), crawl("3", "a", _at(0)), crawl(None, "a", _at(0)), crawl(" ", "a", _at(0))]
+    _save(snapshot_rows(spark, rows), root, "trial_snapshots")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        versions = history.trial_version_history(spark, root)
+        assert versions._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted((r.sn, r.version, r.title, r.valid_from, r.valid_to, r.changed) for r in versions.collect()) == [
+        ("1", 1, "b", _at(0.1), _at(3), ["title"]), ("1", 2, "c", _at(3), None, ["title"]), ("3", 1, "a", _at(0), None, [])]
